@@ -11,10 +11,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.config import work_dir
 from tillroll.operators import conform as _conform
+from tillroll.operators import deliveries as _deliveries
 from tillroll.operators import rollups as _rollups
+from tillroll.plans import approx as _approx
+from tillroll.plans import calendar as _calendar
+from tillroll.plans import customers as _customers
 from tillroll.plans import headline as _headline
-from tillroll.sources.landed import read_invoice_lines
+from tillroll.plans import products as _products
+from tillroll.plans import quality as _quality
+from tillroll.sources.landed import read_invoice_lines, table_path
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -143,3 +150,236 @@ def customer_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sales_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sales by invoice, customer, country and month."""
     return _rollups.sales_rollup(_sales(spark, tables_dir))
+
+
+# Data quality and deliveries
+
+
+def invalid_value_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Missing and unparseable values of quantity, unit_price and invoice_date."""
+    return _quality.invalid_value_report(_raw(spark, tables_dir))
+
+
+def duplicate_lines_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines repeated identically in all columns."""
+    return _quality.duplicate_lines_report(_raw(spark, tables_dir))
+
+
+def description_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Stock codes with several descriptions."""
+    return _quality.description_variants(_raw(spark, tables_dir))
+
+
+def country_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country names differing only in case or outer spaces."""
+    return _quality.country_name_variants(_raw(spark, tables_dir))
+
+
+def customer_id_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer accounts written in several forms."""
+    return _quality.customer_id_variants(_raw(spark, tables_dir))
+
+
+def anonymous_sales_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Volume of otherwise valid sales without a customer."""
+    return _quality.anonymous_sales_summary(conform_lines(spark, tables_dir))
+
+
+def file_delivery_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Deliveries per source file with first and latest line counts."""
+    return _deliveries.file_delivery_audit(_raw(spark, tables_dir))
+
+
+def upsert_file_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines merged so each delivery file keeps only its latest delivery.
+
+    The merged table persists under the checkpoint folder; merging the same
+    deliveries again leaves it unchanged.
+    """
+    target = work_dir(spark, "landed_lines", table_path(tables_dir, "invoice_lines")) + "/table"
+    return _deliveries.merge_deliveries(spark, _raw(spark, tables_dir), target)
+
+
+# Returns
+
+
+def product_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units sold and returned per product with the return rate."""
+    return _products.product_returns(conform_lines(spark, tables_dir))
+
+
+def net_revenue_by_customer(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gross sales, returns and net revenue per customer."""
+    return _products.net_revenue_by_customer(conform_lines(spark, tables_dir))
+
+
+def returns_without_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customer and product pairs returned but never sold to that customer."""
+    return _products.returns_without_sale(conform_lines(spark, tables_dir))
+
+
+# Calendar
+
+
+def revenue_by_year_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, invoices, customers and lines per calendar month."""
+    return _calendar.revenue_by_year_month(_sales(spark, tables_dir))
+
+
+def daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, invoices, customers and lines per day."""
+    return _calendar.daily_sales(_sales(spark, tables_dir))
+
+
+def revenue_by_country_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and invoices per country and calendar month."""
+    return _calendar.revenue_by_country_month(_sales(spark, tables_dir))
+
+
+def revenue_rollup_country_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per country and year with subtotals and a grand total."""
+    return _calendar.revenue_rollup_country_year(_sales(spark, tables_dir))
+
+
+def country_month_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Country by month-of-year revenue grid."""
+    return _calendar.country_month_pivot(_sales(spark, tables_dir))
+
+
+def running_revenue_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily revenue with cumulative revenue to date."""
+    return _calendar.running_revenue_by_day(_sales(spark, tables_dir))
+
+
+def month_over_month_growth(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly revenue against the previous calendar month."""
+    return _calendar.month_over_month_growth(_sales(spark, tables_dir))
+
+
+def moving_avg_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seven-day trailing revenue and daily average."""
+    return _calendar.moving_avg_daily_revenue(_sales(spark, tables_dir))
+
+
+def hourly_weekday_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue, invoices and lines by weekday and hour."""
+    return _calendar.hourly_weekday_profile(_sales(spark, tables_dir))
+
+
+def revenue_share_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue and share of total per country."""
+    return _calendar.revenue_share_by_country(_sales(spark, tables_dir))
+
+
+# Customers
+
+
+def customers_multi_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers buying under more than one country."""
+    return _customers.customers_multi_country(_sales(spark, tables_dir))
+
+
+def customer_rfm(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Recency, frequency and monetary value per customer."""
+    return _customers.customer_rfm(_sales(spark, tables_dir))
+
+
+def rfm_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """RFM quintile scores and segment per customer."""
+    return _customers.rfm_scores(_sales(spark, tables_dir))
+
+
+def cohort_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retention of first-purchase-month cohorts."""
+    return _customers.cohort_retention(_sales(spark, tables_dir))
+
+
+def repeat_purchase_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of customers with more than one invoice."""
+    return _customers.repeat_purchase_rate(_sales(spark, tables_dir))
+
+
+def interpurchase_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time between a customer's purchases."""
+    return _customers.interpurchase_gap(_sales(spark, tables_dir))
+
+
+def new_vs_returning_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New and returning active customers per month."""
+    return _customers.new_vs_returning_by_month(_sales(spark, tables_dir))
+
+
+def revenue_pareto(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cumulative revenue share of customers ranked by spend."""
+    return _customers.revenue_pareto(_sales(spark, tables_dir))
+
+
+# Products
+
+
+def basket_size_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices per number of lines."""
+    return _products.basket_size_distribution(_sales(spark, tables_dir))
+
+
+def invoice_value_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact median and upper percentiles of invoice value."""
+    return _products.invoice_value_percentiles(_sales(spark, tables_dir))
+
+
+def price_points_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct, lowest and highest unit prices per product."""
+    return _products.price_points_by_product(_sales(spark, tables_dir))
+
+
+def top_products_by_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products with most revenue."""
+    return _products.top_products_by_revenue(_sales(spark, tables_dir))
+
+
+def top_products_per_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Best-selling products by units per country, ties kept."""
+    return _products.top_products_per_country(_sales(spark, tables_dir))
+
+
+def product_monthly_units(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Units, revenue and invoices per product and month."""
+    return _products.product_monthly_units(_sales(spark, tables_dir))
+
+
+def non_product_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue from service lines."""
+    return _products.non_product_revenue(_sales(spark, tables_dir))
+
+
+def product_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 100 product pairs most often on the same invoice."""
+    return _products.product_pairs(_sales(spark, tables_dir))
+
+
+def product_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Single-product association rules with support, confidence and lift."""
+    return _products.product_association_rules(_sales(spark, tables_dir))
+
+
+# Approximate
+
+
+def approx_customers_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct customers per country."""
+    return _approx.approx_customers_by_country(_sales(spark, tables_dir))
+
+
+def approx_distinct_products_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate distinct products per calendar month."""
+    return _approx.approx_distinct_products_by_month(_sales(spark, tables_dir))
+
+
+def approx_invoice_value_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and upper quantiles of invoice value."""
+    return _approx.approx_invoice_value_quantiles(_sales(spark, tables_dir))
+
+
+def approx_frequent_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Products on at least half a percent of sale lines."""
+    return _approx.approx_frequent_products(_sales(spark, tables_dir))
