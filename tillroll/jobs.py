@@ -21,7 +21,16 @@ from tillroll.plans import customers as _customers
 from tillroll.plans import headline as _headline
 from tillroll.plans import products as _products
 from tillroll.plans import quality as _quality
-from tillroll.sources.landed import read_invoice_lines, table_path
+from tillroll.plans import etl as _etl
+from tillroll.sinks import reports as _reports
+from tillroll.sources import archives as _archives
+from tillroll.sources import export_csv as _export_csv
+from tillroll.sources.landed import (
+    read_export_files,
+    read_invoice_lines,
+    read_retail_archives,
+    table_path,
+)
 
 
 def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -383,3 +392,56 @@ def approx_invoice_value_quantiles(spark: SparkSession, tables_dir: str) -> Data
 def approx_frequent_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Products on at least half a percent of sale lines."""
     return _approx.approx_frequent_products(_sales(spark, tables_dir))
+
+
+# Ingest, staging and reports
+
+
+def read_export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice lines parsed from the CSV export files; files missing a column are quarantined."""
+    quarantine = work_dir(spark, "export_quarantine", table_path(tables_dir, "export_files"))
+    return _export_csv.read_export_csv(spark, read_export_files(spark, tables_dir), quarantine)
+
+
+def archive_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every member of every zipped delivery, marking the workbook the load uses."""
+    return _archives.archive_manifest(spark, read_retail_archives(spark, tables_dir))
+
+
+def archive_workbook_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoice lines as text from the first workbook of every archive.
+
+    Archives without a workbook are listed by path in a rejects table.
+    """
+    archives_table = table_path(tables_dir, "retail_archives")
+    expanded = _archives.expand_archives(spark, read_retail_archives(spark, tables_dir))
+    rejects = work_dir(spark, "archive_rejects", archives_table)
+    _archives.archive_rejects(expanded).write.mode("overwrite").parquet(rejects)
+    return _archives.workbook_rows(expanded)
+
+
+def stage_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed lines staged once as Parquet and read back; reused when committed."""
+    target = work_dir(spark, "staged_lines", table_path(tables_dir, "invoice_lines"))
+    return _reports.stage_table(spark, _raw(spark, tables_dir), target)
+
+
+def write_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The typed lines written as a single-file CSV report and read back as text."""
+    typed = conform_lines(spark, tables_dir)
+    root = work_dir(spark, "reports", table_path(tables_dir, "invoice_lines"))
+    path = _reports.write_report(typed, root, "conform_lines")
+    return _reports.read_report(spark, path, typed.columns)
+
+
+def write_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The thirteen business reports written from one typing pass; rows per report."""
+    root = work_dir(spark, "business_reports", table_path(tables_dir, "invoice_lines"))
+    return _etl.write_all_reports(spark, _raw(spark, tables_dir), root)
+
+
+def retail_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Zipped workbooks to the thirteen reports, resuming committed stages."""
+    archives_table = table_path(tables_dir, "retail_archives")
+    work = work_dir(spark, "retail_etl", archives_table)
+    return _etl.retail_etl_run(spark, read_retail_archives(spark, tables_dir), work)
