@@ -22,6 +22,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def is_dir(spark: SparkSession, path: str) -> bool:
+    """True when `path` is an existing directory."""
+    fs, hpath = _fs_path(spark, path)
+    return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
 def is_committed(spark: SparkSession, table_path: str) -> bool:
     """True when a Spark write to `table_path` finished and left its ``_SUCCESS`` marker."""
     return exists(spark, f"{table_path.rstrip('/')}/_SUCCESS")

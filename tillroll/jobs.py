@@ -25,6 +25,7 @@ from tillroll.plans import etl as _etl
 from tillroll.sinks import reports as _reports
 from tillroll.sources import archives as _archives
 from tillroll.sources import export_csv as _export_csv
+from tillroll.streaming import sales_streams as _streams
 from tillroll.sources.landed import (
     read_export_files,
     read_invoice_lines,
@@ -445,3 +446,69 @@ def retail_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     archives_table = table_path(tables_dir, "retail_archives")
     work = work_dir(spark, "retail_etl", archives_table)
     return _etl.retail_etl_run(spark, read_retail_archives(spark, tables_dir), work)
+
+
+# Streaming
+
+
+def _stream_dirs(spark: SparkSession, job: str, source: str) -> tuple[str, str]:
+    base = work_dir(spark, job, source)
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def stream_append_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed lines typed, cleaned and appended exactly once to the sales table."""
+    source = table_path(tables_dir, "invoice_lines")
+    sink, checkpoint = _stream_dirs(spark, "stream_append_lines", source)
+    return _streams.stream_append_lines(spark, source, sink, checkpoint)
+
+
+def stream_hourly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming revenue per invoice-time hour with two days' lateness."""
+    source = table_path(tables_dir, "invoice_lines")
+    log, checkpoint = _stream_dirs(spark, "stream_hourly_revenue", source)
+    return _streams.stream_hourly_revenue(spark, source, log, checkpoint)
+
+
+def stream_daily_country_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming revenue per country and invoice-time day with two days' lateness."""
+    source = table_path(tables_dir, "invoice_lines")
+    log, checkpoint = _stream_dirs(spark, "stream_daily_country_revenue", source)
+    return _streams.stream_daily_country_revenue(spark, source, log, checkpoint)
+
+
+def stream_sliding_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming 24-hour revenue refreshed every six hours."""
+    source = table_path(tables_dir, "invoice_lines")
+    log, checkpoint = _stream_dirs(spark, "stream_sliding_revenue", source)
+    return _streams.stream_sliding_revenue(spark, source, log, checkpoint)
+
+
+def stream_customer_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming shopping sessions per customer."""
+    source = table_path(tables_dir, "invoice_lines")
+    log, checkpoint = _stream_dirs(spark, "stream_customer_sessions", source)
+    return _streams.stream_customer_sessions(spark, source, log, checkpoint)
+
+
+def stream_dedup_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Streaming removal of repeated landed lines, first arrival kept."""
+    source = table_path(tables_dir, "invoice_lines")
+    log, checkpoint = _stream_dirs(spark, "stream_dedup_lines", source)
+    return _streams.stream_dedup_lines(spark, source, log, checkpoint)
+
+
+def stream_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines landing more than two days after their invoice time."""
+    source = table_path(tables_dir, "invoice_lines")
+    sink, checkpoint = _stream_dirs(spark, "stream_late_lines", source)
+    return _streams.stream_late_lines(spark, source, sink, checkpoint)
+
+
+def stream_ingest_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Export files parsed once each as they arrive and appended to the staged table."""
+    source = table_path(tables_dir, "export_files")
+    base = work_dir(spark, "stream_ingest_export_files", source)
+    return _streams.stream_ingest_export_files(
+        spark, source, f"{base}/lines", f"{base}/quarantine", f"{base}/checkpoint"
+    )
