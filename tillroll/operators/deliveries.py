@@ -42,7 +42,7 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     when one file is very large.
     """
     latest = lines.groupBy("source_file").agg(F.max("received_at").alias("received_at"))
-    return lines.join(latest, list(DELIVERY_KEY), "left_semi")
+    return lines.join(latest, list(DELIVERY_KEY), "left_semi").select(*lines.columns)
 
 
 def _bucket(buckets: int):
@@ -60,7 +60,9 @@ def merge_deliveries(
     """
     incoming = incoming.select(*RAW_COLUMNS).withColumn("file_bucket", _bucket(buckets))
     combined = incoming
-    if fs.is_committed(spark, table_path):
+    # Dynamic partition overwrites leave no _SUCCESS marker at the table root;
+    # the buckets present are the table.
+    if fs.exists(spark, table_path):
         touched = incoming.select("file_bucket").distinct()
         existing = spark.read.parquet(table_path).join(
             F.broadcast(touched), "file_bucket", "left_semi"
