@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from tillroll.schema import PRICE_TYPE, QUANTITY_TYPE
 
 # An optionally signed whole number, outer spaces allowed.
-_QUANTITY_RE = r"^ *([+-]?[0-9]+) *$"
+_QUANTITY_RE = r"^ *[+-]?[0-9]+ *$"
 # An optionally signed decimal with at most four places, outer spaces allowed.
-_PRICE_RE = r"^ *([+-]?(?:[0-9]+(?:\.[0-9]{0,4})?|\.[0-9]{1,4})) *$"
+_PRICE_RE = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]{0,4})?|\.[0-9]{1,4}) *$"
 # The two invoice-date layouts of the exports: yyyy-MM-dd HH:mm:ss and M/d/yyyy H:mm.
 _ISO_TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _US_TS_RE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
@@ -29,33 +29,28 @@ def _col(c: Column | str) -> Column:
 
 def parse_quantity(text: Column | str) -> Column:
     """Whole units from text such as ``12``, `` 12 `` or ``-3``; NULL otherwise."""
-    digits = F.regexp_extract(_col(text), _QUANTITY_RE, 1)
-    return F.when(digits != "", digits.try_cast(QUANTITY_TYPE))
+    c = _col(text)
+    return F.when(c.rlike(_QUANTITY_RE), F.trim(c).try_cast(QUANTITY_TYPE))
 
 
 def parse_price(text: Column | str) -> Column:
     """Unit price as DECIMAL(14,4) from text with at most four places; NULL otherwise."""
-    number = F.regexp_extract(_col(text), _PRICE_RE, 1)
-    return F.when(number != "", number.try_cast(PRICE_TYPE))
+    c = _col(text)
+    return F.when(c.rlike(_PRICE_RE), F.trim(c).try_cast(PRICE_TYPE))
 
 
 def parse_invoice_ts(text: Column | str) -> Column:
     """Invoice time as TIMESTAMP_NTZ from either export layout.
 
     Impossible dates such as 30 February, or text in any other layout, give
-    NULL. The ISO layout has fixed positions, so its parts are plain
-    substrings; the M/d/yyyy layout is split once on its separators.
+    NULL. Text in the ISO layout is cast directly (a zone-free cast); the
+    M/d/yyyy layout is split once on its separators and built from its parts.
     """
     c = _col(text)
-
-    def at(pos: int, length: int) -> Column:
-        return F.substring(c, pos, length).try_cast("int")
-
-    iso = F.try_make_timestamp_ntz(at(1, 4), at(6, 2), at(9, 2), at(12, 2), at(15, 2), at(18, 2))
     parts = F.split(c, "[/ :]")
 
     def part(i: int) -> Column:
         return F.try_element_at(parts, F.lit(i)).try_cast("int")
 
     us = F.try_make_timestamp_ntz(part(3), part(1), part(2), part(4), part(5), F.lit(0))
-    return F.when(c.rlike(_ISO_TS_RE), iso).when(c.rlike(_US_TS_RE), us)
+    return F.when(c.rlike(_ISO_TS_RE), c.try_cast("timestamp_ntz")).when(c.rlike(_US_TS_RE), us)

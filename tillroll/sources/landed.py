@@ -21,12 +21,12 @@ def table_path(tables_dir: str, table: str) -> str:
 
 
 def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a scan that yields fewer splits than the cluster has cores.
+    """Spread a table of whole files over the cores before per-file parsing.
 
-    Typing landed text is CPU-bound. A large table already arrives in many
-    splits and is returned as it is; a table held in one or two Parquet row
-    groups would otherwise be typed by one or two tasks, so it is dealt out
-    round-robin over the default parallelism first.
+    Each row of the export and archive tables is a whole file that a Python
+    task parses. A large table arrives in many splits and is returned as it
+    is; a handful of rows in one Parquet row group would otherwise be parsed
+    by one task, so they are dealt out round-robin first.
     """
     cores = spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() * 2 <= cores:
@@ -36,7 +36,7 @@ def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
 
 def read_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landed invoice lines: eight text columns, source_file and received_at."""
-    df = spread_small_scan(spark, spark.read.parquet(table_path(tables_dir, "invoice_lines")))
+    df = spark.read.parquet(table_path(tables_dir, "invoice_lines"))
     return df.select(
         *[c for c in RAW_COLUMNS if c != "received_at"],
         F.col("received_at").cast("timestamp_ntz").alias("received_at"),
