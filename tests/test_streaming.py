@@ -98,3 +98,14 @@ def test_append_restart_is_exactly_once(spark, small_tables_dir, tmp_path):
     result = S.stream_append_lines(spark, str(landing), sink, checkpoint)
     expected = _duck(landing, R.STREAM_APPEND_LINES_SQL)
     assert normalise(result.collect(), False) == normalise(expected, False)
+
+
+def test_streams_over_an_empty_landing_return_empty_tables(spark, small_tables_dir, tmp_path):
+    table = pq.read_table(Path(small_tables_dir) / "invoice_lines.parquet").slice(0, 0)
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    pq.write_table(table, landing / "empty.parquet")
+    for job in (S.stream_hourly_revenue, S.stream_customer_sessions, S.stream_dedup_lines):
+        name = job.__name__
+        assert job(spark, str(landing), str(tmp_path / f"{name}-log"), str(tmp_path / f"{name}-ck")).count() == 0
+    assert S.stream_append_lines(spark, str(landing), str(tmp_path / "sink"), str(tmp_path / "ck")).count() == 0

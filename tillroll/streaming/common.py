@@ -15,6 +15,7 @@ import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll import fs
 from tillroll.operators.conform import clean_sales, conform_lines
@@ -98,3 +99,11 @@ def run_to_end(query) -> None:
     error = query.exception()
     if error is not None:
         raise error
+
+
+def read_log(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The update log at `path`, or an empty one when no micro-batch has written yet."""
+    full = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
+    if fs.exists(spark, path):
+        return spark.read.schema(full).parquet(path)
+    return spark.createDataFrame([], full)

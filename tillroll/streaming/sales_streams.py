@@ -23,6 +23,7 @@ from tillroll.streaming.common import (
     counted_sales,
     latest_per_key,
     read_landed_stream,
+    read_log,
     run_to_end,
     stream_files,
 )
@@ -36,7 +37,7 @@ def stream_append_lines(spark: SparkSession, source: str, sink: str, checkpoint:
     """Type and clean landed lines as they arrive and append them once to the sales table."""
     sales = clean_sales(conform_lines(read_landed_stream(spark, source)))
     run_to_end(_start(sales.writeStream.format("parquet").option("path", sink), checkpoint))
-    return spark.read.parquet(sink).select(*SALES_COLUMNS)
+    return spark.read.schema(sales.schema).parquet(sink).select(*SALES_COLUMNS)
 
 
 def stream_late_lines(spark: SparkSession, source: str, sink: str, checkpoint: str) -> DataFrame:
@@ -56,7 +57,7 @@ def stream_late_lines(spark: SparkSession, source: str, sink: str, checkpoint: s
         ),
     )
     run_to_end(_start(late.writeStream.format("parquet").option("path", sink), checkpoint))
-    return spark.read.parquet(sink)
+    return spark.read.schema(late.schema).parquet(sink)
 
 
 def _windowed(spark, source, log, checkpoint, window, keys, aggs):
@@ -67,7 +68,7 @@ def _windowed(spark, source, log, checkpoint, window, keys, aggs):
     )
     writer = agg.writeStream.outputMode("update").foreachBatch(batch_log_writer(log))
     run_to_end(_start(writer, checkpoint))
-    return latest_per_key(spark.read.parquet(log), ["window_start", *keys])
+    return latest_per_key(read_log(spark, log, agg.schema), ["window_start", *keys])
 
 
 def _partials() -> list:
@@ -132,8 +133,9 @@ def stream_customer_sessions(spark: SparkSession, source: str, log: str, checkpo
         batch_log_writer(log)(partials, batch_id)
 
     run_to_end(_start(sales.writeStream.foreachBatch(write), checkpoint))
+    grain = sales.groupBy("customer_id", "invoice_ts", "invoice_no").agg(*_partials())
     merged = (
-        spark.read.parquet(log)
+        read_log(spark, log, grain.schema)
         .groupBy("customer_id", "invoice_ts", "invoice_no")
         .agg(F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"))
     )
@@ -166,7 +168,7 @@ def stream_dedup_lines(spark: SparkSession, source: str, log: str, checkpoint: s
     writer = first.writeStream.outputMode("update").foreachBatch(batch_log_writer(log))
     run_to_end(_start(writer, checkpoint))
     return (
-        spark.read.parquet(log)
+        read_log(spark, log, first.schema)
         .groupBy(*_LINE_KEY)
         .agg(F.min("received_at").alias("received_at"))
     )
@@ -198,4 +200,5 @@ def stream_ingest_export_files(
             batch.unpersist()
 
     run_to_end(_start(parsed.writeStream.foreachBatch(write), checkpoint))
-    return spark.read.parquet(lines_table).drop("batch_id")
+    lines_schema = parsed.drop("missing_columns").schema
+    return read_log(spark, lines_table, lines_schema).drop("batch_id")
