@@ -55,6 +55,10 @@ def rows(df):
     return [tuple(r) for r in df.collect()]
 
 
+def test_kpi_summary_matches_single_reports(raw):
+    assert rows(headline.kpi_summary(raw)) == [(9, 7, D("68.02"), D("7.56"), 0, 3, 1.22, 7.14)]
+
+
 def test_scalars(raw, sales):
     assert rows(headline.invoice_count(sales)) == [(9,)]
     assert rows(headline.customer_count(sales)) == [(7,)]
@@ -107,7 +111,7 @@ def test_empty_input_gives_one_row_of_zero_counts(spark):
     assert rows(headline.total_revenue(sales)) == [(None,)]
     assert rows(headline.basket_size_stats(sales)) == [(None, None, None)]
     assert rows(headline.credit_note_rate(empty)) == [(0, 0, None)]
-    assert rows(headline.kpi_summary(empty, sales)) == [(0, 0, None, None, None, None, None, None)]
+    assert rows(headline.kpi_summary(empty)) == [(0, 0, None, None, None, None, None, None)]
 
 
 def test_rounding_ties_to_even_for_credit_note_rate(spark):

@@ -140,8 +140,7 @@ def top_customers_per_country(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def kpi_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One row of headline figures."""
-    raw = _raw(spark, tables_dir)
-    return _headline.kpi_summary(raw, _conform.sales_from_raw(raw))
+    return _headline.kpi_summary(_raw(spark, tables_dir))
 
 
 # Rollups

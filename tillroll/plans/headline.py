@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import (
     is_credit_note,
+    is_valid_sale,
+    line_amount,
     mean_rounded_double,
     mean_rounded_money,
     money_sum,
@@ -20,6 +22,7 @@ from tillroll.functions import (
 )
 from tillroll.operators.ranking import top_k, top_n_per_group
 from tillroll.operators.conform import TYPED_AND_SALES_SQL as _S
+from tillroll.operators.conform import conform_lines
 from tillroll.operators.rollups import sales_rollup
 
 
@@ -202,42 +205,57 @@ def top_customers_per_country(sales: DataFrame, n: int = 3) -> DataFrame:
     ).orderBy(F.asc_nulls_first("country"), "country_rank", F.asc_nulls_last("customer_id"))
 
 
-def kpi_summary(raw: DataFrame, sales: DataFrame, prefix: str = "C") -> DataFrame:
-    """One row of headline figures.
+def kpi_summary(raw: DataFrame, prefix: str = "C") -> DataFrame:
+    """One row of headline figures from a single pass over the landed lines.
 
-    invoices, revenue, mean invoice value and basket sizes come from one
-    invoice-grain aggregate; customers and the credit-note rate are their own
-    one-row aggregates. Each side is exactly one row, so the final cross join
-    only glues three scalars together.
+    Lines are typed once and rolled up to (invoice_no, customer_id) with their
+    valid-sale totals. One grouping-sets aggregation then folds that rollup
+    per invoice and per customer at once, and a last one-row aggregation reads
+    every figure off those groups: landed invoice numbers and credit notes
+    from all invoice groups, invoices, revenue, mean invoice value and basket
+    sizes from the invoice groups holding a sale, and customers from the
+    customer groups holding one. One scan, no joins.
     """
-    per_invoice = _invoice_groups(sales).agg(
-        F.count(F.lit(1)).alias("invoices"),
-        money_sum("invoice_total").alias("revenue"),
-        F.sum("invoice_total").alias("total"),
-        F.count("invoice_total").alias("valued"),
-        F.min("coded_lines").alias("min_lines"),
-        F.max("coded_lines").alias("max_lines"),
-        F.sum("coded_lines").alias("coded"),
+    typed = conform_lines(raw)
+    valid = is_valid_sale()
+    grain = typed.groupBy("invoice_no", "customer_id").agg(
+        F.count_if(valid).alias("sale_rows"),
+        F.sum(F.when(valid, line_amount("quantity", "unit_price"))).alias("total"),
+        F.count_if(valid & F.col("stock_code").isNotNull()).alias("coded"),
     )
-    invoice_side = per_invoice.select(
-        "invoices",
-        "revenue",
-        mean_rounded_money("total", "valued").alias("avg_invoice_value"),
-        "min_lines",
-        "max_lines",
-        mean_rounded_double("coded", "invoices").alias("avg_lines"),
+    folded = grain.groupingSets(
+        [["invoice_no"], ["customer_id"]],
+        "invoice_no",
+        "customer_id",
+    ).agg(
+        F.grouping_id().alias("gid"),
+        (F.sum("sale_rows") > 0).alias("has_sale"),
+        F.sum("total").alias("invoice_total"),
+        F.sum("coded").alias("coded_lines"),
+    )
+    per_invoice = F.col("gid") == 1  # grouped by invoice_no only
+    sold_invoice = per_invoice & F.col("has_sale")
+    stats = folded.agg(
+        F.count_if(per_invoice).alias("raw_invoices"),
+        F.count_if(per_invoice & is_credit_note("invoice_no", prefix)).alias("credit_notes"),
+        F.count_if(sold_invoice).alias("invoices"),
+        F.count_if((F.col("gid") == 2) & F.col("has_sale")).alias("customers"),
+        money_sum(F.when(sold_invoice, F.col("invoice_total"))).alias("revenue"),
+        F.sum(F.when(sold_invoice, F.col("invoice_total"))).alias("total"),
+        F.count(F.when(sold_invoice, F.col("invoice_total"))).alias("valued"),
+        F.min(F.when(sold_invoice, F.col("coded_lines"))).alias("min_lines"),
+        F.max(F.when(sold_invoice, F.col("coded_lines"))).alias("max_lines"),
+        F.sum(F.when(sold_invoice, F.col("coded_lines"))).alias("coded"),
     )
-    customers = customer_count(sales)
-    credit = credit_note_rate(raw, prefix).select("credit_note_pct")
-    return invoice_side.crossJoin(customers).crossJoin(credit).select(
+    return stats.select(
         "invoices",
         "customers",
         "revenue",
-        "avg_invoice_value",
+        mean_rounded_money("total", "valued").alias("avg_invoice_value"),
         "min_lines",
         "max_lines",
-        "avg_lines",
-        "credit_note_pct",
+        mean_rounded_double("coded", "invoices").alias("avg_lines"),
+        ratio_rounded("credit_notes", "raw_invoices", half_even=True).alias("credit_note_pct"),
     )
 
 
