@@ -117,3 +117,23 @@ def test_real_archives_give_rows_and_one_reject(spark, tables_dir):
     assert rows.count() > 0
     assert rows.where("row_no < 1").count() == 0
     assert rows.select("archive_path", "row_no").distinct().count() == rows.count()
+
+
+def test_invoice_csv_files_read_by_header_name(spark, tmp_path):
+    from tillroll.sources.csv_files import read_invoice_csv
+
+    # A made-up export file: reordered columns, an extra column, quotes, a
+    # line break inside a field, CRLF record ends and an unquoted empty field.
+    text = (
+        "Country,InvoiceNo,StockCode,Channel,Description,Quantity,InvoiceDate,UnitPrice,CustomerID\r\n"
+        'France,1001,A1,web,"LAMP, RED",2,2023-01-01 10:00:00,2.50,7\r\n'
+        ' Spain ,1002,B2,web,"FRAME 7"", OAK\nLARGE",1,1/2/2023 9:05,10.00,\r\n'
+        'UK,1003,C3,web,"",abc,,NaN,""\r\n'
+    )
+    (tmp_path / "lines.csv").write_bytes(text.encode("utf-8"))
+    rows = sorted(tuple(r)[:8] for r in read_invoice_csv(spark, str(tmp_path / "lines.csv")).collect())
+    assert rows == [
+        ("1001", "A1", "LAMP, RED", "2", "2023-01-01 10:00:00", "2.50", "7", "France"),
+        ("1002", "B2", 'FRAME 7", OAK\nLARGE', "1", "1/2/2023 9:05", "10.00", None, " Spain "),
+        ("1003", "C3", "", "abc", None, "NaN", "", "UK"),
+    ]

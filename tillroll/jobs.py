@@ -61,8 +61,14 @@ def cleaning_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_invalid_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines cleaning drops, as landed, with the first failing rule."""
-    return _conform.quarantine_invalid_lines(_raw(spark, tables_dir))
+    """Lines cleaning drops, as landed, with the first failing rule.
+
+    The rejected lines are written to a quarantine table under the checkpoint
+    folder and returned as read back from it.
+    """
+    target = work_dir(spark, "quarantine", table_path(tables_dir, "invoice_lines"))
+    _conform.quarantine_invalid_lines(_raw(spark, tables_dir)).write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
 
 
 # Headline reports
