@@ -14,6 +14,9 @@ import hashlib
 from pyspark.sql import SparkSession
 
 WORK_SUBDIR = "tillroll"
+# Bumped whenever the layout of a job's stored outputs or stream state changes,
+# so a job never resumes from state written in an older layout.
+STATE_LAYOUT = "2"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -34,5 +37,5 @@ def work_dir(spark: SparkSession, job: str, *inputs: str) -> str:
     The same job over the same inputs always gets the same folder, so a
     restarted job finds its committed outputs and stream checkpoints.
     """
-    digest = hashlib.sha1("\0".join(inputs).encode()).hexdigest()[:12]
+    digest = hashlib.sha1("\0".join((STATE_LAYOUT, *inputs)).encode()).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/{WORK_SUBDIR}/{job}/{digest}"
