@@ -33,8 +33,10 @@ def is_valid_sale(
 
     A NULL in any of the three fails the test (never yields NULL).
     """
+    # The customer test is cheap and fails for about a quarter of landed
+    # lines, so it comes first and spares them the parsing of the other two.
     return F.coalesce(
-        (_col(quantity) > 0) & (_col(unit_price) > 0) & (_col(customer_id) != ""),
+        has_customer(customer_id) & (_col(quantity) > 0) & (_col(unit_price) > 0),
         F.lit(False),
     )
 

@@ -57,8 +57,12 @@ def _manifest_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
     for batch in batches:
         rows = []
         for path, content in zip(batch["archive_path"], batch["content"]):
-            with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                infos = zf.infolist()
+            try:
+                with zipfile.ZipFile(io.BytesIO(content)) as zf:
+                    infos = zf.infolist()
+            except zipfile.BadZipFile:
+                # An unreadable archive has no members to list.
+                continue
             names = [i.filename for i in infos]
             chosen = chosen_member(names)
             chosen_no = names.index(chosen) + 1 if chosen is not None else 0
@@ -168,6 +172,8 @@ def _sheet_rows(zf: zipfile.ZipFile, sheet: str, shared: list[str], dates: set[i
                     text = shared[int(v.text)]
                 elif kind in ("str", "e"):
                     text = v.text
+                elif kind == "d":
+                    text = v.text.replace("T", " ")[:19]
                 elif kind == "b":
                     text = "True" if v.text == "1" else "False"
                 elif int(c.get("s", "0")) in dates:
@@ -184,12 +190,18 @@ def _workbook_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
     cols = ["archive_path", "row_no", *BUSINESS_COLUMNS, "rejected"]
     for batch in batches:
         for path, content in zip(batch["archive_path"], batch["content"]):
-            with zipfile.ZipFile(io.BytesIO(content)) as outer:
-                member = chosen_member([i.filename for i in outer.infolist()])
-                if member is None:
-                    yield pd.DataFrame([[path, None, *([None] * len(BUSINESS_COLUMNS)), True]], columns=cols)
-                    continue
-                book = zipfile.ZipFile(io.BytesIO(outer.read(member)))
+            reject = pd.DataFrame([[path, None, *([None] * len(BUSINESS_COLUMNS)), True]], columns=cols)
+            try:
+                with zipfile.ZipFile(io.BytesIO(content)) as outer:
+                    member = chosen_member([i.filename for i in outer.infolist()])
+                    if member is None:
+                        yield reject
+                        continue
+                    book = zipfile.ZipFile(io.BytesIO(outer.read(member)))
+            except zipfile.BadZipFile:
+                # An unreadable archive or workbook is rejected like one without a workbook.
+                yield reject
+                continue
             with book:
                 shared = _shared_strings(book)
                 dates = _date_styles(book)

@@ -32,6 +32,8 @@ _BATCH_ROWS = 20_000
 
 def _parse_file(path: str, text: str) -> Iterator[pd.DataFrame]:
     # Unquoted empty fields read as None (null); quoted text is kept exactly.
+    if text.startswith("\ufeff"):
+        text = text[1:]
     reader = csv.reader(io.StringIO(text, newline=""), quoting=csv.QUOTE_NOTNULL)
     header = next(reader, None) or []
     positions = {}
