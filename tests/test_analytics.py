@@ -6,6 +6,7 @@ import pytest
 
 from tests.oracle import assert_matches
 from tillroll import jobs
+from tillroll.operators import deliveries
 from tillroll.plans import calendar, customers, products, quality
 
 CASES = [
@@ -13,6 +14,9 @@ CASES = [
     ("duplicate_lines_report", quality.DUPLICATE_LINES_REPORT_SQL),
     ("description_variants", quality.DESCRIPTION_VARIANTS_SQL),
     ("customer_id_variants", quality.CUSTOMER_ID_VARIANTS_SQL),
+    ("country_name_variants", quality.COUNTRY_NAME_VARIANTS_SQL),
+    ("file_delivery_audit", deliveries.FILE_DELIVERY_AUDIT_SQL),
+    ("upsert_file_deliveries", deliveries.UPSERT_FILE_DELIVERIES_SQL),
     ("anonymous_sales_summary", quality.ANONYMOUS_SALES_SUMMARY_SQL),
     ("revenue_by_year_month", calendar.REVENUE_BY_YEAR_MONTH_SQL),
     ("daily_sales", calendar.DAILY_SALES_SQL),

@@ -82,3 +82,27 @@ def test_write_all_reports_counts_rows(spark, small_tables_dir):
     assert len(result) == 13
     assert result["p1_total_facturas"] == 1
     assert result["extra_join_facturas_clientes"] == jobs.invoices_with_customer_profile(spark, small_tables_dir).count()
+
+
+def test_retail_etl_run_resumes_without_redoing_committed_stages(spark, tables_dir, tmp_path):
+    from tillroll.plans import etl
+    from tillroll.sources import archives
+    from tillroll.sources.landed import read_retail_archives
+
+    table = read_retail_archives(spark, tables_dir)
+    work = str(tmp_path / "run")
+    first = sorted(tuple(r) for r in etl.retail_etl_run(spark, table, work).collect())
+    staged = spark.read.parquet(f"{work}/staged")
+    expected_rows = archives.workbook_rows(archives.expand_archives(spark, table)).count()
+    assert staged.count() == expected_rows
+    assert spark.read.parquet(f"{work}/rejects").count() >= 1
+    audit = spark.read.parquet(f"{work}/audit").first()
+    assert audit["raw_rows"] == expected_rows
+    assert audit["raw_rows"] == audit["kept_rows"] + audit["dropped_rows"]
+    staged_files = sorted(os.listdir(f"{work}/staged"))
+    # A stop after some reports: one report lost its commit marker.
+    os.remove(f"{work}/reports/p4_producto_mas_vendido/_SUCCESS")
+    second = sorted(tuple(r) for r in etl.retail_etl_run(spark, table, work).collect())
+    assert second == first
+    assert sorted(os.listdir(f"{work}/staged")) == staged_files
+    assert [r for r in first if r[0] == "p1_total_facturas"] == [("p1_total_facturas", 1)]

@@ -91,3 +91,21 @@ def merge_deliveries(
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
     """The merged landed table, in landed column order."""
     return spark.read.parquet(table_path).select(*RAW_COLUMNS)
+
+
+# DuckDB statements of the delivery reports over the landed `invoice_lines` view.
+FILE_DELIVERY_AUDIT_SQL = """
+WITH d AS (SELECT source_file, CAST(received_at AS TIMESTAMP) AS received_at, count(*) AS n
+           FROM invoice_lines GROUP BY 1, 2)
+SELECT source_file, count(*) AS deliveries, min(received_at) AS first_received_at,
+       max(received_at) AS last_received_at, arg_min(n, received_at) AS first_rows,
+       arg_max(n, received_at) AS last_rows, sum(n) AS total_rows
+FROM d GROUP BY source_file
+"""
+
+UPSERT_FILE_DELIVERIES_SQL = """
+SELECT invoice_no, stock_code, description, quantity, invoice_date, unit_price, customer_id, country,
+       source_file, CAST(received_at AS TIMESTAMP) AS received_at
+FROM invoice_lines l
+WHERE received_at = (SELECT max(received_at) FROM invoice_lines m WHERE m.source_file = l.source_file)
+"""

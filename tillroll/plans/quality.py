@@ -171,3 +171,10 @@ SELECT count(*) AS lines, count(*) FILTER (WHERE anonymous) AS anonymous_lines,
                / sum(amount), 2) END::DOUBLE AS anonymous_pct
 FROM l
 """
+
+COUNTRY_NAME_VARIANTS_SQL = r"""
+WITH t AS (SELECT country, count(*) AS n FROM invoice_lines WHERE country IS NOT NULL GROUP BY country)
+SELECT lower(regexp_replace(country, '^\s+|\s+$', '', 'g')) AS country_key,
+       list_sort(list(country)) AS spellings, sum(n) AS rows
+FROM t GROUP BY 1 HAVING count(*) >= 2
+"""
