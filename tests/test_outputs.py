@@ -106,3 +106,17 @@ def test_retail_etl_run_resumes_without_redoing_committed_stages(spark, tables_d
     assert second == first
     assert sorted(os.listdir(f"{work}/staged")) == staged_files
     assert [r for r in first if r[0] == "p1_total_facturas"] == [("p1_total_facturas", 1)]
+
+
+def test_reports_from_the_rollup_equal_reports_from_lines(spark, tables_dir):
+    from tillroll.operators.conform import sales_from_raw
+    from tillroll.operators.rollups import sales_rollup
+    from tillroll.plans import etl
+
+    raw = read_invoice_lines(spark, tables_dir)
+    sales = sales_from_raw(raw)
+    from_lines = etl.business_reports(raw, sales)
+    from_rollup = etl.business_reports(raw, sales, sales_rollup(sales))
+    for (name, a), (_, b) in zip(from_lines, from_rollup):
+        assert a.columns == b.columns, name
+        assert a.collect() == b.collect(), name

@@ -1,10 +1,11 @@
 """The full load: landed lines (or zipped workbooks) to the thirteen business reports.
 
 The landed lines are typed once and materialised with a reliable checkpoint
-under the shared checkpoint folder, so every report reads the same typed rows
-and a lost executor never forces the text to be parsed again. Each report is
-then written as a single-file CSV report in a folder named as the business
-expects it. The workbook run stages the extracted rows with a commit marker
+under the shared checkpoint folder, and so is their invoice-grain rollup: ten
+of the thirteen reports re-aggregate the rollup, the product and line rankings
+read the typed lines, and a lost executor never forces the text to be parsed
+again. Each report is then written as a single-file CSV report in a folder
+named as the business expects it. The workbook run stages the extracted rows with a commit marker
 and skips every stage (staging, audit, each report) whose output is already
 committed, so a run stopped at any point resumes without redoing work.
 """
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from tillroll import fs
 from tillroll.config import checkpoint_root
 from tillroll.operators.conform import clean_sales, cleaning_audit, conform_lines
+from tillroll.operators.rollups import sales_rollup
 from tillroll.plans import headline
 from tillroll.sinks.reports import read_report, stage_table, write_report
 from tillroll.sources import archives
@@ -41,44 +43,65 @@ REPORT_FOLDERS = (
 )
 
 
-def business_reports(raw: DataFrame, sales: DataFrame) -> list[tuple[str, DataFrame]]:
-    """The thirteen reports as (folder, DataFrame), in report order."""
+def business_reports(
+    raw: DataFrame, sales: DataFrame, rollup: DataFrame | None = None
+) -> list[tuple[str, DataFrame]]:
+    """The thirteen reports as (folder, DataFrame), in report order.
+
+    With `rollup` (the ``sales_rollup`` of `sales`), every report that only
+    needs revenue per invoice, customer, country and month re-aggregates the
+    rollup, which is about one row per invoice instead of one per line; only
+    the product and line rankings read the lines, and the credit-note rate
+    the landed invoice numbers.
+    """
+    grain = sales
+    if rollup is not None:
+        grain = rollup.select(
+            "invoice_no",
+            "customer_id",
+            "country",
+            "invoice_month",
+            F.col("revenue").alias("line_amount"),
+        )
     builders: list[Callable[[], DataFrame]] = [
-        lambda: headline.invoice_count(sales),
-        lambda: headline.customer_count(sales),
-        lambda: headline.total_revenue(sales),
+        lambda: headline.invoice_count(grain),
+        lambda: headline.customer_count(grain),
+        lambda: headline.total_revenue(grain),
         lambda: headline.top_products(sales),
-        lambda: headline.top_customers(sales),
-        lambda: headline.top_export_countries(sales),
-        lambda: headline.average_invoice_value(sales),
-        lambda: headline.basket_size_stats(sales),
-        lambda: headline.revenue_by_month(sales),
+        lambda: headline.top_customers(grain),
+        lambda: headline.top_export_countries(grain),
+        lambda: headline.average_invoice_value(grain),
+        lambda: (
+            headline.basket_size_stats_from_rollup(rollup)
+            if rollup is not None
+            else headline.basket_size_stats(sales)
+        ),
+        lambda: headline.revenue_by_month(grain),
         lambda: headline.credit_note_rate(raw),
         lambda: headline.top_lines(sales),
-        lambda: headline.invoices_with_customer_profile(sales),
-        lambda: headline.top_customers_per_country(sales),
+        lambda: headline.invoices_with_customer_profile(grain),
+        lambda: headline.top_customers_per_country(grain),
     ]
     return [(folder, build()) for folder, build in zip(REPORT_FOLDERS, builders)]
 
 
-def _typed_once(raw: DataFrame) -> DataFrame:
-    checkpoint_root(raw.sparkSession)
-    return conform_lines(raw).checkpoint(eager=True)
-
-
 def write_all_reports(
     spark: SparkSession, raw: DataFrame, root: str, skip_committed: bool = False
 ) -> DataFrame:
     """Type and clean `raw` once, write the thirteen reports under `root`.
 
+    The typed lines and their invoice-grain rollup are each materialised once
+    with a reliable checkpoint; the reports read those, never the landed text.
     Returns one row per report with its folder name and the number of data
     rows written (read back from the report). With `skip_committed`, reports
     whose folder already holds a committed write are kept as they are.
     """
-    typed = _typed_once(raw)
+    checkpoint_root(spark)
+    typed = conform_lines(raw).checkpoint(eager=True)
     sales = clean_sales(typed)
+    rollup = sales_rollup(sales).checkpoint(eager=True)
     results = []
-    for folder, report in business_reports(typed, sales):
+    for folder, report in business_reports(typed, sales, rollup):
         path = f"{root.rstrip('/')}/{folder}"
         if not (skip_committed and fs.is_committed(spark, path)):
             write_report(report, root, folder)

@@ -82,24 +82,18 @@ def top_export_countries(sales: DataFrame, home: str = "United Kingdom", k: int
     return top_k(countries, [F.desc("revenue"), F.asc_nulls_last("country")], k)
 
 
-def _invoice_groups(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("invoice_no").agg(
-        F.sum("line_amount").alias("invoice_total"),
-        F.count("stock_code").alias("coded_lines"),
-    )
-
-
 def average_invoice_value(sales: DataFrame) -> DataFrame:
-    """Mean invoice total, exact and rounded half up to the cent; NULL without sales."""
-    stats = _invoice_groups(sales).agg(
-        F.sum("invoice_total").alias("total"), F.count("invoice_total").alias("n")
-    )
+    """Mean invoice total, exact and rounded half up to the cent; NULL without sales.
+
+    Works on lines or on any rollup carrying `line_amount` per invoice.
+    """
+    totals = sales.groupBy("invoice_no").agg(F.sum("line_amount").alias("invoice_total"))
+    stats = totals.agg(F.sum("invoice_total").alias("total"), F.count("invoice_total").alias("n"))
     return stats.select(mean_rounded_money("total", "n").alias("avg_invoice_value"))
 
 
-def basket_size_stats(sales: DataFrame) -> DataFrame:
-    """Smallest, largest and mean count of coded lines per invoice (NULL invoice is one)."""
-    stats = _invoice_groups(sales).agg(
+def _basket_stats(sizes: DataFrame) -> DataFrame:
+    stats = sizes.agg(
         F.min("coded_lines").alias("min_lines"),
         F.max("coded_lines").alias("max_lines"),
         F.sum("coded_lines").alias("total"),
@@ -110,6 +104,20 @@ def basket_size_stats(sales: DataFrame) -> DataFrame:
     )
 
 
+def basket_size_stats(sales: DataFrame) -> DataFrame:
+    """Smallest, largest and mean count of coded lines per invoice (NULL invoice is one)."""
+    return _basket_stats(
+        sales.groupBy("invoice_no").agg(F.count("stock_code").alias("coded_lines"))
+    )
+
+
+def basket_size_stats_from_rollup(rollup: DataFrame) -> DataFrame:
+    """``basket_size_stats`` re-aggregated from ``sales_rollup`` rows."""
+    return _basket_stats(
+        rollup.groupBy("invoice_no").agg(F.sum("coded_lines").alias("coded_lines"))
+    )
+
+
 def revenue_by_month(sales: DataFrame) -> DataFrame:
     """Revenue and distinct invoices per month of year (years pooled), highest first."""
     grain = sales.groupBy("invoice_month", "invoice_no").agg(
