@@ -15,6 +15,7 @@ from tillroll.config import checkpoint_root
 from tillroll.functions import money_sum, ratio_rounded
 from tillroll.operators.conform import TYPED_AND_SALES_SQL as _S
 from tillroll.operators.ranking_global import tile_of, with_global_position
+from tillroll.operators.sessions import gap_stats
 
 
 def customers_multi_country(sales: DataFrame) -> DataFrame:
@@ -143,19 +144,12 @@ def repeat_purchase_rate(sales: DataFrame) -> DataFrame:
 
 
 def interpurchase_gap(sales: DataFrame) -> DataFrame:
-    """Per customer with two or more distinct purchase times: gap count, mean, min and max in days."""
-    times = sales.where(F.col("invoice_ts").isNotNull()).select("customer_id", "invoice_ts").distinct()
-    by_time = Window.partitionBy("customer_id").orderBy("invoice_ts")
-    micros = F.timestamp_diff("MICROSECOND", F.lag("invoice_ts").over(by_time), F.col("invoice_ts"))
-    gaps = times.withColumn("gap_days", micros / F.lit(86_400_000_000.0)).where(
-        F.col("gap_days").isNotNull()
-    )
-    return gaps.groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("gaps"),
-        F.avg("gap_days").alias("mean_gap_days"),
-        F.min("gap_days").alias("min_gap_days"),
-        F.max("gap_days").alias("max_gap_days"),
-    )
+    """Per customer with two or more distinct purchase times: gap count, mean, min and max in days.
+
+    Gaps are taken between consecutive distinct invoice times, split by day
+    so that a very active account is spread over many tasks.
+    """
+    return gap_stats(sales, "customer_id", "invoice_ts")
 
 
 def revenue_pareto(sales: DataFrame) -> DataFrame:

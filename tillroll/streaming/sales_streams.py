@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import money_sum
 from tillroll.functions.parsing import parse_invoice_ts
 from tillroll.operators.conform import clean_sales, conform_lines
+from tillroll.operators.sessions import session_starts
 from tillroll.schema import BUSINESS_COLUMNS, SALES_COLUMNS
 from tillroll.sources.export_csv import parse_export_files
 from tillroll.streaming.common import (
@@ -29,6 +30,10 @@ from tillroll.streaming.common import (
 )
 
 
+# Purchases at most this many minutes apart belong to one shopping session.
+SESSION_GAP_MINUTES = 30
+
+
 def _start(writer, checkpoint: str):
     return writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
@@ -124,7 +129,8 @@ def stream_customer_sessions(spark: SparkSession, source: str, log: str, checkpo
 
     A late purchase can join or bridge sessions that were already seen, so the
     stream keeps per-batch partials at (customer, time, invoice) grain in its
-    log and sessions are cut from the merged partials when the log is read.
+    log and sessions are cut from the merged partials when the log is read,
+    day by day so that a very active account is spread over many tasks.
     """
     sales = counted_sales(read_landed_stream(spark, source))
 
@@ -139,19 +145,14 @@ def stream_customer_sessions(spark: SparkSession, source: str, log: str, checkpo
         .groupBy("customer_id", "invoice_ts", "invoice_no")
         .agg(F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"))
     )
-    sessions = merged.groupBy("customer_id", F.session_window("invoice_ts", "30 minutes").alias("s")).agg(
+    starts = session_starts(merged, "customer_id", "invoice_ts", SESSION_GAP_MINUTES)
+    tagged = merged.join(starts, ["customer_id", "invoice_ts"])
+    return tagged.groupBy("customer_id", "session_start").agg(
+        (F.max("invoice_ts") + F.expr(f"INTERVAL {SESSION_GAP_MINUTES} MINUTES")).alias("session_end"),
         F.sum("lines").alias("lines"),
         F.count_distinct("invoice_no").alias("invoices"),
         money_sum("revenue").alias("revenue"),
     )
-    return sessions.select(
-        "customer_id",
-        F.col("s.start").alias("session_start"),
-        F.col("s.end").alias("session_end"),
-        "lines",
-        "invoices",
-        "revenue",
-    )
 
 
 _LINE_KEY = [*BUSINESS_COLUMNS, "source_file"]
