@@ -2,10 +2,13 @@
 
 A delivery is the set of lines that landed with one (source_file,
 received_at). A file delivered again replaces all lines of its earlier
-deliveries. The merge keeps that rule in a persistent Parquet table that is
-partitioned by a hash bucket of source_file: one merge rewrites only the
-buckets that its incoming files fall in, and replaying the same deliveries
-rewrites them to the same content.
+deliveries. The merged table is a Parquet table partitioned by the day a
+delivery landed. A merge appends only deliveries the table does not hold yet
+(so replaying deliveries changes nothing), then rewrites just the days that
+still hold lines of a superseded delivery, keeping their live lines. Reading
+the table keeps each file's latest delivery, so the result is exact even for
+a day whose lines were all superseded, and deliveries may be merged in any
+order or grouping.
 """
 
 from __future__ import annotations
@@ -45,52 +48,48 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     return lines.join(latest, list(DELIVERY_KEY), "left_semi").select(*lines.columns)
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("source_file"), F.lit(buckets)).cast("int")
-
+def merge_deliveries(spark: SparkSession, incoming: DataFrame, table_path: str) -> DataFrame:
+    """Merge incoming landed lines into the table at `table_path`; return the merged lines."""
+    incoming = incoming.select(*RAW_COLUMNS).withColumn("received_date", F.to_date("received_at"))
+    if fs.exists(spark, table_path):
+        held = spark.read.parquet(table_path).select(*DELIVERY_KEY).distinct()
+        incoming = incoming.join(held, list(DELIVERY_KEY), "left_anti")
+    incoming.write.mode("append").partitionBy("received_date").parquet(table_path)
+    _rewrite_superseded_days(spark, table_path)
+    return read_merged(spark, table_path)
 
-def merge_deliveries(
-    spark: SparkSession, incoming: DataFrame, table_path: str, buckets: int = 64
-) -> DataFrame:
-    """Merge incoming landed lines into the table at `table_path`; return the table.
 
-    Existing lines of a delivery that arrives again are replaced, and every
-    file keeps only its latest delivery, so merging the same deliveries again,
-    in any order or grouping, gives the same table.
-    """
-    incoming = incoming.select(*RAW_COLUMNS).withColumn("file_bucket", _bucket(buckets))
-    combined = incoming
-    # Dynamic partition overwrites leave no _SUCCESS marker at the table root;
-    # the buckets present are the table.
-    if fs.exists(spark, table_path):
-        touched = incoming.select("file_bucket").distinct()
-        existing = spark.read.parquet(table_path).join(
-            F.broadcast(touched), "file_bucket", "left_semi"
-        )
-        arriving = incoming.select(*DELIVERY_KEY).distinct()
-        kept = existing.join(arriving, list(DELIVERY_KEY), "left_anti")
-        combined = kept.unionByName(incoming)
-    merged = latest_deliveries(combined)
-    # The table cannot be overwritten while it is being read, so the merged
-    # buckets are written aside first and then swapped in bucket by bucket.
-    staging = f"{table_path.rstrip('/')}.merge-{uuid.uuid4().hex}"
-    merged.write.mode("overwrite").parquet(staging)
+def _rewrite_superseded_days(spark: SparkSession, table_path: str) -> None:
+    """Rewrite the landing days that hold lines of a superseded delivery with their live lines."""
+    table = spark.read.parquet(table_path)
+    deliveries = table.select(*DELIVERY_KEY, "received_date").distinct()
+    latest = deliveries.groupBy("source_file").agg(F.max("received_at").alias("latest_at"))
+    stale_days = (
+        deliveries.join(latest, "source_file")
+        .where(F.col("received_at") < F.col("latest_at"))
+        .select("received_date")
+        .distinct()
+    )
+    live = latest_deliveries(table).join(stale_days, "received_date", "left_semi")
+    # A table cannot be overwritten while it is read, so the live lines of the
+    # affected days are written aside first and then swapped in day by day.
+    staging = f"{table_path.rstrip('/')}.rewrite-{uuid.uuid4().hex}"
+    live.write.mode("overwrite").parquet(staging)
     try:
         (
             spark.read.parquet(staging)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("file_bucket")
+            .partitionBy("received_date")
             .parquet(table_path)
         )
     finally:
         fs.remove_own(spark, staging)
-    return read_merged(spark, table_path)
 
 
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
-    """The merged landed table, in landed column order."""
-    return spark.read.parquet(table_path).select(*RAW_COLUMNS)
+    """The merged landed lines: each file's latest delivery, in landed column order."""
+    return latest_deliveries(spark.read.parquet(table_path)).select(*RAW_COLUMNS)
 
 
 # DuckDB statements of the delivery reports over the landed `invoice_lines` view.
