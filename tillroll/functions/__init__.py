@@ -1,6 +1,12 @@
 """Column expressions: parsing, money arithmetic and line tests."""
 
-from tillroll.functions.flags import has_customer, is_credit_note, is_service_code, is_valid_sale
+from tillroll.functions.flags import (
+    has_customer,
+    is_credit_note,
+    is_service_code,
+    is_valid_sale,
+    sale_condition,
+)
 from tillroll.functions.money import (
     line_amount,
     mean_rounded_double,
@@ -23,4 +29,5 @@ __all__ = [
     "parse_price",
     "parse_quantity",
     "ratio_rounded",
+    "sale_condition",
 ]

@@ -24,6 +24,21 @@ def has_customer(customer_id: Column | str = "customer_id") -> Column:
     return F.coalesce(c != "", F.lit(False))
 
 
+def sale_condition(
+    quantity: Column | str = "quantity",
+    unit_price: Column | str = "unit_price",
+    customer_id: Column | str = "customer_id",
+) -> Column:
+    """The valid-sale test as a filter condition: NULL where an input is NULL.
+
+    A filter drops NULL as it drops false, and in this plain form Catalyst
+    infers ``customer_id IS NOT NULL`` and hands the customer tests to the
+    Parquet reader. The customer test comes first: it is cheap and fails for
+    about a quarter of landed lines, sparing them the parsing of the others.
+    """
+    return (_col(customer_id) != "") & (_col(quantity) > 0) & (_col(unit_price) > 0)
+
+
 def is_valid_sale(
     quantity: Column | str = "quantity",
     unit_price: Column | str = "unit_price",
@@ -31,14 +46,10 @@ def is_valid_sale(
 ) -> Column:
     """A sale line: positive typed quantity and price and a known customer.
 
-    A NULL in any of the three fails the test (never yields NULL).
+    A NULL in any of the three fails the test (never yields NULL), so the
+    flag can be counted or used as a value.
     """
-    # The customer test is cheap and fails for about a quarter of landed
-    # lines, so it comes first and spares them the parsing of the other two.
-    return F.coalesce(
-        has_customer(customer_id) & (_col(quantity) > 0) & (_col(unit_price) > 0),
-        F.lit(False),
-    )
+    return F.coalesce(sale_condition(quantity, unit_price, customer_id), F.lit(False))
 
 
 def is_service_code(stock_code: Column | str = "stock_code") -> Column:

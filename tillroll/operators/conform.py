@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import (
     has_customer,
+    sale_condition,
     is_valid_sale,
     line_amount,
     parse_invoice_ts,
@@ -50,7 +51,7 @@ def clean_sales(typed: DataFrame) -> DataFrame:
     rows stay. ``line_amount`` is quantity x price rounded half up to the cent;
     ``invoice_month`` is 1 to 12, NULL without a time.
     """
-    return typed.where(is_valid_sale()).select(
+    return typed.where(sale_condition()).select(
         *TYPED_COLUMNS,
         line_amount("quantity", "unit_price").alias("line_amount"),
         F.month("invoice_ts").alias("invoice_month"),
