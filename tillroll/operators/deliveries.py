@@ -54,7 +54,14 @@ def merge_deliveries(spark: SparkSession, incoming: DataFrame, table_path: str)
     if fs.exists(spark, table_path):
         held = spark.read.parquet(table_path).select(*DELIVERY_KEY).distinct()
         incoming = incoming.join(held, list(DELIVERY_KEY), "left_anti")
-    incoming.write.mode("append").partitionBy("received_date").parquet(table_path)
+    # Range-partitioning by day (then file) gives each task a run of whole days,
+    # so a task writes a few day folders rather than one file in every day.
+    (
+        incoming.repartitionByRange("received_date", "source_file")
+        .write.mode("append")
+        .partitionBy("received_date")
+        .parquet(table_path)
+    )
     _rewrite_superseded_days(spark, table_path)
     return read_merged(spark, table_path)
 
@@ -78,6 +85,7 @@ def _rewrite_superseded_days(spark: SparkSession, table_path: str) -> None:
     try:
         (
             spark.read.parquet(staging)
+            .repartitionByRange("received_date", "source_file")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("received_date")
