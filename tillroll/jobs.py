@@ -19,6 +19,7 @@ from tillroll.plans import approx as _approx
 from tillroll.plans import calendar as _calendar
 from tillroll.plans import customers as _customers
 from tillroll.plans import headline as _headline
+from tillroll.plans import modelling as _modelling
 from tillroll.plans import products as _products
 from tillroll.plans import quality as _quality
 from tillroll.plans import etl as _etl
@@ -377,6 +378,19 @@ def product_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame
     return _products.product_association_rules(_sales(spark, tables_dir))
 
 
+# Models
+
+
+def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per country for the next three months from a fitted trend."""
+    return _modelling.monthly_revenue_forecast(_sales(spark, tables_dir))
+
+
+def customer_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Behavioural customer segments from k-means on recency, frequency and spend."""
+    return _modelling.customer_segments_kmeans(_sales(spark, tables_dir))
+
+
 # Approximate
 
 
