@@ -55,3 +55,21 @@ def test_segments_cover_every_customer_and_beat_one_cluster(spark, tables_dir):
     assert within < 0.6 * total
     spend = frame.groupby("segment")["m"].mean().tolist()
     assert spend == sorted(spend)
+
+
+def test_churn_model_ranks_held_out_customers(spark, tables_dir):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+
+    from tillroll.plans import modelling
+
+    sales = sales_from_raw(read_invoice_lines(spark, tables_dir))
+    training = modelling.churn_training_set(sales).withColumn(
+        "fold", F.abs(F.xxhash64("customer_id")) % 5
+    )
+    model = modelling.fit_churn_model(training.where("fold <> 0"))
+    held_out = model.transform(modelling._log_features(training.where("fold = 0")))
+    auc = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction").evaluate(held_out)
+    assert auc > 0.6, auc
+    scored = jobs.churn_risk_model(spark, tables_dir)
+    assert scored.where("churn_risk < 0 OR churn_risk > 1").count() == 0
+    assert scored.count() == scored.select("customer_id").distinct().count()

@@ -386,6 +386,11 @@ def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _modelling.monthly_revenue_forecast(_sales(spark, tables_dir))
 
 
+def churn_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's risk of not buying in the next 90 days."""
+    return _modelling.churn_risk_model(_sales(spark, tables_dir))
+
+
 def customer_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Behavioural customer segments from k-means on recency, frequency and spend."""
     return _modelling.customer_segments_kmeans(_sales(spark, tables_dir))

@@ -1,4 +1,4 @@
-"""Model-based views of sales: a revenue trend forecast and behavioural customer segments.
+"""Model-based views of sales: revenue forecast, customer segments and churn risk.
 
 Both are fitted by Spark itself. The forecast is a least-squares trend per
 country computed with the built-in ``regr_slope``/``regr_intercept``
@@ -6,13 +6,17 @@ aggregates, so fitting is one grouped aggregation however many countries
 there are. Segments come from Spark ML's k-means over scaled recency,
 frequency and monetary value (k-means|| initialisation, fitted on the
 executors), numbered by spend with an aggregation of one row per cluster.
+Churn risk is a logistic regression (Spark ML) trained on customers'
+behaviour before a cut-off and whether they bought after it.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -115,3 +119,94 @@ def customer_segments_kmeans(sales: DataFrame, k: int = 4, seed: int = 7) -> Dat
     return clustered.join(F.broadcast(order.select("cluster", "segment")), "cluster").select(
         "customer_id", F.col("segment").cast("int").alias("segment"), "recency_days", "frequency", "monetary"
     )
+
+
+_CHURN_FEATURES = ["recency_days", "frequency", "monetary", "tenure_days"]
+
+
+def _behaviour(dated: DataFrame, as_of: DataFrame) -> DataFrame:
+    """Per customer: days since the last and first purchase, distinct invoices and spend.
+
+    `as_of` is a one-row frame holding the reference date; the cross join only
+    attaches that date.
+    """
+    per_invoice = dated.groupBy("customer_id", "invoice_no").agg(
+        F.sum("line_amount").alias("revenue"),
+        F.min("invoice_ts").alias("first_ts"),
+        F.max("invoice_ts").alias("last_ts"),
+    )
+    per_customer = per_invoice.groupBy("customer_id").agg(
+        F.max("last_ts").alias("last_ts"),
+        F.min("first_ts").alias("first_ts"),
+        F.count("invoice_no").alias("frequency"),
+        F.sum("revenue").cast("double").alias("monetary"),
+    )
+    return per_customer.crossJoin(as_of).select(
+        "customer_id",
+        F.datediff("as_of", F.to_date("last_ts")).alias("recency_days"),
+        "frequency",
+        "monetary",
+        F.datediff("as_of", F.to_date("first_ts")).alias("tenure_days"),
+    )
+
+
+def churn_training_set(sales: DataFrame, horizon_days: int = 90) -> DataFrame:
+    """Behaviour up to `horizon_days` before the latest sale, labelled 1.0 for customers
+    who then bought nothing in the following `horizon_days`."""
+    dated = sales.where(F.col("invoice_ts").isNotNull())
+    bounds = dated.agg(F.max("invoice_ts").alias("latest")).select(
+        (F.col("latest") - F.expr(f"INTERVAL {horizon_days} DAYS")).alias("cutoff")
+    )
+    # `bounds` is a one-row aggregate; the cross join only attaches the cut-off.
+    framed = dated.crossJoin(bounds)
+    before = framed.where(F.col("invoice_ts") <= F.col("cutoff"))
+    features = _behaviour(before, bounds.select(F.to_date("cutoff").alias("as_of")))
+    returned = (
+        framed.where(F.col("invoice_ts") > F.col("cutoff"))
+        .select("customer_id")
+        .distinct()
+        .withColumn("returned", F.lit(True))
+    )
+    return features.join(returned, "customer_id", "left").select(
+        *features.columns,
+        F.when(F.col("returned").isNull(), 1.0).otherwise(0.0).alias("label"),
+    )
+
+
+def _log_features(df: DataFrame) -> DataFrame:
+    return df.select("*", *[F.log1p(F.col(c).cast("double")).alias(f"log_{c}") for c in _CHURN_FEATURES])
+
+
+def fit_churn_model(training: DataFrame) -> PipelineModel:
+    """A logistic regression on log-scaled, standardised behaviour features."""
+    pipeline = Pipeline(
+        stages=[
+            VectorAssembler(inputCols=[f"log_{c}" for c in _CHURN_FEATURES], outputCol="raw_features"),
+            StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
+            LogisticRegression(featuresCol="features", labelCol="label", maxIter=100, regParam=0.01),
+        ]
+    )
+    return pipeline.fit(_log_features(training))
+
+
+def score_churn(model: PipelineModel, behaviour: DataFrame) -> DataFrame:
+    """Probability of buying nothing in the next horizon, per customer."""
+    scored = model.transform(_log_features(behaviour))
+    return scored.select(
+        "customer_id",
+        vector_to_array("probability")[1].alias("churn_risk"),
+        *_CHURN_FEATURES,
+    )
+
+
+def churn_risk_model(sales: DataFrame, horizon_days: int = 90) -> DataFrame:
+    """Each customer's risk of not buying in the next `horizon_days`, scored on today's behaviour.
+
+    The model learns from how customers behaved up to `horizon_days` before
+    the latest sale and whether they bought afterwards; it then scores every
+    customer's behaviour as of the latest sale.
+    """
+    model = fit_churn_model(churn_training_set(sales, horizon_days))
+    dated = sales.where(F.col("invoice_ts").isNotNull())
+    today = dated.agg(F.to_date(F.max("invoice_ts")).alias("as_of"))
+    return score_churn(model, _behaviour(dated, today))
