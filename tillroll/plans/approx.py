@@ -65,10 +65,6 @@ def approx_frequent_products(sales: DataFrame, share: float = 0.005) -> DataFram
     counts = sales.where(F.col("stock_code").isNotNull()).groupBy("stock_code").agg(
         F.count(F.lit(1)).alias("est_lines")
     )
-    total = sales.agg(F.count(F.lit(1)).alias("N"))
-    # `total` is a one-row aggregate; the cross join only attaches that scalar.
-    return (
-        counts.crossJoin(total)
-        .where(F.col("est_lines") >= F.col("N") * F.lit(share))
-        .select("stock_code", "est_lines")
-    )
+    # The number of sale lines is a scalar subquery, evaluated once.
+    total = sales.agg(F.count(F.lit(1))).scalar()
+    return counts.where(F.col("est_lines") >= total * F.lit(share)).select("stock_code", "est_lines")

@@ -170,12 +170,12 @@ def hourly_weekday_profile(sales: DataFrame) -> DataFrame:
 def revenue_share_by_country(sales: DataFrame) -> DataFrame:
     """Each country's revenue and its share of all revenue, in percent to 4 places."""
     countries = sales.groupBy("country").agg(money_sum("line_amount").alias("revenue"))
-    total = countries.agg(F.sum("revenue").alias("all_revenue"))
-    # `total` is a one-row aggregate; the cross join only attaches that scalar.
-    return countries.crossJoin(total).select(
+    # All revenue is a scalar subquery, evaluated once.
+    total = countries.agg(F.sum("revenue")).scalar()
+    return countries.select(
         "country",
         "revenue",
-        ratio_rounded("revenue", "all_revenue", places=4).alias("share_pct"),
+        ratio_rounded("revenue", total, places=4).alias("share_pct"),
     )
 
 

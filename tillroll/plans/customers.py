@@ -41,17 +41,13 @@ def customer_rfm(sales: DataFrame) -> DataFrame:
         F.count("invoice_no").alias("frequency"),
         money_sum("revenue").alias("monetary"),
     )
-    latest = sales.agg(F.max("invoice_ts").alias("as_of"))
-    # `latest` is a one-row aggregate; the cross join only attaches that scalar.
-    return (
-        per_customer.where(F.col("last_ts").isNotNull())
-        .crossJoin(latest)
-        .select(
-            "customer_id",
-            F.datediff(F.to_date("as_of"), F.to_date("last_ts")).alias("recency_days"),
-            "frequency",
-            "monetary",
-        )
+    # The latest sale time is a scalar subquery, evaluated once.
+    as_of = sales.agg(F.max("invoice_ts")).scalar()
+    return per_customer.where(F.col("last_ts").isNotNull()).select(
+        "customer_id",
+        F.datediff(F.to_date(as_of), F.to_date("last_ts")).alias("recency_days"),
+        "frequency",
+        "monetary",
     )
 
 
@@ -64,7 +60,7 @@ def rfm_scores(sales: DataFrame) -> DataFrame:
     checkpoint_root(sales.sparkSession)
     # Materialised once: three sorts and a count read it.
     rfm = customer_rfm(sales).checkpoint(eager=True)
-    n = rfm.agg(F.count(F.lit(1)).alias("n"))
+    n = rfm.agg(F.count(F.lit(1))).scalar()
     orders = {
         "r_score": [F.desc("recency_days"), F.asc("customer_id")],
         "f_score": [F.asc("frequency"), F.asc("customer_id")],
@@ -73,7 +69,7 @@ def rfm_scores(sales: DataFrame) -> DataFrame:
     scored = None
     for score, order in orders.items():
         positioned = with_global_position(rfm, order, "p")
-        tiles = positioned.crossJoin(n).select("customer_id", tile_of("p", "n", 5).alias(score))
+        tiles = positioned.select("customer_id", tile_of("p", n, 5).alias(score))
         scored = tiles if scored is None else scored.join(tiles, "customer_id")
     return scored.select(
         "customer_id",
@@ -155,20 +151,20 @@ def interpurchase_gap(sales: DataFrame) -> DataFrame:
 def revenue_pareto(sales: DataFrame) -> DataFrame:
     """Customers by spend with their position, cumulative revenue and cumulative share."""
     per_customer = sales.groupBy("customer_id").agg(money_sum("line_amount").alias("revenue"))
-    total = per_customer.agg(F.sum("revenue").alias("all_revenue"))
+    # All revenue is a scalar subquery, evaluated once.
+    total = per_customer.agg(F.sum("revenue")).scalar()
     positioned = with_global_position(
         per_customer,
         [F.desc("revenue"), F.asc("customer_id")],
         "position",
         running={"cumulative_revenue": "revenue"},
     )
-    # `total` is a one-row aggregate; the cross join only attaches that scalar.
-    return positioned.crossJoin(total).select(
+    return positioned.select(
         "customer_id",
         "position",
         "revenue",
         F.col("cumulative_revenue").cast("decimal(38,2)").alias("cumulative_revenue"),
-        (F.col("cumulative_revenue").cast("double") / F.col("all_revenue").cast("double")).alias(
+        (F.col("cumulative_revenue").cast("double") / total.cast("double")).alias(
             "cumulative_share"
         ),
     )

@@ -17,7 +17,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.plans.customers import customer_rfm
@@ -124,12 +124,8 @@ def customer_segments_kmeans(sales: DataFrame, k: int = 4, seed: int = 7) -> Dat
 _CHURN_FEATURES = ["recency_days", "frequency", "monetary", "tenure_days"]
 
 
-def _behaviour(dated: DataFrame, as_of: DataFrame) -> DataFrame:
-    """Per customer: days since the last and first purchase, distinct invoices and spend.
-
-    `as_of` is a one-row frame holding the reference date; the cross join only
-    attaches that date.
-    """
+def _behaviour(dated: DataFrame, as_of: Column) -> DataFrame:
+    """Per customer: days since the last and first purchase, distinct invoices and spend, at `as_of`."""
     per_invoice = dated.groupBy("customer_id", "invoice_no").agg(
         F.sum("line_amount").alias("revenue"),
         F.min("invoice_ts").alias("first_ts"),
@@ -141,12 +137,12 @@ def _behaviour(dated: DataFrame, as_of: DataFrame) -> DataFrame:
         F.count("invoice_no").alias("frequency"),
         F.sum("revenue").cast("double").alias("monetary"),
     )
-    return per_customer.crossJoin(as_of).select(
+    return per_customer.select(
         "customer_id",
-        F.datediff("as_of", F.to_date("last_ts")).alias("recency_days"),
+        F.datediff(as_of, F.to_date("last_ts")).alias("recency_days"),
         "frequency",
         "monetary",
-        F.datediff("as_of", F.to_date("first_ts")).alias("tenure_days"),
+        F.datediff(as_of, F.to_date("first_ts")).alias("tenure_days"),
     )
 
 
@@ -154,15 +150,12 @@ def churn_training_set(sales: DataFrame, horizon_days: int = 90) -> DataFrame:
     """Behaviour up to `horizon_days` before the latest sale, labelled 1.0 for customers
     who then bought nothing in the following `horizon_days`."""
     dated = sales.where(F.col("invoice_ts").isNotNull())
-    bounds = dated.agg(F.max("invoice_ts").alias("latest")).select(
-        (F.col("latest") - F.expr(f"INTERVAL {horizon_days} DAYS")).alias("cutoff")
-    )
-    # `bounds` is a one-row aggregate; the cross join only attaches the cut-off.
-    framed = dated.crossJoin(bounds)
-    before = framed.where(F.col("invoice_ts") <= F.col("cutoff"))
-    features = _behaviour(before, bounds.select(F.to_date("cutoff").alias("as_of")))
+    # The cut-off is a scalar subquery over the latest sale, evaluated once.
+    cutoff = dated.agg(F.max("invoice_ts") - F.expr(f"INTERVAL {horizon_days} DAYS")).scalar()
+    before = dated.where(F.col("invoice_ts") <= cutoff)
+    features = _behaviour(before, F.to_date(cutoff))
     returned = (
-        framed.where(F.col("invoice_ts") > F.col("cutoff"))
+        dated.where(F.col("invoice_ts") > cutoff)
         .select("customer_id")
         .distinct()
         .withColumn("returned", F.lit(True))
@@ -208,5 +201,5 @@ def churn_risk_model(sales: DataFrame, horizon_days: int = 90) -> DataFrame:
     """
     model = fit_churn_model(churn_training_set(sales, horizon_days))
     dated = sales.where(F.col("invoice_ts").isNotNull())
-    today = dated.agg(F.to_date(F.max("invoice_ts")).alias("as_of"))
+    today = dated.agg(F.to_date(F.max("invoice_ts"))).scalar()
     return score_churn(model, _behaviour(dated, today))

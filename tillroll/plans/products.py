@@ -54,13 +54,13 @@ def invoice_value_percentiles(sales: DataFrame, probabilities=(0.5, 0.9, 0.99))
                 "div", F.col("invoices") * frac.numerator + (frac.denominator - 1), F.lit(frac.denominator)
             )
         )
-    wanted = n.select("invoices", *[r.alias(f"r_{nm}") for r, nm in zip(ranks, names)])
-    # `wanted` is a one-row aggregate; the cross join only attaches its ranks.
-    chosen = positioned.crossJoin(wanted).agg(
-        *[F.max(F.when(F.col("position") == F.col(f"r_{nm}"), F.col("total"))).alias(nm) for nm in names]
+    # The wanted ranks are scalar subqueries over the invoice count, evaluated once.
+    wanted = [n.select(r).scalar() for r in ranks]
+    chosen = positioned.agg(
+        *[F.max(F.when(F.col("position") == w, F.col("total"))).alias(nm) for w, nm in zip(wanted, names)]
     )
-    return n.crossJoin(chosen).select(
-        "invoices", *[F.col(nm).cast("decimal(38,2)").alias(nm) for nm in names]
+    return chosen.select(
+        n.scalar().alias("invoices"), *[F.col(nm).cast("decimal(38,2)").alias(nm) for nm in names]
     )
 
 
@@ -113,17 +113,13 @@ def non_product_revenue(sales: DataFrame) -> DataFrame:
     codes = sales.groupBy("stock_code").agg(
         F.count(F.lit(1)).alias("lines"), money_sum("line_amount").alias("revenue")
     )
-    total = codes.agg(F.sum("revenue").alias("all_revenue"))
-    # `total` is a one-row aggregate; the cross join only attaches that scalar.
-    return (
-        codes.where(is_service_code("stock_code"))
-        .crossJoin(total)
-        .select(
-            "stock_code",
-            "lines",
-            "revenue",
-            ratio_rounded("revenue", "all_revenue", places=4).alias("share_pct"),
-        )
+    # All revenue is a scalar subquery, evaluated once.
+    total = codes.agg(F.sum("revenue")).scalar()
+    return codes.where(is_service_code("stock_code")).select(
+        "stock_code",
+        "lines",
+        "revenue",
+        ratio_rounded("revenue", total, places=4).alias("share_pct"),
     )
 
 
@@ -234,26 +230,28 @@ def product_association_rules(
     Thresholds are compared in exact integer arithmetic.
     """
     basket_items = _baskets(sales)
-    n = sales.where(F.col("invoice_no").isNotNull()).select("invoice_no").distinct().agg(
-        F.count(F.lit(1)).alias("baskets")
+    # The number of baskets is a scalar subquery, evaluated once.
+    baskets = (
+        sales.where(F.col("invoice_no").isNotNull())
+        .select("invoice_no")
+        .distinct()
+        .agg(F.count(F.lit(1)))
+        .scalar()
     )
     support = Fraction(str(min_support))
     confidence = Fraction(str(min_confidence))
     counts = basket_items.groupBy("stock_code").agg(F.count(F.lit(1)).alias("n"))
-    # `n` is a one-row aggregate; the cross join only attaches that scalar.
-    frequent = counts.crossJoin(n).where(
-        F.col("n") * support.denominator >= F.col("baskets") * support.numerator
-    )
+    frequent = counts.where(F.col("n") * support.denominator >= baskets * support.numerator)
     pairs = _pairs(basket_items.join(frequent.select("stock_code"), "stock_code", "left_semi"))
     both = pairs.select(
         F.col("code_a").alias("antecedent"), F.col("code_b").alias("consequent"), "invoices"
     ).unionByName(
         pairs.select(F.col("code_b").alias("antecedent"), F.col("code_a").alias("consequent"), "invoices")
     )
-    fa = frequent.select(F.col("stock_code").alias("antecedent"), F.col("n").alias("n_a"), "baskets")
+    fa = frequent.select(F.col("stock_code").alias("antecedent"), F.col("n").alias("n_a"))
     fb = frequent.select(F.col("stock_code").alias("consequent"), F.col("n").alias("n_b"))
     rules = both.join(fa, "antecedent").join(fb, "consequent").where(
-        (F.col("invoices") * support.denominator >= F.col("baskets") * support.numerator)
+        (F.col("invoices") * support.denominator >= baskets * support.numerator)
         & (F.col("invoices") * confidence.denominator >= F.col("n_a") * confidence.numerator)
     )
     conf = F.col("invoices").cast("double") / F.col("n_a").cast("double")
@@ -261,9 +259,9 @@ def product_association_rules(
         "antecedent",
         "consequent",
         F.col("invoices").alias("pair_invoices"),
-        (F.col("invoices").cast("double") / F.col("baskets").cast("double")).alias("support"),
+        (F.col("invoices").cast("double") / baskets.cast("double")).alias("support"),
         conf.alias("confidence"),
-        (conf / (F.col("n_b").cast("double") / F.col("baskets").cast("double"))).alias("lift"),
+        (conf / (F.col("n_b").cast("double") / baskets.cast("double"))).alias("lift"),
     )
 
 
