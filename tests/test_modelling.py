@@ -73,3 +73,30 @@ def test_churn_model_ranks_held_out_customers(spark, tables_dir):
     scored = jobs.churn_risk_model(spark, tables_dir)
     assert scored.where("churn_risk < 0 OR churn_risk > 1").count() == 0
     assert scored.count() == scored.select("customer_id").distinct().count()
+
+
+def test_lifetime_value_predicts_held_out_spend(spark, tables_dir):
+    import datetime as dt
+
+    from tillroll.plans import modelling
+
+    sales = sales_from_raw(read_invoice_lines(spark, tables_dir)).where("invoice_ts IS NOT NULL")
+    latest = sales.agg(F.max("invoice_ts")).first()[0]
+    cutoff = latest - dt.timedelta(days=90)
+    predicted = modelling.lifetime_value_model(sales.where(F.col("invoice_ts") <= F.lit(cutoff)))
+    actual = (
+        sales.where(F.col("invoice_ts") > F.lit(cutoff))
+        .groupBy("customer_id")
+        .agg(F.sum("line_amount").cast("double").alias("actual"))
+    )
+    frame = (
+        predicted.join(actual, "customer_id", "left")
+        .select(F.col("expected_spend").cast("double").alias("p"), F.coalesce("actual", F.lit(0.0)).alias("a"))
+        .toPandas()
+    )
+    assert (frame["p"] >= 0).all()
+    assert frame["p"].rank().corr(frame["a"].rank()) > 0.3
+    assert 0.5 < frame["p"].sum() / frame["a"].sum() < 2.0
+    # An expected value is judged by squared error (the median, often zero,
+    # minimises absolute error): it must beat predicting no spend for everyone.
+    assert ((frame["p"] - frame["a"]) ** 2).mean() < (frame["a"] ** 2).mean()

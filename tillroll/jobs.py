@@ -391,6 +391,11 @@ def churn_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _modelling.churn_risk_model(_sales(spark, tables_dir))
 
 
+def customer_lifetime_value_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each customer's expected spend over the next 90 days from a fitted purchase model."""
+    return _modelling.lifetime_value_model(_sales(spark, tables_dir))
+
+
 def customer_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Behavioural customer segments from k-means on recency, frequency and spend."""
     return _modelling.customer_segments_kmeans(_sales(spark, tables_dir))

@@ -203,3 +203,69 @@ def churn_risk_model(sales: DataFrame, horizon_days: int = 90) -> DataFrame:
     dated = sales.where(F.col("invoice_ts").isNotNull())
     today = dated.agg(F.to_date(F.max("invoice_ts"))).scalar()
     return score_churn(model, _behaviour(dated, today))
+
+
+def lifetime_value_model(sales: DataFrame, horizon_days: int = 90) -> DataFrame:
+    """Each customer's expected spend over the next `horizon_days`, from a fitted model.
+
+    Purchases follow a Poisson process whose rate varies between customers as
+    a Gamma(r, alpha) distribution; r and alpha are fitted by the method of
+    moments on customers' repeat-purchase rates, correcting the observed
+    spread for Poisson noise. A customer with x repeat purchases over T days
+    since the first one then expects horizon x (r + x) / (alpha + T) purchases.
+    The value of a purchase is the customer's mean invoice value shrunk towards
+    the population mean by how many invoices it rests on (between- and
+    within-customer variances, also fitted by moments). Every statistic is a
+    Spark aggregate; only the four fitted numbers are scalar subqueries.
+    """
+    dated = sales.where(F.col("invoice_ts").isNotNull())
+    as_of = F.to_date(dated.agg(F.max("invoice_ts")).scalar())
+    invoices = dated.groupBy("customer_id", "invoice_no").agg(
+        F.sum("line_amount").cast("double").alias("value"), F.min("invoice_ts").alias("ts")
+    )
+    customers = invoices.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.avg("value").alias("mean_value"),
+        F.var_samp("value").alias("var_value"),
+        F.min("ts").alias("first_ts"),
+    ).select(
+        "*",
+        (F.col("n") - 1).alias("repeats"),
+        F.greatest(F.datediff(as_of, F.to_date("first_ts")), F.lit(1)).cast("double").alias("exposure"),
+    )
+    rate_stats = customers.agg(
+        (F.sum("repeats") / F.sum("exposure")).alias("mu"),
+        F.var_samp(F.col("repeats") / F.col("exposure")).alias("v_obs"),
+        F.avg(1.0 / F.col("exposure")).alias("inv_t"),
+    )
+    mu = rate_stats.select("mu").scalar()
+    spread = rate_stats.select(
+        F.greatest(F.col("v_obs") - F.col("mu") * F.col("inv_t"), F.col("mu") * F.col("mu") * 1e-3)
+    ).scalar()
+    shape, scale_rate = mu * mu / spread, mu / spread
+    value_stats = customers.agg(
+        F.avg("mean_value").alias("grand"),
+        F.avg("var_value").alias("within"),
+        F.var_samp("mean_value").alias("between_obs"),
+        F.avg(1.0 / F.col("n")).alias("inv_n"),
+    )
+    grand = value_stats.select("grand").scalar()
+    within = value_stats.select(F.coalesce("within", F.lit(0.0))).scalar()
+    between = value_stats.select(
+        F.greatest(
+            F.col("between_obs") - F.coalesce(F.col("within"), F.lit(0.0)) * F.col("inv_n"), F.lit(1e-9)
+        )
+    ).scalar()
+    weight = F.col("n") * between / (F.col("n") * between + within)
+    expected_purchases = F.lit(float(horizon_days)) * (shape + F.col("repeats")) / (
+        scale_rate + F.col("exposure")
+    )
+    expected_value = weight * F.col("mean_value") + (1 - weight) * grand
+    return customers.select(
+        "customer_id",
+        F.col("n").alias("invoices"),
+        F.col("exposure").cast("int").alias("tenure_days"),
+        expected_purchases.alias("expected_purchases"),
+        expected_value.cast("decimal(38,2)").alias("expected_invoice_value"),
+        (expected_purchases * expected_value).cast("decimal(38,2)").alias("expected_spend"),
+    )
