@@ -20,6 +20,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.config import checkpoint_root
 from tillroll.plans.customers import customer_rfm
 
 
@@ -110,6 +111,9 @@ def customer_segments_kmeans(sales: DataFrame, k: int = 4, seed: int = 7) -> Dat
             KMeans(k=k, seed=seed, maxIter=50, featuresCol="features", predictionCol="cluster"),
         ]
     )
+    # Fitting passes over the features many times: materialise them once.
+    checkpoint_root(sales.sparkSession)
+    features = features.checkpoint(eager=True)
     model = pipeline.fit(features)
     clustered = model.transform(features)
     # Number clusters by their mean spend; one row per cluster, so the window is tiny.
@@ -199,7 +203,10 @@ def churn_risk_model(sales: DataFrame, horizon_days: int = 90) -> DataFrame:
     the latest sale and whether they bought afterwards; it then scores every
     customer's behaviour as of the latest sale.
     """
-    model = fit_churn_model(churn_training_set(sales, horizon_days))
+    # Fitting passes over the training rows many times: materialise them once.
+    checkpoint_root(sales.sparkSession)
+    training = churn_training_set(sales, horizon_days).checkpoint(eager=True)
+    model = fit_churn_model(training)
     dated = sales.where(F.col("invoice_ts").isNotNull())
     today = dated.agg(F.to_date(F.max("invoice_ts"))).scalar()
     return score_churn(model, _behaviour(dated, today))
@@ -233,6 +240,9 @@ def lifetime_value_model(sales: DataFrame, horizon_days: int = 90) -> DataFrame:
         (F.col("n") - 1).alias("repeats"),
         F.greatest(F.datediff(as_of, F.to_date("first_ts")), F.lit(1)).cast("double").alias("exposure"),
     )
+    # Several fitted statistics and the scoring read the customers: materialise them once.
+    checkpoint_root(sales.sparkSession)
+    customers = customers.checkpoint(eager=True)
     rate_stats = customers.agg(
         (F.sum("repeats") / F.sum("exposure")).alias("mu"),
         F.var_samp(F.col("repeats") / F.col("exposure")).alias("v_obs"),
