@@ -73,3 +73,31 @@ def test_gaps_match_brute_force(spark, offsets):
     for key, (n, mean, lo, hi) in want.items():
         g = got[key]
         assert g[0] == n and abs(g[1] - mean) < 1e-9 and abs(g[2] - lo) < 1e-9 and abs(g[3] - hi) < 1e-9
+
+
+def test_wall_clock_arithmetic_ignores_the_session_time_zone(spark):
+    from tillroll.functions.clock import micros_between
+    from tillroll.streaming.common import as_instant, as_wall_clock
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "Europe/London")
+    try:
+        # 01:30 on 26 March 2023 does not exist in London; wall-clock data still holds it.
+        df = spark.createDataFrame(
+            [(dt.datetime(2023, 3, 26, 0, 30), dt.datetime(2023, 3, 26, 1, 30))], "a timestamp_ntz, b timestamp_ntz"
+        )
+        row = df.select(micros_between("a", "b").alias("d"), as_wall_clock(as_instant("b")).alias("b2")).first()
+        assert row["d"] == 3_600_000_000
+        assert row["b2"] == dt.datetime(2023, 3, 26, 1, 30)
+        starts = session_starts(
+            spark.createDataFrame(
+                [("k", dt.datetime(2023, 3, 26, 0, 50)), ("k", dt.datetime(2023, 3, 26, 1, 15))],
+                "k string, ts timestamp_ntz",
+            ),
+            "k",
+            "ts",
+            30,
+        )
+        assert {r["session_start"] for r in starts.collect()} == {dt.datetime(2023, 3, 26, 0, 50)}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)

@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.clock import micros_between
+
 _MICROS_PER_DAY = 86_400_000_000.0
 
 
@@ -23,7 +25,7 @@ def _gap_micros(minutes: int) -> int:
 
 
 def _micros_between(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end)
+    return micros_between(start, end)
 
 
 def session_starts(times: DataFrame, key: str, ts: str, gap_minutes: int) -> DataFrame:

@@ -11,19 +11,22 @@ and aggregation state live in the query's checkpoint folder.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillroll import fs
+from tillroll.functions.clock import wall_clock_micros
 from tillroll.operators.conform import clean_sales, conform_lines
 from tillroll.schema import RAW_SCHEMA
 
 # A sale counts in the windowed jobs when it lands at most this long after its invoice time.
 ALLOWED_LATENESS = "2 days"
-_EPOCH = dt.datetime(1970, 1, 1)
+
+
+def _epoch() -> Column:
+    """1970-01-01 00:00:00 as TIMESTAMP_NTZ, built from text so no zone is involved."""
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def stream_files(spark: SparkSession, path: str, schema, files_per_batch: int | None = None) -> DataFrame:
@@ -54,21 +57,27 @@ def as_instant(ntz: Column | str) -> Column:
     aligned with the written wall-clock time whatever the session time zone.
     """
     c = F.col(ntz) if isinstance(ntz, str) else ntz
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.lit(_EPOCH).cast("timestamp_ntz"), c))
+    return F.timestamp_micros(wall_clock_micros(c))
 
 
 def as_wall_clock(instant: Column | str) -> Column:
     """The inverse of ``as_instant``: the UTC reading of an instant as TIMESTAMP_NTZ."""
     c = F.col(instant) if isinstance(instant, str) else instant
-    return F.timestamp_add("MICROSECOND", F.unix_micros(c), F.lit(_EPOCH).cast("timestamp_ntz"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(c), _epoch())
 
 
 def counted_sales(raw: DataFrame) -> DataFrame:
-    """Sales with an invoice time that landed at most two days after it, with ``event_time``."""
+    """Sales with an invoice time that landed at most two days after it.
+
+    ``watermark_time`` is the earlier of the invoice time and the landing
+    time (as instants). The watermark follows it: lines arrive in landing
+    order, so it never passes a counted line's own time, even for a line
+    stamped with an invoice time later than its landing.
+    """
     sales = clean_sales(conform_lines(raw))
     on_time = F.col("received_at") <= F.col("invoice_ts") + F.expr(f"INTERVAL {ALLOWED_LATENESS}")
     return sales.where(F.col("invoice_ts").isNotNull() & on_time).withColumn(
-        "event_time", as_instant("invoice_ts")
+        "watermark_time", F.least(as_instant("invoice_ts"), as_instant("received_at"))
     )
 
 

@@ -8,10 +8,11 @@ Each function returns the job's result table read back from its sink.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import money_sum
+from tillroll.functions.clock import micros_between
 from tillroll.functions.parsing import parse_invoice_ts
 from tillroll.operators.conform import clean_sales, conform_lines
 from tillroll.operators.sessions import session_starts
@@ -57,7 +58,7 @@ def stream_late_lines(spark: SparkSession, source: str, sink: str, checkpoint: s
         "source_file",
         "received_at",
         "invoice_ts",
-        (F.timestamp_diff("MICROSECOND", "invoice_ts", "received_at") / F.lit(3_600_000_000.0)).alias(
+        (micros_between("invoice_ts", "received_at") / F.lit(3_600_000_000.0)).alias(
             "lateness_hours"
         ),
     )
@@ -65,30 +66,52 @@ def stream_late_lines(spark: SparkSession, source: str, sink: str, checkpoint: s
     return spark.read.schema(late.schema).parquet(sink)
 
 
-def _windowed(spark, source, log, checkpoint, window, keys, aggs):
-    sales = counted_sales(read_landed_stream(spark, source)).withWatermark("event_time", ALLOWED_LATENESS)
-    agg = sales.groupBy(window.alias("w"), *keys).agg(*aggs).select(
-        as_wall_clock("w.start").alias("window_start"), as_wall_clock("w.end").alias("window_end"), *keys,
-        *[a for a in ("revenue", "lines")],
+def _windowed(spark, source, log, checkpoint, starts: Column, size: str, keys: list[str]) -> DataFrame:
+    """Partial revenue and lines per (window_start, *keys) of an invoice-time window.
+
+    `starts` gives the window starts (an array, several for sliding windows)
+    of a line's invoice time. The streaming aggregation also groups by the day
+    of ``watermark_time``, which lets Spark evict a group two days after that
+    day closes; the day is summed away when the log is read.
+    """
+    sales = counted_sales(read_landed_stream(spark, source)).withWatermark(
+        "watermark_time", ALLOWED_LATENESS
+    )
+    keyed = sales.select("*", F.explode(starts).alias("window_start"))
+    agg = keyed.groupBy(F.window("watermark_time", "1 day").alias("held"), "window_start", *keys).agg(
+        *_partials()
     )
-    writer = agg.writeStream.outputMode("update").foreachBatch(batch_log_writer(log))
+    out = agg.select(as_wall_clock("held.start").alias("held_day"), "window_start", *keys, "revenue", "lines")
+    writer = out.writeStream.outputMode("update").foreachBatch(batch_log_writer(log))
     run_to_end(_start(writer, checkpoint))
-    return latest_per_key(read_log(spark, log, agg.schema), ["window_start", *keys])
+    latest = latest_per_key(read_log(spark, log, out.schema), ["held_day", "window_start", *keys])
+    return latest.groupBy("window_start", *keys).agg(
+        F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines")
+    ).withColumn("window_end", F.col("window_start") + F.expr(f"INTERVAL {size}"))
 
 
 def _partials() -> list:
     return [F.sum("line_amount").alias("revenue"), F.count(F.lit(1)).alias("lines")]
 
 
+def _day_start(ts: str) -> Column:
+    """Midnight of a wall-clock time's date, computed without any time zone."""
+    return F.to_date(ts).cast("timestamp_ntz")
+
+
+def _hour_start(ts: str) -> Column:
+    """The start of a wall-clock time's hour, computed without any time zone."""
+    return F.timestamp_add("HOUR", F.hour(ts), _day_start(ts))
+
+
 def stream_hourly_revenue(spark: SparkSession, source: str, log: str, checkpoint: str) -> DataFrame:
     """Revenue, lines and distinct invoices per invoice-time hour, two days' lateness allowed.
 
-    The stream keeps one partial per (hour, invoice), evicted two days after
-    the hour closes; distinct invoices are counted when the log is read.
+    The stream keeps one partial per (hour, invoice) and evicts it two days
+    after its day closes; distinct invoices are counted when the log is read.
     """
-    parts = _windowed(
-        spark, source, log, checkpoint, F.window("event_time", "1 hour"), ["invoice_no"], _partials()
-    )
+    starts = F.array(_hour_start("invoice_ts"))
+    parts = _windowed(spark, source, log, checkpoint, starts, "1 hour", ["invoice_no"])
     return parts.groupBy("window_start", "window_end").agg(
         money_sum("revenue").alias("revenue"),
         F.sum("lines").alias("lines"),
@@ -98,15 +121,8 @@ def stream_hourly_revenue(spark: SparkSession, source: str, log: str, checkpoint
 
 def stream_daily_country_revenue(spark: SparkSession, source: str, log: str, checkpoint: str) -> DataFrame:
     """Revenue, lines and distinct customers per country and invoice-time day."""
-    parts = _windowed(
-        spark,
-        source,
-        log,
-        checkpoint,
-        F.window("event_time", "1 day"),
-        ["country", "customer_id"],
-        _partials(),
-    )
+    starts = F.array(_day_start("invoice_ts"))
+    parts = _windowed(spark, source, log, checkpoint, starts, "1 day", ["country", "customer_id"])
     return parts.groupBy("country", "window_start", "window_end").agg(
         money_sum("revenue").alias("revenue"),
         F.sum("lines").alias("lines"),
@@ -115,10 +131,10 @@ def stream_daily_country_revenue(spark: SparkSession, source: str, log: str, che
 
 
 def stream_sliding_revenue(spark: SparkSession, source: str, log: str, checkpoint: str) -> DataFrame:
-    """Revenue and lines in 24-hour windows starting every six hours."""
-    parts = _windowed(
-        spark, source, log, checkpoint, F.window("event_time", "24 hours", "6 hours"), [], _partials()
-    )
+    """Revenue and lines in 24-hour windows starting every six hours (00, 06, 12, 18)."""
+    last = F.timestamp_add("HOUR", -(F.hour("invoice_ts") % 6), _hour_start("invoice_ts"))
+    starts = F.array(*[F.timestamp_add("HOUR", F.lit(-h), last) for h in (18, 12, 6, 0)])
+    parts = _windowed(spark, source, log, checkpoint, starts, "24 hours", [])
     return parts.select(
         "window_start", "window_end", F.col("revenue").cast("decimal(38,2)").alias("revenue"), "lines"
     )
