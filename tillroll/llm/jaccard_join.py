@@ -1 +1,343 @@
-"""stub"""
+"""Find all texts that share at least four fifths of their word shingles, exactly.
+
+Jaccard distance is a metric, so distances to pivots bound the distance of two
+texts. The join uses that three times, each time on what the last step left:
+
+1. One-shingle sets are the first pivots. Every text lies nearest to the
+   pivots it contains; with all shingles in one order, rare ones first, two
+   texts within reach must meet at one of the first fifth of either. Texts are
+   copied to all those regions, and regions with one text vanish.
+2. Fixed parts of the shingle space are the next pivots. How many shingles two
+   texts have in each part bounds how far they are apart; texts out of reach are parted.
+3. What still hangs together is a cell: a family of copies. Cells are compared
+   in blocks: each block with itself and with the cell's first block, whose
+   texts serve as pivots. Texts that have found each other need no more
+   comparisons; only those left outside meet the other blocks.
+
+Equal sets are one node throughout, however many texts have them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegerType, LongType, StructType
+
+from tillroll.llm.components import connected_components
+from tillroll.llm.storage import materialise, materialise_in_order, number_within
+from tillroll.llm.texts import WordHashes, blocks_of, map_texts, window_hashes
+
+WORDS = 5
+PARTS = 64
+COUNTED = 4_000_000  # shingles that a task counts together
+COMMON_HERE = 3  # texts of one count that must share a shingle for it to be reported
+COMMON_SHINGLES = 200_000
+WIDE_REGION = 512
+BLOCK = 128
+
+
+def shingle_set(text: bytes, hashes: WordHashes) -> np.ndarray:
+    """The sorted hashes of a text's distinct five-word shingles; of all its words if they are fewer."""
+    codes = hashes.of(text.lower().split())
+    return np.unique(window_hashes(codes, max(1, min(WORDS, len(codes)))))
+
+
+def set_key(shingles: np.ndarray) -> int:
+    return int(np.int64(np.uint64(xxhash.xxh64_intdigest(shingles.tobytes()))))
+
+
+def _profile(shingles: np.ndarray) -> bytes:
+    """How many shingles fall into each part of the hash space, up to 255."""
+    return np.minimum(np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=PARTS), 255).astype(np.uint8).tobytes()
+
+
+SETS = StructType().add("size", IntegerType()).add("node", LongType()).add("profile", BinaryType())
+
+
+def _describe(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """doc_id, size, node and profile of each text's shingle set."""
+
+    def compute():
+        hashes = WordHashes()
+
+        def block(texts: list[bytes]) -> list[pa.Array]:
+            sets = [shingle_set(t, hashes) for t in texts]
+            return [pa.array([len(s) for s in sets]), pa.array([set_key(s) for s in sets]), pa.array([_profile(s) for s in sets])]
+
+        return block
+
+    return map_texts(docs, [doc_id], text, SETS, compute).select(F.col(f"row.{doc_id}").alias("doc_id"), "result.*")
+
+
+def _each_set(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """The distinct shingle sets of a task's texts and their keys, in groups of about `limit` shingles."""
+    hashes = WordHashes()
+    sets: dict[int, np.ndarray] = {}
+    total = 0
+    for batch in batches:
+        for texts in blocks_of(batch.column(0)):
+            for shingles in (shingle_set(t, hashes) for t in texts):
+                key = set_key(shingles)
+                if len(shingles) and key not in sets:
+                    sets[key] = shingles
+                    total += len(shingles)
+            if total >= limit:
+                yield list(sets.values()), np.fromiter(sets, np.int64, len(sets))
+                sets, total = {}, 0
+    if sets:
+        yield list(sets.values()), np.fromiter(sets, np.int64, len(sets))
+
+
+def common_shingles(docs: DataFrame, text: str, most: int = COMMON_SHINGLES) -> tuple[np.ndarray, np.ndarray]:
+    """The commonest shingles over all texts, sorted, with their counts.
+
+    They only set the order in which texts meet: any order gives the same
+    links, but one that puts common passages last keeps regions small. So
+    shingles that no task sees in several texts may be missing.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sets, _ in _each_set(batches, COUNTED):
+            values, counts = np.unique(np.concatenate(sets), return_counts=True)
+            common = counts >= COMMON_HERE
+            yield pa.RecordBatch.from_arrays([pa.array(values[common].view(np.int64)), pa.array(counts[common])], ["shingle", "texts"])
+
+    counted = docs.select(text).mapInArrow(run, "shingle long, texts long").groupBy("shingle").agg(F.sum("texts").alias("texts"))
+    rows = counted.orderBy(F.desc("texts"), "shingle").limit(most).toPandas()
+    shingles = rows["shingle"].to_numpy(np.int64).view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], rows["texts"].to_numpy(np.int64)[order]
+
+
+def _first_fifth(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The shingles at which a text must meet every text within reach: the first of a fifth, rare ones first."""
+    if len(common):
+        at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+        texts = np.where(common[at] == shingles, counts[at], 0)
+        if texts.any():
+            shingles = shingles[np.argsort(texts, kind="stable")]
+    return shingles[: len(shingles) // 5 + 1]
+
+
+def _regions(docs: DataFrame, text: str) -> DataFrame:
+    """Texts that meet at a shingle: columns region, node and members (the region's size).
+
+    Regions with the same members are one region.
+    """
+    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, text))
+    routes = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for sets, keys in _each_set(batches, COUNTED):
+            firsts = [_first_fifth(s, *common.value) for s in sets]
+            shingles, nodes = np.concatenate(firsts), np.repeat(keys, [len(f) for f in firsts])
+            route = (shingles % np.uint64(routes)).astype(np.int32)
+            order = np.argsort(route, kind="stable")
+            cuts = np.flatnonzero(np.diff(route[order], prepend=-1, append=routes))
+            parts = [order[a:b] for a, b in zip(cuts, cuts[1:])]
+            columns = [pa.array([route[p[0]] for p in parts], pa.int32()), *(pa.array([c[p].tobytes() for p in parts], pa.binary()) for c in (shingles, nodes))]
+            yield pa.RecordBatch.from_arrays(columns, ["route", "shingles", "nodes"])
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        got = [(a.as_py(), b.as_py()) for batch in batches for a, b in zip(batch.column(1), batch.column(2))]
+        shingles = np.frombuffer(b"".join(a for a, _ in got), np.uint64)
+        nodes = np.frombuffer(b"".join(b for _, b in got), np.int64)
+        order = np.lexsort((nodes, shingles))
+        shingles, nodes = shingles[order], nodes[order]
+        new = np.ones(len(nodes), bool)
+        new[1:] = (shingles[1:] != shingles[:-1]) | (nodes[1:] != nodes[:-1])
+        shingles, nodes = shingles[new], nodes[new]
+        first = np.flatnonzero(np.concatenate(([True], shingles[1:] != shingles[:-1]))) if len(nodes) else np.empty(0, np.int64)
+        members = np.diff(np.append(first, len(nodes)))
+        if not (members > 1).any():
+            return
+        scattered = nodes.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        scattered = (scattered ^ (scattered >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)
+        names = np.add.reduceat(scattered ^ (scattered >> np.uint64(32)), first)
+        _, one = np.unique(names, return_index=True)
+        chosen = np.zeros(len(first), bool)
+        chosen[one] = True
+        chosen &= members > 1
+        rows = np.repeat(chosen, members)
+        columns = [np.repeat(names.view(np.int64), members)[rows], nodes[rows], np.repeat(members, members)[rows]]
+        for at in range(0, len(columns[0]), 100_000):
+            yield pa.RecordBatch.from_arrays([pa.array(c[at : at + 100_000]) for c in columns], ["region", "node", "members"])
+
+    sent = docs.select(text).mapInArrow(send, "route int, shingles binary, nodes binary")
+    return sent.repartition("route").mapInArrow(meet, "region long, node long, members long")
+
+
+def _hang_together(near: np.ndarray) -> np.ndarray:
+    """For each row of a symmetric matrix of neighbours, the first member of its component."""
+    label = np.full(len(near), -1)
+    for start in range(len(near)):
+        if label[start] < 0:
+            front = np.zeros(len(near), bool)
+            front[start] = True
+            while front.any():
+                label[front] = start
+                front = near[front].any(0) & (label < 0)
+    return label
+
+
+def _within_reach(sizes: np.ndarray, profiles: np.ndarray) -> np.ndarray:
+    """Which texts may share four fifths: their sets then differ in at most a ninth of both sizes together."""
+    least = np.array([np.abs(profiles - p).sum(1) for p in profiles])
+    both = sizes[:, None] + sizes[None]
+    return (9 * least <= both) & (5 * np.minimum(sizes[:, None], sizes[None]) >= 4 * np.maximum(sizes[:, None], sizes[None]))
+
+
+def _edges_within_reach(regions: DataFrame, sets: DataFrame) -> DataFrame:
+    """Edges a, b that keep together the texts of each region that may be within reach."""
+    wide = regions.where(F.col("members") > WIDE_REGION)
+    whole = wide.join(wide.groupBy("region").agg(F.min("node").alias("b")), "region").select(F.col("node").alias("a"), "b")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(0)
+            flat = texts.flatten()
+            nodes, sizes = (flat.field(k).to_numpy() for k in (0, 1))
+            profiles = np.frombuffer(b"".join(p.as_py() for p in flat.field(2)), np.uint8).reshape(-1, PARTS).astype(np.int32)
+            ends = np.concatenate(([0], np.cumsum(texts.value_lengths().to_numpy())))
+            twos = ends[:-1][np.diff(ends) == 2]
+            near = (9 * np.abs(profiles[twos] - profiles[twos + 1]).sum(1) <= sizes[twos] + sizes[twos + 1]) & (
+                5 * np.minimum(sizes[twos], sizes[twos + 1]) >= 4 * np.maximum(sizes[twos], sizes[twos + 1])
+            )
+            a, b = [nodes[twos[near]]], [nodes[twos[near] + 1]]
+            for start, end in zip(ends, ends[1:]):
+                if end - start > 2:
+                    first = _hang_together(_within_reach(sizes[start:end], profiles[start:end]))
+                    own = nodes[start:end]
+                    a.append(own[first != np.arange(len(own))])
+                    b.append(own[first[first != np.arange(len(own))]])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+
+    known = regions.where(F.col("members") <= WIDE_REGION).select("region", "node").join(sets.select("node", "size", "profile"), "node")
+    gathered = known.groupBy("region").agg(F.collect_set(F.struct("node", "size", "profile")).alias("texts"))
+    return gathered.select("texts").mapInArrow(run, "a long, b long").union(whole)
+
+
+def linked_pairs(sets: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
+    """The matrix of which sets share at least four fifths with which others, counted exactly."""
+    both = sets + others
+    values, column = np.unique(np.concatenate(both), return_inverse=True)
+    row = np.repeat(np.arange(len(both)), [len(s) for s in both])
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    shared = np.zeros((len(sets), len(others)), np.float64)
+    width = 8192
+    for start in range(0, len(values), width):
+        a, b = np.searchsorted(column, (start, start + width))
+        holds = np.zeros((len(both), width), np.float32)
+        holds[row[a:b], column[a:b] - start] = 1
+        shared += holds[: len(sets)] @ holds[len(sets) :].T
+    size = np.array([len(s) for s in both], float)
+    union = size[: len(sets), None] + size[None, len(sets) :] - shared
+    return 100 * shared >= 80 * union
+
+
+def _compare(pairs: DataFrame) -> DataFrame:
+    """Edges between linked texts of two blocks, `texts` and `others` (null: the block itself)."""
+
+    def unpack(texts: list[dict]) -> tuple[np.ndarray, list[np.ndarray]]:
+        return np.array([t["node"] for t in texts], np.int64), [np.frombuffer(t["shingles"], np.uint64) for t in texts]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            for texts, others in zip(batch.column(0), batch.column(1)):
+                nodes, sets = unpack(texts.as_py())
+                if others.is_valid:
+                    more, rest = unpack(others.as_py())
+                    near = np.zeros((len(nodes) + len(more),) * 2, bool)
+                    near[: len(nodes), len(nodes) :] = linked_pairs(sets, rest)
+                    near |= near.T
+                    nodes = np.concatenate([nodes, more])
+                else:
+                    near = linked_pairs(sets, sets)
+                first = _hang_together(near)
+                moved = first != np.arange(len(first))
+                a.append(nodes[moved])
+                b.append(nodes[first[moved]])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+
+    return pairs.select("texts", "others").mapInArrow(run, "a long, b long")
+
+
+def _shingles_of(docs: DataFrame, cells: DataFrame, sets: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """cell, node and shingles of every text in a cell, read again from one document of each node."""
+    wanted = cells.join(sets.select("node", "first_id"), "node").select("node", F.col("component").alias("cell"), F.col("first_id").alias("_id"))
+    found = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(wanted, "_id")
+
+    def compute():
+        hashes = WordHashes()
+        return lambda texts: [pa.array([shingle_set(t, hashes).tobytes() for t in texts], pa.binary())]
+
+    read = map_texts(found, ["cell", "node"], "_text", StructType().add("shingles", BinaryType()), compute)
+    return read.select("row.*", "result.*")
+
+
+def _links(docs: DataFrame, sets: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Edges a, b that join up the nodes that are linked, directly or over others."""
+    cells = connected_components(_edges_within_reach(_regions(docs, text), sets))
+    shingles = materialise_in_order(_shingles_of(docs, cells, sets, doc_id, text), "cells")
+    members = materialise(number_within(shingles, ["cell"], "_n").withColumn("block", F.floor(F.col("_n") / BLOCK)), "members")
+    packed = F.collect_list(F.struct("node", "shingles"))
+    blocks = materialise(members.groupBy("cell", "block").agg(packed.alias("texts")), "blocks")
+    pivots = blocks.where("block = 0").select("cell", F.col("texts").alias("others"))
+    alone = blocks.select("texts", F.lit(None).cast(blocks.schema["texts"].dataType).alias("others"))
+    links = materialise(_compare(alone.union(blocks.where("block > 0").join(pivots, "cell").select("texts", "others"))), "links")
+
+    large = blocks.where("block > 0").select("cell").distinct()
+    if large.isEmpty():
+        return links
+    # In cells of several blocks, texts outside the largest group so far meet the blocks they have not met.
+    groups = connected_components(links)
+    placed = (
+        members.join(large, "cell", "left_semi").where("block > 0").join(groups, "node", "left")
+        .withColumn("component", F.coalesce("component", "node"))
+    )
+    largest = placed.groupBy("cell", "component").count().groupBy("cell").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+    outside = materialise_in_order(placed.join(largest, "cell").where("component <> largest").select("cell", "node", "shingles"), "outside")
+    strangers = number_within(outside, ["cell"], "_n").groupBy("cell", F.floor(F.col("_n") / BLOCK).alias("_b")).agg(packed.alias("others"))
+    return links.union(_compare(blocks.where("block > 0").join(strangers, "cell").select("texts", "others")))
+
+
+def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Components of documents whose five-word shingle sets have a Jaccard similarity of 0.8 or more.
+
+    Returns doc_id, n_shingles and component_id, the smallest doc_id that can
+    be reached over links. Words are runs without ASCII white space, A to Z
+    count as lower case, and fewer than five words are one shingle. Texts
+    that are null or have no words link with nothing, and neither do documents without an
+    id, whose component is null. Repeated rows are all returned. The result is exact.
+    """
+    described = materialise(_describe(docs, doc_id, text), "sets")
+    sets = materialise(
+        described.where("size > 0 AND doc_id IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("size").alias("size"), F.first("profile").alias("profile")),
+        "nodes",
+    )
+    named = docs.where(F.col(doc_id).isNotNull())
+    groups = connected_components(_links(named, sets, doc_id, text))
+    joined = groups.join(sets, "node").select("node", "component", "first_id")
+    smallest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    component = sets.select("node", "first_id").join(joined.join(smallest, "component").select("node", "component_id"), "node", "left")
+    ids = component.select("node", F.coalesce("component_id", "first_id").alias("component_id"))
+    found = described.join(ids, "node", "left")
+    own = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
+    return found.select("doc_id", F.col("size").cast("long").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), own).alias("component_id"))
+
+
+def keep_first(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """The rows of `docs` whose id is the smallest of their component, with all their columns.
+
+    Rows that repeat an id stay together, and rows without an id all stay.
+    """
+    linked = link_documents(docs, doc_id, text)
+    dropped = linked.where(F.col("component_id") != F.col("doc_id")).select(F.col("doc_id").alias(doc_id)).distinct()
+    return docs.join(dropped, doc_id, "left_anti")

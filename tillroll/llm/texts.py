@@ -43,8 +43,8 @@ def window_hashes(codes: np.ndarray, width: int) -> np.ndarray:
         return np.empty(0, np.uint64)
     total = np.zeros(n, np.uint64)
     for i in range(width):
-        total = mix(total + codes[i : i + n])
-    return total
+        total = total * np.uint64(0x9E3779B97F4A7C15) + codes[i : i + n]
+    return mix(total + np.uint64(width))
 
 
 def blocks_of(texts: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[list[bytes]]:
