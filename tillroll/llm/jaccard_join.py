@@ -33,11 +33,11 @@ from tillroll.llm.storage import materialise, materialise_in_order, number_withi
 from tillroll.llm.texts import WordHashes, blocks_of, map_texts, window_hashes
 
 WORDS = 5
-PARTS = 64
+PARTS = 64  # at least; longer texts get more, about one for eight shingles
 COUNTED = 4_000_000  # shingles that a task counts together
 COMMON_HERE = 3  # texts of one count that must share a shingle for it to be reported
 COMMON_SHINGLES = 200_000
-WIDE_REGION = 512
+WIDE_REGION = 4096
 BLOCK = 128
 
 
@@ -52,26 +52,9 @@ def set_key(shingles: np.ndarray) -> int:
 
 
 def _profile(shingles: np.ndarray) -> bytes:
-    """How many shingles fall into each part of the hash space, up to 255."""
-    return np.minimum(np.bincount((shingles >> np.uint64(58)).astype(np.int64), minlength=PARTS), 255).astype(np.uint8).tobytes()
-
-
-SETS = StructType().add("size", IntegerType()).add("node", LongType()).add("profile", BinaryType())
-
-
-def _describe(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """doc_id, size, node and profile of each text's shingle set."""
-
-    def compute():
-        hashes = WordHashes()
-
-        def block(texts: list[bytes]) -> list[pa.Array]:
-            sets = [shingle_set(t, hashes) for t in texts]
-            return [pa.array([len(s) for s in sets]), pa.array([set_key(s) for s in sets]), pa.array([_profile(s) for s in sets])]
-
-        return block
-
-    return map_texts(docs, [doc_id], text, SETS, compute).select(F.col(f"row.{doc_id}").alias("doc_id"), "result.*")
+    """How many shingles fall into each part of the hash space, up to 255; the number of parts is a power of two."""
+    bits = max(PARTS, len(shingles) // 8).bit_length() - 1
+    return np.minimum(np.bincount((shingles >> np.uint64(64 - bits)).astype(np.int64), minlength=1 << bits), 255).astype(np.uint8).tobytes()
 
 
 def _each_set(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
@@ -93,23 +76,54 @@ def _each_set(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[tuple[l
         yield list(sets.values()), np.fromiter(sets, np.int64, len(sets))
 
 
-def common_shingles(docs: DataFrame, text: str, most: int = COMMON_SHINGLES) -> tuple[np.ndarray, np.ndarray]:
+def _describe(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Two kinds of rows from one reading of the texts.
+
+    A row with a profile describes a text: doc_id, the size of its shingle
+    set, its node (the key of the set) and its profile. A row without one is a
+    shingle (in `node`) that `size` texts of one task share.
+    """
+    rows = docs.select(F.col(text).alias("text"), F.col(doc_id).alias("doc_id"))
+    schema = StructType().add("doc_id", rows.schema["doc_id"].dataType).add("size", IntegerType()).add("node", LongType()).add("profile", BinaryType())
+
+    def made(*columns: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([c.cast(t) for c, t in zip(columns, (columns[0].type, pa.int32(), pa.int64(), pa.binary()))], schema.names)
+
+    def shared(sets: dict[int, np.ndarray], ids: pa.DataType) -> pa.RecordBatch:
+        values, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *sets.values()]), return_counts=True)
+        common = counts >= COMMON_HERE
+        return made(pa.nulls(common.sum(), ids), pa.array(counts[common]), pa.array(values[common].view(np.int64)), pa.nulls(common.sum()))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes, seen, total, ids = WordHashes(), {}, 0, pa.null()
+        for batch in batches:
+            at, ids = 0, batch.column(1).type
+            for block in blocks_of(batch.column(0)):
+                sets = [shingle_set(t, hashes) for t in block]
+                nodes = [set_key(s) for s in sets]
+                yield made(batch.column(1).slice(at, len(block)), pa.array([len(s) for s in sets]), pa.array(nodes), pa.array([_profile(s) for s in sets]))
+                at += len(block)
+                total += sum(len(s) for s in sets)
+                seen.update(zip(nodes, sets))
+                if total >= COUNTED:
+                    yield shared(seen, ids)
+                    seen, total = {}, 0
+        if seen:
+            yield shared(seen, ids)
+
+    return rows.mapInArrow(run, schema)
+
+
+def common_shingles(described: DataFrame, most: int = COMMON_SHINGLES) -> tuple[np.ndarray, np.ndarray]:
     """The commonest shingles over all texts, sorted, with their counts.
 
     They only set the order in which texts meet: any order gives the same
     links, but one that puts common passages last keeps regions small. So
     shingles that no task sees in several texts may be missing.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for sets, _ in _each_set(batches, COUNTED):
-            values, counts = np.unique(np.concatenate(sets), return_counts=True)
-            common = counts >= COMMON_HERE
-            yield pa.RecordBatch.from_arrays([pa.array(values[common].view(np.int64)), pa.array(counts[common])], ["shingle", "texts"])
-
-    counted = docs.select(text).mapInArrow(run, "shingle long, texts long").groupBy("shingle").agg(F.sum("texts").alias("texts"))
-    rows = counted.orderBy(F.desc("texts"), "shingle").limit(most).toPandas()
-    shingles = rows["shingle"].to_numpy(np.int64).view(np.uint64)
+    counted = described.where("profile IS NULL").groupBy("node").agg(F.sum("size").alias("texts"))
+    rows = counted.orderBy(F.desc("texts"), "node").limit(most).toPandas()
+    shingles = rows["node"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(shingles)
     return shingles[order], rows["texts"].to_numpy(np.int64)[order]
 
@@ -124,12 +138,12 @@ def _first_fifth(shingles: np.ndarray, common: np.ndarray, counts: np.ndarray) -
     return shingles[: len(shingles) // 5 + 1]
 
 
-def _regions(docs: DataFrame, text: str) -> DataFrame:
+def _regions(docs: DataFrame, text: str, commonest: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """Texts that meet at a shingle: columns region, node and members (the region's size).
 
     Regions with the same members are one region.
     """
-    common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs, text))
+    common = docs.sparkSession.sparkContext.broadcast(commonest)
     routes = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -185,11 +199,20 @@ def _hang_together(near: np.ndarray) -> np.ndarray:
     return label
 
 
-def _within_reach(sizes: np.ndarray, profiles: np.ndarray) -> np.ndarray:
-    """Which texts may share four fifths: their sets then differ in at most a ninth of both sizes together."""
-    least = np.array([np.abs(profiles - p).sum(1) for p in profiles])
-    both = sizes[:, None] + sizes[None]
-    return (9 * least <= both) & (5 * np.minimum(sizes[:, None], sizes[None]) >= 4 * np.maximum(sizes[:, None], sizes[None]))
+def _within_reach(sizes: np.ndarray, profiles: list[np.ndarray]) -> np.ndarray:
+    """Which texts may share four fifths: their sets then differ in at most a ninth of both sizes together.
+
+    Texts of like size have the same number of parts or twice as many; pairs of parts then count as one.
+    """
+    parts = np.array([len(p) for p in profiles])
+    near = np.zeros((len(sizes), len(sizes)), bool)
+    for n in np.unique(parts):
+        rows = np.flatnonzero((parts == n) | (parts == 2 * n))
+        counts = np.array([profiles[i].reshape(n, -1).sum(1, dtype=np.int32) for i in rows])
+        for i, own in zip(rows, counts):
+            if parts[i] == n:
+                near[i, rows] = 9 * np.abs(counts - own).sum(1) <= sizes[rows] + sizes[i]
+    return (near | near.T) & (5 * np.minimum(sizes[:, None], sizes[None]) >= 4 * np.maximum(sizes[:, None], sizes[None]))
 
 
 def _edges_within_reach(regions: DataFrame, sets: DataFrame) -> DataFrame:
@@ -202,19 +225,15 @@ def _edges_within_reach(regions: DataFrame, sets: DataFrame) -> DataFrame:
             texts = batch.column(0)
             flat = texts.flatten()
             nodes, sizes = (flat.field(k).to_numpy() for k in (0, 1))
-            profiles = np.frombuffer(b"".join(p.as_py() for p in flat.field(2)), np.uint8).reshape(-1, PARTS).astype(np.int32)
+            profiles = [np.frombuffer(p, np.uint8) for p in flat.field(2).to_pylist()]
             ends = np.concatenate(([0], np.cumsum(texts.value_lengths().to_numpy())))
-            twos = ends[:-1][np.diff(ends) == 2]
-            near = (9 * np.abs(profiles[twos] - profiles[twos + 1]).sum(1) <= sizes[twos] + sizes[twos + 1]) & (
-                5 * np.minimum(sizes[twos], sizes[twos + 1]) >= 4 * np.maximum(sizes[twos], sizes[twos + 1])
-            )
-            a, b = [nodes[twos[near]]], [nodes[twos[near] + 1]]
+            a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for start, end in zip(ends, ends[1:]):
-                if end - start > 2:
-                    first = _hang_together(_within_reach(sizes[start:end], profiles[start:end]))
-                    own = nodes[start:end]
-                    a.append(own[first != np.arange(len(own))])
-                    b.append(own[first[first != np.arange(len(own))]])
+                own = nodes[start:end]
+                first = _hang_together(_within_reach(sizes[start:end], profiles[start:end]))
+                moved = first != np.arange(len(own))
+                a.append(own[moved])
+                b.append(own[first[moved]])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
 
     known = regions.where(F.col("members") <= WIDE_REGION).select("region", "node").join(sets.select("node", "size", "profile"), "node")
@@ -269,43 +288,44 @@ def _compare(pairs: DataFrame) -> DataFrame:
     return pairs.select("texts", "others").mapInArrow(run, "a long, b long")
 
 
-def _shingles_of(docs: DataFrame, cells: DataFrame, sets: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """cell, node and shingles of every text in a cell, read again from one document of each node."""
-    wanted = cells.join(sets.select("node", "first_id"), "node").select("node", F.col("component").alias("cell"), F.col("first_id").alias("_id"))
+def _links(docs: DataFrame, described: DataFrame, sets: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """Edges a, b that join up the nodes that are linked, directly or over others."""
+    regions = materialise(_regions(docs, text, common_shingles(described)), "regions")
+    cells = connected_components(_edges_within_reach(regions, sets)).withColumnRenamed("component", "cell")
+    placed = materialise(number_within(materialise_in_order(cells, "cells"), ["cell"], "_n").withColumn("block", F.floor(F.col("_n") / BLOCK)).drop("_n"), "placed")
+
+    # The shingles of a node are read again from one of its documents.
+    wanted = placed.join(sets.select("node", F.col("first_id").alias("_id")), "node")
     found = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(wanted, "_id")
 
     def compute():
         hashes = WordHashes()
-        return lambda texts: [pa.array([shingle_set(t, hashes).tobytes() for t in texts], pa.binary())]
 
-    read = map_texts(found, ["cell", "node"], "_text", StructType().add("shingles", BinaryType()), compute)
-    return read.select("row.*", "result.*")
+        def block(texts: list[bytes]) -> list[pa.Array]:
+            made = [shingle_set(t, hashes) for t in texts]
+            return [pa.array([set_key(s) for s in made]), pa.array([s.tobytes() for s in made], pa.binary())]
 
+        return block
 
-def _links(docs: DataFrame, sets: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Edges a, b that join up the nodes that are linked, directly or over others."""
-    cells = connected_components(_edges_within_reach(_regions(docs, text), sets))
-    shingles = materialise_in_order(_shingles_of(docs, cells, sets, doc_id, text), "cells")
-    members = materialise(number_within(shingles, ["cell"], "_n").withColumn("block", F.floor(F.col("_n") / BLOCK)), "members")
+    kind = StructType().add("key", LongType()).add("shingles", BinaryType())
+    read = map_texts(found, ["cell", "block", "node"], "_text", kind, compute).where("row.node = result.key").select("row.*", "result.shingles")
     packed = F.collect_list(F.struct("node", "shingles"))
-    blocks = materialise(members.groupBy("cell", "block").agg(packed.alias("texts")), "blocks")
+    blocks = materialise(read.groupBy("cell", "block").agg(packed.alias("texts")), "blocks")
+    more = blocks.where("block > 0")
     pivots = blocks.where("block = 0").select("cell", F.col("texts").alias("others"))
     alone = blocks.select("texts", F.lit(None).cast(blocks.schema["texts"].dataType).alias("others"))
-    links = materialise(_compare(alone.union(blocks.where("block > 0").join(pivots, "cell").select("texts", "others"))), "links")
+    links = materialise(_compare(alone.union(more.join(pivots, "cell").select("texts", "others"))), "links")
 
-    large = blocks.where("block > 0").select("cell").distinct()
+    large = placed.where("block > 0")
     if large.isEmpty():
         return links
     # In cells of several blocks, texts outside the largest group so far meet the blocks they have not met.
-    groups = connected_components(links)
-    placed = (
-        members.join(large, "cell", "left_semi").where("block > 0").join(groups, "node", "left")
-        .withColumn("component", F.coalesce("component", "node"))
-    )
-    largest = placed.groupBy("cell", "component").count().groupBy("cell").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    outside = materialise_in_order(placed.join(largest, "cell").where("component <> largest").select("cell", "node", "shingles"), "outside")
-    strangers = number_within(outside, ["cell"], "_n").groupBy("cell", F.floor(F.col("_n") / BLOCK).alias("_b")).agg(packed.alias("others"))
-    return links.union(_compare(blocks.where("block > 0").join(strangers, "cell").select("texts", "others")))
+    grouped = large.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    largest = grouped.groupBy("cell", "component").count().groupBy("cell").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
+    outside = materialise_in_order(grouped.join(largest, "cell").where("component <> largest").select("cell", "node"), "outside")
+    seats = number_within(outside, ["cell"], "_n").select("node", F.floor(F.col("_n") / BLOCK).alias("_b"))
+    strangers = more.select("cell", F.inline("texts")).join(seats, "node").groupBy("cell", "_b").agg(packed.alias("others"))
+    return links.union(_compare(more.join(strangers, "cell").select("texts", "others")))
 
 
 def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -317,13 +337,14 @@ def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     that are null or have no words link with nothing, and neither do documents without an
     id, whose component is null. Repeated rows are all returned. The result is exact.
     """
-    described = materialise(_describe(docs, doc_id, text), "sets")
+    everything = materialise(_describe(docs, doc_id, text), "sets")
+    described = everything.where("profile IS NOT NULL")
     sets = materialise(
         described.where("size > 0 AND doc_id IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("size").alias("size"), F.first("profile").alias("profile")),
         "nodes",
     )
     named = docs.where(F.col(doc_id).isNotNull())
-    groups = connected_components(_links(named, sets, doc_id, text))
+    groups = connected_components(_links(named, everything, sets, doc_id, text))
     joined = groups.join(sets, "node").select("node", "component", "first_id")
     smallest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
     component = sets.select("node", "first_id").join(joined.join(smallest, "component").select("node", "component_id"), "node", "left")
