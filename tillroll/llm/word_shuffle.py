@@ -53,26 +53,27 @@ def _numbers(planes: bytes) -> np.ndarray:
 
 
 def _block_rows(ids: list[pa.Array], slots: list[np.ndarray], known: dict[bytes, int], routes: int) -> Iterator[tuple]:
-    """Rows (block, route, first, texts, data): a block's words by route, and its texts."""
+    """Rows (block, route, words, texts, data): a block's words by route, and its texts; `words` counts the block's words."""
     words = list(known)
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, words), np.uint64, len(words))
     route = (hashes % np.uint64(routes)).astype(np.int64)
-    order = np.argsort(route, kind="stable")
+    lengths = np.array([len(s) for s in slots])
+    sequence = np.concatenate(slots)
+    order = np.lexsort((-np.bincount(sequence, minlength=len(words)), route))
+    cuts = np.flatnonzero(np.diff(route[order], prepend=-1, append=routes))
+    # The k-th commonest word of a route gets number k * routes + route: frequent words have small numbers, which compress well.
     place = np.empty(len(words), np.int64)
-    place[order] = np.arange(len(words))
+    place[order] = (np.arange(len(words)) - np.repeat(cuts[:-1], np.diff(cuts))) * routes + route[order]
     # The block is named for its words in order, so a text can only meet the numbering it was written in.
     block = xxhash.xxh64_intdigest(hashes[order].tobytes()) >> 1
-    cuts = np.flatnonzero(np.diff(route[order], prepend=-1, append=routes))
     for a, b in zip(cuts, cuts[1:]):
         part = [words[i] for i in order[a:b]]
-        yield block, int(route[order[a]]), int(a), None, _squeeze(np.fromiter(map(len, part), np.int64, len(part)), b"".join(part))
+        yield block, int(route[order[a]]), len(words), None, _squeeze(np.fromiter(map(len, part), np.int64, len(part)), b"".join(part))
     ids_in_order = pa.concat_arrays(ids)
-    lengths = np.array([len(s) for s in slots])
-    group = np.cumsum(lengths) // ROW_WORDS
-    edges = [0, *(np.flatnonzero(np.diff(group)) + 1), len(slots)]
+    ends = np.concatenate(([0], np.cumsum(lengths)))
+    edges = [0, *(np.flatnonzero(np.diff(ends[1:] // ROW_WORDS)) + 1), len(slots)]
     for k, (a, b) in enumerate(zip(edges, edges[1:])):
-        if b > a:
-            yield block, (block + k) % routes, len(words), ids_in_order.slice(a, b - a).to_pylist(), _squeeze(lengths[a:b], place[np.concatenate(slots[a:b])] if lengths[a:b].sum() else np.empty(0))
+        yield block, (block + k) % routes, len(words), ids_in_order.slice(a, b - a).to_pylist(), _squeeze(lengths[a:b], place[sequence[ends[a] : ends[b]]])
 
 
 def encode_by_distinct_word(docs: DataFrame, doc_id: str, text: str, split: Split, encoder: Callable[[], Encoder]) -> DataFrame:
@@ -88,7 +89,7 @@ def encode_by_distinct_word(docs: DataFrame, doc_id: str, text: str, split: Spli
     source = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     id_type = source.schema["doc_id"].dataType
     schema = (
-        StructType().add("block", LongType()).add("route", IntegerType()).add("first", IntegerType())
+        StructType().add("block", LongType()).add("route", IntegerType()).add("words", IntegerType())
         .add("texts", ArrayType(id_type)).add("data", BinaryType())
     )
 
@@ -143,20 +144,19 @@ def encode_by_distinct_word(docs: DataFrame, doc_id: str, text: str, split: Spli
     def put_together(block: pa.Table) -> pa.Table:
         block = block.combine_chunks()
         is_text = np.array(block["texts"].is_valid())
-        first, data = block["first"].to_numpy(), block["data"]
-        lengths, ids, done = [], [], 0
-        for i in np.flatnonzero(~is_text)[np.argsort(first[~is_text], kind="stable")]:
-            if first[i] < done:  # the same block twice: texts repeated as a whole
-                continue
-            own, flat = map(_numbers, _unsqueeze(data[i].as_py()))
-            lengths.append(own)
-            ids.append(flat)
-            done += len(own)
-        if any(first[is_text] != done):
+        route, data, expected = block["route"].to_numpy(), block["data"], block["words"][0].as_py()
+        _, once = np.unique(np.where(is_text, -1, route), return_index=True)  # a block that occurs twice repeats its routes
+        found = [(route[i], *map(_numbers, _unsqueeze(data[i].as_py()))) for i in once if not is_text[i]]
+        if sum(len(n) for _, n, _ in found) != expected:
             raise RuntimeError("texts and words of a block differ; read the documents from files")
-        length = np.concatenate([np.empty(0, np.int64), *lengths]).astype(np.int64)
-        start = np.cumsum(length) - length
-        every = np.concatenate([np.empty(0, np.uint32), *ids]).astype(np.int32)
+        length = np.zeros(max((len(n) for _, n, _ in found), default=0) * routes, np.int64)
+        start = np.zeros_like(length)
+        done = 0
+        for own, n, ids in found:
+            length[own : own + len(n) * routes : routes] = n
+            start[own : own + len(n) * routes : routes] = done + np.cumsum(n, dtype=np.int64) - n
+            done += len(ids)
+        every = np.concatenate([np.empty(0, np.uint32), *(ids for _, _, ids in found)]).astype(np.int32)
         names, offsets, values, total = [], [np.zeros(1, np.int64)], [], 0
         for i in np.flatnonzero(is_text):
             words, slots = map(_numbers, _unsqueeze(data[i].as_py()))
