@@ -137,3 +137,17 @@ def test_invoice_csv_files_read_by_header_name(spark, tmp_path):
         ("1002", "B2", 'FRAME 7", OAK\nLARGE', "1", "1/2/2023 9:05", "10.00", None, " Spain "),
         ("1003", "C3", "", "abc", None, "NaN", "", "UK"),
     ]
+
+
+def test_field_of_any_length_and_values_ending_in_a_line_break(spark):
+    from tillroll.functions.parsing import parse_invoice_ts, parse_price, parse_quantity
+
+    # Made-up export file with one very long description.
+    long = "x" * 200_000
+    text = f"InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country\n1,A,{long},2,2023-01-01 10:00:00,1.5,7,France\n"
+    lines = export_csv.export_lines(export_csv.parse_export_files(_files_df(spark, [("long.csv", text)])))
+    assert [len(r.description) for r in lines.collect()] == [200_000]
+    values = spark.createDataFrame([("12", "2.5", "2023-01-02 03:04:05")], "q string, p string, t string")
+    for ending in ("\n", "\r", "\r\n"):
+        row = values.selectExpr(*(f"concat({c}, '{ending}') AS {c}" for c in "qpt")).select(parse_quantity("q"), parse_price("p"), parse_invoice_ts("t")).first()
+        assert tuple(row) == (None, None, None)

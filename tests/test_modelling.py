@@ -18,10 +18,11 @@ def test_forecast_matches_a_least_squares_line(spark, tables_dir):
         .agg(F.sum("line_amount").alias("y"))
         .toPandas()
     )
+    latest = monthly["m"].max().year * 12 - 1970 * 12 + monthly["m"].max().month - 1
     forecast = jobs.monthly_revenue_forecast(spark, tables_dir).toPandas()
     for country, group in monthly.groupby("country", dropna=False):
         months = group["m"].map(lambda d: (d.year - 1970) * 12 + d.month - 1)
-        span = np.arange(months.min(), months.max() + 1)
+        span = np.arange(months.min(), latest + 1)
         values = dict(zip(months, group["y"].astype(float)))
         y = np.array([values.get(t, 0.0) for t in span])
         rows = forecast[forecast["country"].isna()] if country is None or country != country else forecast[forecast["country"] == country]

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from tests.oracle import normalise
 from tillroll import jobs
 from tillroll.operators import deliveries
+from tillroll.plans import etl
 from tillroll.sinks import reports
 from tillroll.sources.landed import read_invoice_lines
 
@@ -120,3 +122,25 @@ def test_reports_from_the_rollup_equal_reports_from_lines(spark, tables_dir):
     for (name, a), (_, b) in zip(from_lines, from_rollup):
         assert a.columns == b.columns, name
         assert a.collect() == b.collect(), name
+
+
+def test_report_bytes(spark, scratch):
+    # Made-up values with everything that needs quoting.
+    rows = [(" x ", None, "", "a,b"), ('q"t', "l\nb", "é", "\tz"), (None, "1", None, "plain")]
+    df = spark.createDataFrame(rows, "a string, b string, c string, d string").selectExpr("*", "CAST(2.55 AS DECIMAL(8,4)) AS p")
+    path = Path(reports.write_report(df, scratch, "bytes"))
+    (data,) = path.glob("part-*.csv")
+    assert data.read_bytes() == 'a,b,c,d,p\n" x ",,"","a,b",2.5500\n"q""t","l\nb",é,"\tz",2.5500\n,1,,plain,2.5500\n'.encode()
+
+
+def test_finished_run_writes_nothing_and_a_missing_report_only_itself(spark, small_tables_dir, scratch):
+    raw = read_invoice_lines(spark, small_tables_dir)
+    etl.write_all_reports(spark, raw, scratch)
+    before = {p: p.stat().st_mtime_ns for p in Path(scratch).rglob("part-*")}
+    gone = Path(scratch) / etl.REPORT_FOLDERS[3] / "_SUCCESS"
+    gone.rename(gone.with_name("unfinished"))
+    etl.write_all_reports(spark, raw, scratch, skip_committed=True)
+    after = {p: p.stat().st_mtime_ns for p in Path(scratch).rglob("part-*")}
+    assert {p.parent.name for p in before.keys() ^ after.keys()} == {etl.REPORT_FOLDERS[3]}
+    broken = spark.createDataFrame([], "unusable string")
+    assert etl.write_all_reports(spark, broken, scratch, skip_committed=True).count() == 13

@@ -3,8 +3,8 @@
 Outputs that must outlive one action (staged tables, reports, stream sinks
 and their checkpoints) go under the session's checkpoint folder, which on a
 cluster is shared storage that survives the loss of any executor. The folder
-is read from ``spark.checkpoint.dir``; when the session names none, a folder
-inside the session's warehouse is used and registered as checkpoint folder.
+is read from ``spark.checkpoint.dir``, or else is the one set with
+``setCheckpointDir``; when the session names none, a folder inside the session's warehouse is used and registered as checkpoint folder.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The session's checkpoint folder, registering one in the warehouse when unset."""
     conf = spark.sparkContext.getConf()
     root = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    root = root or spark.sparkContext.getCheckpointDir()
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/_checkpoints"

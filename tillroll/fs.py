@@ -40,6 +40,16 @@ def remove_own(spark: SparkSession, path: str) -> None:
         fs.delete(hpath, True)
 
 
+def rename_parts(spark: SparkSession, folder: str, ending: str, new_ending: str) -> None:
+    """Give the data files that this process just wrote to `folder` another file ending."""
+    fs, hpath = _fs_path(spark, folder)
+    for status in fs.listStatus(hpath):
+        name = status.getPath().getName()
+        if name.startswith("part-") and name.endswith(ending):
+            target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(hpath, name.removesuffix(ending) + new_ending)
+            fs.rename(status.getPath(), target)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file (a marker), replacing it."""
     fs, hpath = _fs_path(spark, path)

@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 from tillroll.schema import PRICE_TYPE, QUANTITY_TYPE
 
 # An optionally signed whole number, outer spaces allowed.
-_QUANTITY_RE = r"^ *[+-]?[0-9]+ *$"
+_QUANTITY_RE = r"^ *[+-]?[0-9]+ *\z"
 # An optionally signed decimal with at most four places, outer spaces allowed.
-_PRICE_RE = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]{0,4})?|\.[0-9]{1,4}) *$"
+_PRICE_RE = r"^ *[+-]?(?:[0-9]+(?:\.[0-9]{0,4})?|\.[0-9]{1,4}) *\z"
 # The two invoice-date layouts of the exports: yyyy-MM-dd HH:mm:ss and M/d/yyyy H:mm.
-_ISO_TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
-_US_TS_RE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}$"
+_ISO_TS_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_US_TS_RE = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4} [0-9]{1,2}:[0-9]{2}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -15,27 +15,14 @@ from pyspark.sql import functions as F
 
 # Relative standard deviation of the distinct-count sketches (about 1%).
 SKETCH_RSD = 0.01
-# Below this estimate a group's distinct count is recounted exactly; small
-# groups are cheap to count and a sketch may be off by one there.
-EXACT_BELOW = 1000
+# Theta sketches keep up to 2^14 hashes: exact below that, within about 1% beyond.
+THETA_LOG_ENTRIES = 14
 
 
 def approx_customers_by_country(sales: DataFrame) -> DataFrame:
     """Estimated distinct customers per country (NULL country is one); exact for small counts."""
-    estimate = sales.groupBy("country").agg(
-        F.approx_count_distinct("customer_id", SKETCH_RSD).alias("estimate")
-    )
-    small = estimate.where(F.col("estimate") < EXACT_BELOW).select("country")
-    exact = (
-        sales.join(small, sales["country"].eqNullSafe(small["country"]), "left_semi")
-        .groupBy("country")
-        .agg(F.count_distinct("customer_id").alias("exact"))
-    )
-    joined = estimate.join(exact, estimate["country"].eqNullSafe(exact["country"]), "left")
-    return joined.select(
-        estimate["country"],
-        F.coalesce(exact["exact"], estimate["estimate"]).cast("bigint").alias("approx_customers"),
-    )
+    sketch = F.theta_sketch_agg("customer_id", THETA_LOG_ENTRIES)
+    return sales.groupBy("country").agg(F.theta_sketch_estimate(sketch).cast("bigint").alias("approx_customers"))
 
 
 def approx_distinct_products_by_month(sales: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from tillroll.config import checkpoint_root
 from tillroll.operators.conform import clean_sales, cleaning_audit, conform_lines
 from tillroll.operators.rollups import sales_rollup
 from tillroll.plans import headline
-from tillroll.sinks.reports import read_report, stage_table, write_report
+from tillroll.sinks.reports import REPORT_OPTIONS, stage_table, write_report
 from tillroll.sources import archives
 
 # Folder names of the thirteen business reports, in report order.
@@ -92,22 +92,28 @@ def write_all_reports(
 
     The typed lines and their invoice-grain rollup are each materialised once
     with a reliable checkpoint; the reports read those, never the landed text.
+    When every report is kept, neither is computed.
     Returns one row per report with its folder name and the number of data
     rows written (read back from the report). With `skip_committed`, reports
     whose folder already holds a committed write are kept as they are.
     """
+    root = root.rstrip("/")
+    due = {f for f in REPORT_FOLDERS if not (skip_committed and fs.is_committed(spark, f"{root}/{f}"))}
+    if due:
+        _write_due(spark, raw, root, due)
+    results = [(f, spark.read.options(**REPORT_OPTIONS).csv(f"{root}/{f}").count()) for f in REPORT_FOLDERS]
+    return spark.createDataFrame(results, "report string, rows bigint")
+
+
+def _write_due(spark: SparkSession, raw: DataFrame, root: str, due: set[str]) -> None:
+    """Write the reports named in `due`."""
     checkpoint_root(spark)
     typed = conform_lines(raw).checkpoint(eager=True)
     sales = clean_sales(typed)
     rollup = sales_rollup(sales).checkpoint(eager=True)
-    results = []
     for folder, report in business_reports(typed, sales, rollup):
-        path = f"{root.rstrip('/')}/{folder}"
-        if not (skip_committed and fs.is_committed(spark, path)):
+        if folder in due:
             write_report(report, root, folder)
-        written = read_report(spark, path, report.columns)
-        results.append((folder, written.count()))
-    return spark.createDataFrame(results, "report string, rows bigint")
 
 
 def retail_etl_run(spark: SparkSession, archive_table: DataFrame, work: str) -> DataFrame:

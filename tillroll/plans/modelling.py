@@ -30,10 +30,10 @@ def _month_index(month_start: F.Column) -> F.Column:
 
 
 def monthly_revenue_forecast(sales: DataFrame, horizon: int = 3) -> DataFrame:
-    """Revenue per country for the `horizon` months after its last month with sales.
+    """Revenue per country for the `horizon` months after the latest month in the data.
 
-    The history of a country runs from its first to its last month with
-    sales, months without sales counting as zero revenue. A straight line is
+    The history of a country runs from its first month with sales to the
+    latest month in which any country sold, months without sales counting as zero revenue. A straight line is
     fitted to that history by least squares and extended; a forecast below
     zero is reported as zero.
     """
@@ -42,9 +42,8 @@ def monthly_revenue_forecast(sales: DataFrame, horizon: int = 3) -> DataFrame:
         .groupBy("country", F.trunc(F.to_date("invoice_ts"), "month").alias("month_start"))
         .agg(F.sum("line_amount").alias("revenue"))
     )
-    span = monthly.groupBy("country").agg(
-        F.min("month_start").alias("first_month"), F.max("month_start").alias("last_month")
-    )
+    latest = monthly.agg(F.max("month_start")).scalar()
+    span = monthly.groupBy("country").agg(F.min("month_start").alias("first_month")).withColumn("last_month", latest)
     calendar = span.select(
         "country",
         "last_month",

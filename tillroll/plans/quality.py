@@ -88,9 +88,9 @@ def country_name_variants(raw: DataFrame) -> DataFrame:
 def canonical_customer_id(customer_id: F.Column | str = "customer_id") -> F.Column:
     """Outer spaces, then one trailing ``.0``, then leading zeros removed (one digit kept)."""
     c = F.col(customer_id) if isinstance(customer_id, str) else customer_id
-    trimmed = F.regexp_replace(c, r"^ +| +$", "")
-    no_fraction = F.regexp_replace(trimmed, r"\.0$", "")
-    return F.regexp_replace(no_fraction, r"^0+(?!$)", "")
+    trimmed = F.regexp_replace(c, r"^ +| +\z", "")
+    no_fraction = F.regexp_replace(trimmed, r"\.0\z", "")
+    return F.regexp_replace(no_fraction, r"^0+(?!\z)", "")
 
 
 def customer_id_variants(raw: DataFrame) -> DataFrame:

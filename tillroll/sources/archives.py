@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schema import BUSINESS_COLUMNS, EXPORT_HEADERS
-from tillroll.sources.landed import spread_small_scan
+from tillroll.sources.landed import spread_files
 
 WORKBOOK_SUFFIX = ".xlsx"
 
@@ -76,7 +76,7 @@ def _manifest_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]
 
 def archive_manifest(spark: SparkSession, archives: DataFrame) -> DataFrame:
     """One row per member of every archive, marking the workbook the load uses."""
-    listing = spread_small_scan(spark, archives.select("archive_path", "content"))
+    listing = spread_files(spark, archives.select("archive_path", "content"))
     return listing.mapInPandas(_manifest_batches, MANIFEST_SCHEMA)
 
 
@@ -231,7 +231,7 @@ def _rows_frame(rows: list, cols: list[str]) -> pd.DataFrame:
 
 def expand_archives(spark: SparkSession, archives: DataFrame) -> DataFrame:
     """Workbook rows of every archive plus one ``rejected`` row per archive without a workbook."""
-    listing = spread_small_scan(spark, archives.select("archive_path", "content"))
+    listing = spread_files(spark, archives.select("archive_path", "content"))
     return listing.mapInPandas(_workbook_batches, ROWS_SCHEMA)
 
 

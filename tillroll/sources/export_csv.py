@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schema import BUSINESS_COLUMNS, EXPORT_HEADERS
-from tillroll.sources.landed import spread_small_scan
+from tillroll.sources.landed import spread_files
 
 PARSED_SCHEMA = (
     "file_path string, record_no int, "
@@ -70,6 +71,7 @@ def _frame(rows: list[list]) -> pd.DataFrame:
 
 
 def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    csv.field_size_limit(sys.maxsize)  # a field may be as long as its file
     for batch in batches:
         for path, text in zip(batch["file_path"], batch["csv_text"]):
             yield from _parse_file(path, text)
@@ -96,7 +98,7 @@ def export_rejects(parsed: DataFrame) -> DataFrame:
 
 def read_export_csv(spark: SparkSession, files: DataFrame, quarantine_path: str | None = None) -> DataFrame:
     """Invoice lines of the export files; rejected files are written to `quarantine_path`."""
-    parsed = parse_export_files(spread_small_scan(spark, files))
+    parsed = parse_export_files(spread_files(spark, files))
     if quarantine_path is not None:
         export_rejects(parsed).write.mode("overwrite").parquet(quarantine_path)
     return export_lines(parsed)

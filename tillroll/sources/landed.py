@@ -20,18 +20,14 @@ def table_path(tables_dir: str, table: str) -> str:
     return f"{tables_dir.rstrip('/')}/{table}.parquet"
 
 
-def spread_small_scan(spark: SparkSession, df: DataFrame) -> DataFrame:
-    """Spread a table of whole files over the cores before per-file parsing.
+def spread_files(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """Deal a table of whole files out over tasks before per-file parsing.
 
     Each row of the export and archive tables is a whole file that a Python
-    task parses. A large table arrives in many splits and is returned as it
-    is; a handful of rows in one Parquet row group would otherwise be parsed
-    by one task, so they are dealt out round-robin first.
+    task parses, and a scan packs many of them into one split. They are dealt
+    round-robin over at least as many tasks as there are cores.
     """
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() * 2 <= cores:
-        return df.repartition(cores)
-    return df
+    return df.repartition(max(spark.sparkContext.defaultParallelism, df.rdd.getNumPartitions()))
 
 
 def read_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
