@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
+import pytest
+
 from tests.oracle import normalise
 from tillroll import jobs
 from tillroll.operators import deliveries
@@ -69,6 +71,43 @@ def test_merge_deliveries_any_order_or_grouping_gives_latest_delivery(spark, sma
     assert normalise(merged.collect(), False) == expected
 
 
+def _stored(folder: str) -> dict[str, int]:
+    return {str(p): p.stat().st_mtime_ns for p in Path(folder).rglob("part-*")}
+
+
+def test_repeated_merge_replaces_no_file_and_the_table_holds_just_the_result(spark, small_tables_dir, scratch):
+    raw = read_invoice_lines(spark, small_tables_dir)
+    target = f"{scratch}/table"
+    merged = deliveries.merge_deliveries(spark, raw, target).count()
+    before = _stored(target)
+    deliveries.merge_deliveries(spark, raw, target)
+    assert _stored(target) == before
+    assert spark.read.parquet(target).count() == merged
+
+
+def test_merging_nothing_into_a_new_table_gives_an_empty_table(spark, small_tables_dir, scratch):
+    nothing = read_invoice_lines(spark, small_tables_dir).where("false")
+    assert deliveries.merge_deliveries(spark, nothing, f"{scratch}/table").count() == 0
+    assert deliveries.merge_deliveries(spark, nothing, f"{scratch}/table").count() == 0
+
+
+def test_merge_that_failed_while_replacing_is_finished_by_the_next(spark, small_tables_dir, scratch, monkeypatch):
+    raw = read_invoice_lines(spark, small_tables_dir)
+    cut = raw.agg({"received_at": "max"}).first()[0]
+    target = f"{scratch}/table"
+    deliveries.merge_deliveries(spark, raw.where(raw.received_at < cut), target)
+
+    def stop(*_):
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(deliveries, "_take_over", stop)
+        with pytest.raises(OSError):
+            deliveries.merge_deliveries(spark, raw, target)
+    merged = deliveries.merge_deliveries(spark, raw.where("false"), target)
+    assert normalise(merged.collect(), False) == normalise(deliveries.latest_deliveries(raw).collect(), False)
+
+
 def test_file_delivery_audit_counts(spark, tables_dir):
     audit = jobs.file_delivery_audit(spark, tables_dir)
     raw = read_invoice_lines(spark, tables_dir)

@@ -83,6 +83,18 @@ def test_restart_with_new_files_counts_each_line_once(spark, small_tables_dir, t
     assert normalise(result.collect(), False) == normalise(expected, False)
 
 
+def test_output_table_of_distinct_lines_holds_a_line_repeated_later_once(spark, small_tables_dir, tmp_path):
+    table = pq.read_table(Path(small_tables_dir) / "invoice_lines.parquet").slice(0, 50)
+    landing, log = tmp_path / "landing", tmp_path / "log"
+    landing.mkdir()
+    for name in ("first", "again"):
+        pq.write_table(table, landing / f"{name}.parquet")
+        S.stream_dedup_lines(spark, str(landing), str(log), str(tmp_path / "checkpoint"))
+    stored = spark.read.parquet(str(log))
+    lines = [c for c in table.column_names if c != "received_at"]
+    assert stored.count() == stored.select(*lines).distinct().count() == len(set(zip(*(table[c].to_pylist() for c in lines))))
+
+
 def test_append_restart_is_exactly_once(spark, small_tables_dir, tmp_path):
     staging = tmp_path / "all"
     staging.mkdir()

@@ -28,6 +28,12 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
 
 
+def children(spark: SparkSession, path: str) -> list[str]:
+    """The paths directly inside a folder, in name order; none when it does not exist."""
+    fs, hpath = _fs_path(spark, path)
+    return sorted(str(s.getPath()) for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
 def is_committed(spark: SparkSession, table_path: str) -> bool:
     """True when a Spark write to `table_path` finished and left its ``_SUCCESS`` marker."""
     return exists(spark, f"{table_path.rstrip('/')}/_SUCCESS")

@@ -2,26 +2,32 @@
 
 A delivery is the set of lines that landed with one (source_file,
 received_at). A file delivered again replaces all lines of its earlier
-deliveries. The merged table is a Parquet table partitioned by the day a
-delivery landed. A merge appends only deliveries the table does not hold yet
-(so replaying deliveries changes nothing), then rewrites just the days that
-still hold lines of a superseded delivery, keeping their live lines. Reading
-the table keeps each file's latest delivery, so the result is exact even for
-a day whose lines were all superseded, and deliveries may be merged in any
-order or grouping.
+deliveries. The merged table is a Parquet table partitioned by a hash group of
+the file name, so a re-delivered file rewrites its own group and no other.
+
+A merge first reduces what came in and what the table holds to the latest
+delivery of each file, and writes the changed groups aside. That copy is the
+merge's log: it is complete before the table is touched, and it is only removed
+once the table has taken it over. When a merge stops halfway, the next one
+starts by taking over the copy that was left, so no line is lost.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll import fs
-from tillroll.schema import RAW_COLUMNS
+from tillroll.schema import RAW_COLUMNS, RAW_SCHEMA
 
 DELIVERY_KEY = ("source_file", "received_at")
+# Part of the stored layout: a table must keep the number of groups it was begun with.
+FILE_GROUPS = 256
+_TABLE_SCHEMA = T.StructType([*RAW_SCHEMA.fields, T.StructField("file_group", T.IntegerType())])
+_TAKEN_OVER = "_TAKEN_OVER"
 
 
 def file_delivery_audit(raw: DataFrame) -> DataFrame:
@@ -48,56 +54,57 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     return lines.join(latest, list(DELIVERY_KEY), "left_semi").select(*lines.columns)
 
 
+def _file_group() -> Column:
+    return F.pmod(F.xxhash64("source_file"), F.lit(FILE_GROUPS)).cast("int").alias("file_group")
+
+
 def merge_deliveries(spark: SparkSession, incoming: DataFrame, table_path: str) -> DataFrame:
-    """Merge incoming landed lines into the table at `table_path`; return the merged lines."""
-    incoming = incoming.select(*RAW_COLUMNS).withColumn("received_date", F.to_date("received_at"))
+    """Merge incoming landed lines into the table at `table_path`; return the merged lines.
+
+    Deliveries may come in any order or grouping, but each one whole. Merging
+    what the table already holds writes nothing to it. One merge may run at a
+    time.
+    """
+    log = f"{table_path.rstrip('/')}-merges"
+    for left in fs.children(spark, log):
+        if fs.is_committed(spark, left) and not fs.exists(spark, f"{left}/{_TAKEN_OVER}"):
+            _take_over(spark, left, table_path)
+            fs.write_text(spark, f"{left}/{_TAKEN_OVER}", "")
+
+    fresh = latest_deliveries(incoming.select(*RAW_COLUMNS))
     if fs.exists(spark, table_path):
-        held = spark.read.parquet(table_path).select(*DELIVERY_KEY).distinct()
-        incoming = incoming.join(held, list(DELIVERY_KEY), "left_anti")
-    # Range-partitioning by day (then file) gives each task a run of whole days,
-    # so a task writes a few day folders rather than one file in every day.
-    (
-        incoming.repartitionByRange("received_date", "source_file")
-        .write.mode("append")
-        .partitionBy("received_date")
-        .parquet(table_path)
-    )
-    _rewrite_superseded_days(spark, table_path)
+        table = spark.read.schema(_TABLE_SCHEMA).parquet(table_path)
+        held = table.groupBy("source_file").agg(F.max("received_at").alias("held_at"))
+        files = fresh.select(*DELIVERY_KEY).distinct().join(held, "source_file", "left")
+        newer = files.where(F.col("held_at").isNull() | (F.col("received_at") > F.col("held_at"))).select("source_file")
+        groups = newer.select(_file_group()).distinct()
+        kept = table.join(groups, "file_group", "left_semi").join(newer, "source_file", "left_anti")
+        fresh = fresh.join(newer, "source_file", "left_semi").select(*RAW_COLUMNS).unionByName(kept.select(*RAW_COLUMNS))
+
+    changed = f"{log}/{uuid.uuid4().hex}"
+    fresh.write.parquet(changed)
+    _take_over(spark, changed, table_path)
+    fs.remove_own(spark, changed)
     return read_merged(spark, table_path)
 
 
-def _rewrite_superseded_days(spark: SparkSession, table_path: str) -> None:
-    """Rewrite the landing days that hold lines of a superseded delivery with their live lines."""
-    table = spark.read.parquet(table_path)
-    deliveries = table.select(*DELIVERY_KEY, "received_date").distinct()
-    latest = deliveries.groupBy("source_file").agg(F.max("received_at").alias("latest_at"))
-    stale_days = (
-        deliveries.join(latest, "source_file")
-        .where(F.col("received_at") < F.col("latest_at"))
-        .select("received_date")
-        .distinct()
+def _take_over(spark: SparkSession, changed: str, table_path: str) -> None:
+    """Replace the file groups that `changed` holds; doing it twice gives the same table."""
+    # Sorting by file and invoice spreads a very large file over several tasks.
+    (
+        spark.read.schema(RAW_SCHEMA).parquet(changed)
+        .select("*", _file_group())
+        .repartitionByRange("file_group", "source_file", "invoice_no")
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("file_group")
+        .parquet(table_path)
     )
-    live = latest_deliveries(table).join(stale_days, "received_date", "left_semi")
-    # A table cannot be overwritten while it is read, so the live lines of the
-    # affected days are written aside first and then swapped in day by day.
-    staging = f"{table_path.rstrip('/')}.rewrite-{uuid.uuid4().hex}"
-    live.write.mode("overwrite").parquet(staging)
-    try:
-        (
-            spark.read.parquet(staging)
-            .repartitionByRange("received_date", "source_file")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("received_date")
-            .parquet(table_path)
-        )
-    finally:
-        fs.remove_own(spark, staging)
 
 
 def read_merged(spark: SparkSession, table_path: str) -> DataFrame:
     """The merged landed lines: each file's latest delivery, in landed column order."""
-    return latest_deliveries(spark.read.parquet(table_path)).select(*RAW_COLUMNS)
+    return spark.read.schema(_TABLE_SCHEMA).parquet(table_path).select(*RAW_COLUMNS)
 
 
 # DuckDB statements of the delivery reports over the landed `invoice_lines` view.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from tillroll.functions import money_sum
 from tillroll.functions.clock import micros_between
@@ -177,18 +178,24 @@ _LINE_KEY = [*BUSINESS_COLUMNS, "source_file"]
 def stream_dedup_lines(spark: SparkSession, source: str, log: str, checkpoint: str) -> DataFrame:
     """One row per distinct landed line (business columns and file), with its first arrival.
 
-    The streaming aggregation keeps the earliest received_at per line in its
-    state, so a repeat arriving any time later is recognised.
+    The output table is the only memory: each micro-batch is reduced to its own
+    distinct lines, those that earlier batches wrote are dropped by a join on
+    the line's digest, and the rest is appended. A line repeated any time later
+    is recognised without streaming state, and a batch replayed after a restart
+    looks only at the batches before it, so it writes the same rows again.
     """
     raw = read_landed_stream(spark, source)
-    first = raw.groupBy(*_LINE_KEY).agg(F.min("received_at").alias("received_at"))
-    writer = first.writeStream.outputMode("update").foreachBatch(batch_log_writer(log))
-    run_to_end(_start(writer, checkpoint))
-    return (
-        read_log(spark, log, first.schema)
-        .groupBy(*_LINE_KEY)
-        .agg(F.min("received_at").alias("received_at"))
-    )
+    # Null fields are left out of the JSON text, so they differ from empty ones.
+    digest = F.unhex(F.md5(F.to_json(F.struct(*_LINE_KEY)))).alias("line_digest")
+    schema = StructType([*raw.schema.fields, StructField("line_digest", BinaryType())])
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        first = batch.groupBy(*_LINE_KEY).agg(F.min("received_at").alias("received_at")).select("*", digest)
+        written = read_log(batch.sparkSession, log, schema).where(F.col("batch_id") < batch_id)
+        batch_log_writer(log)(first.join(written.select("line_digest"), "line_digest", "left_anti"), batch_id)
+
+    run_to_end(_start(raw.writeStream.foreachBatch(write), checkpoint))
+    return read_log(spark, log, schema).select(*_LINE_KEY, "received_at")
 
 
 _EXPORT_SCHEMA = "file_path string, exported_at timestamp_ntz, csv_text string"
