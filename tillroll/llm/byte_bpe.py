@@ -63,7 +63,7 @@ def decode_ids(tokens: DataFrame, ranks: dict[bytes, int], ids: str = "ids", int
     The token table is as large as the vocabulary, so every task holds it as an
     array and joins whole batches by position. Unknown ids fail the job; null ids give no bytes.
     """
-    rows = tokens.select(F.struct("*").alias("row"), F.coalesce(F.col(ids), F.array().cast("array<int>")).alias("ids"))
+    rows, place = tokens.select(F.struct("*").alias("row")), tokens.columns.index(ids)
     table: list[bytes | None] = [None] * (max(ranks.values(), default=-1) + 1)
     for token, rank in ranks.items():
         table[rank] = token
@@ -73,16 +73,17 @@ def decode_ids(tokens: DataFrame, ranks: dict[bytes, int], ids: str = "ids", int
         known = pa.array(shared.value, pa.large_binary())
         for batch in batches:
             for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                found = known.take(part.column(1).flatten())
+                part = batch.column(0).slice(at, 256)
+                wanted = part.field(place)
+                found = known.take(wanted.flatten())
                 if found.null_count:
                     raise ValueError("an id has no token in the vocabulary")
                 ends = np.frombuffer(found.buffers()[1], np.int64)[found.offset : found.offset + len(found) + 1] if len(found) else np.zeros(1, np.int64)
                 data = found.buffers()[2]
-                sizes = np.concatenate(([0], np.cumsum(part.column(1).value_lengths().to_numpy())))
+                sizes = np.concatenate(([0], np.cumsum(wanted.value_lengths().fill_null(0).to_numpy())))
                 cuts = ends[sizes]
                 texts = [data[a:b].to_pybytes() if b > a else b"" for a, b in zip(cuts.tolist(), cuts[1:].tolist())]
-                yield pa.RecordBatch.from_arrays([part.column(0), pa.array(texts, pa.binary())], ["row", "decoded"])
+                yield pa.RecordBatch.from_arrays([part, pa.array(texts, pa.binary())], ["row", "decoded"])
 
     schema = StructType().add("row", rows.schema["row"].dataType).add("decoded", BinaryType())
     return rows.mapInArrow(run, schema).select("row.*", F.col("decoded").alias(into))

@@ -156,7 +156,7 @@ def encode_by_distinct_word(docs: DataFrame, doc_id: str, text: str, split: Spli
             length[own : own + len(n) * routes : routes] = n
             start[own : own + len(n) * routes : routes] = done + np.cumsum(n, dtype=np.int64) - n
             done += len(ids)
-        every = np.concatenate([np.empty(0, np.uint32), *(ids for _, _, ids in found)]).astype(np.int32)
+        every = np.concatenate([np.empty(0, np.uint32), *(ids for _, _, ids in found)]).view(np.int32)
         names, offsets, values, total = [], [np.zeros(1, np.int64)], [], 0
         for i in np.flatnonzero(is_text):
             words, slots = map(_numbers, _unsqueeze(data[i].as_py()))
@@ -166,7 +166,7 @@ def encode_by_distinct_word(docs: DataFrame, doc_id: str, text: str, split: Spli
             offsets.append(total + ends[np.cumsum(words, dtype=np.int64)])
             total += int(ends[-1])
             names.append(block["texts"][i].values)
-        flat = pa.array(np.concatenate([np.empty(0, np.int32), *values]).astype(np.int32))
+        flat = pa.array(np.concatenate([np.empty(0, np.int32), *values]))
         return pa.table({"doc_id": pa.concat_arrays(names), "ids": pa.ListArray.from_arrays(pa.array(np.concatenate(offsets).astype(np.int32)), flat)})
 
     return (
