@@ -141,8 +141,8 @@ def encode_by_distinct_word(docs: DataFrame, doc_id: str, text: str, split: Spli
                 data.append(_squeeze(np.fromiter(map(len, found), np.int64, len(found)) // 4, np.frombuffer(b"".join(found), "<u4")))
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(data, pa.binary())], schema.names)
 
-    def put_together(block: pa.Table) -> pa.Table:
-        block = block.combine_chunks()
+    def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        block = pa.Table.from_batches(batches).combine_chunks()
         is_text = np.array(block["texts"].is_valid())
         route, data, expected = block["route"].to_numpy(), block["data"], block["words"][0].as_py()
         _, once = np.unique(np.where(is_text, -1, route), return_index=True)  # a block that occurs twice repeats its routes
@@ -157,17 +157,14 @@ def encode_by_distinct_word(docs: DataFrame, doc_id: str, text: str, split: Spli
             start[own : own + len(n) * routes : routes] = done + np.cumsum(n, dtype=np.int64) - n
             done += len(ids)
         every = np.concatenate([np.empty(0, np.uint32), *(ids for _, _, ids in found)]).view(np.int32)
-        names, offsets, values, total = [], [np.zeros(1, np.int64)], [], 0
+        # One batch per row of texts, so that a task holds the ids of a few texts and not of the whole block.
         for i in np.flatnonzero(is_text):
             words, slots = map(_numbers, _unsqueeze(data[i].as_py()))
             n = length[slots]
             ends = np.concatenate(([0], np.cumsum(n)))
-            values.append(every[np.repeat(start[slots] - ends[:-1], n) + np.arange(ends[-1])])
-            offsets.append(total + ends[np.cumsum(words, dtype=np.int64)])
-            total += int(ends[-1])
-            names.append(block["texts"][i].values)
-        flat = pa.array(np.concatenate([np.empty(0, np.int32), *values]))
-        return pa.table({"doc_id": pa.concat_arrays(names), "ids": pa.ListArray.from_arrays(pa.array(np.concatenate(offsets).astype(np.int32)), flat)})
+            values = every[np.repeat(start[slots] - ends[:-1], n) + np.arange(ends[-1])]
+            offsets = ends[np.concatenate(([0], np.cumsum(words, dtype=np.int64)))].astype(np.int32)
+            yield pa.RecordBatch.from_arrays([block["texts"][i].values, pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))], ["doc_id", "ids"])
 
     return (
         source.mapInArrow(number_words, schema)
