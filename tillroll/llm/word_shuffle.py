@@ -38,7 +38,7 @@ def _squeeze(*parts: np.ndarray | bytes) -> bytes:
     """Number arrays (as planes of their bytes, which compress better) and bytes in one compressed value."""
     blobs = [p if isinstance(p, bytes) else np.ascontiguousarray(p.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes() for p in parts]
     head = np.array([len(blobs), *map(len, blobs)], "<u4").tobytes()
-    return zstandard.ZstdCompressor(level=1).compress(head + b"".join(blobs))
+    return zstandard.ZstdCompressor(level=3).compress(head + b"".join(blobs))
 
 
 def _unsqueeze(value: bytes) -> list[bytes]:
