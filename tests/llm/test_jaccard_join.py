@@ -3,12 +3,12 @@
 from __future__ import annotations
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from tillroll.llm import jaccard_join, jobs
 
 
-def brute_force(rows: list[tuple[int, str | None]]) -> dict[int, tuple[int, int]]:
+def brute_force(rows: list[tuple[int, str | None]]) -> dict[int, tuple[int, int, int]]:
     sets = {}
     for k, text in rows:
         words = (text or "").encode().lower().split()
@@ -18,6 +18,7 @@ def brute_force(rows: list[tuple[int, str | None]]) -> dict[int, tuple[int, int]
         for shingle in own:
             holders[shingle].add(k)
     parent = {k: k for k in sets}
+    links = Counter()
 
     def root(k: int) -> int:
         while parent[k] != k:
@@ -27,13 +28,14 @@ def brute_force(rows: list[tuple[int, str | None]]) -> dict[int, tuple[int, int]
     for k, own in sets.items():
         for other in {o for shingle in own for o in holders[shingle] if o < k}:
             if 100 * len(own & sets[other]) >= 80 * len(own | sets[other]):
+                links.update((k, other))
                 a, b = root(k), root(other)
                 parent[max(a, b)] = min(a, b)
-    return {k: (len(own), root(k)) for k, own in sets.items()}
+    return {k: (len(own), root(k), links[k]) for k, own in sets.items()}
 
 
-def found(df) -> dict[int, tuple[int, int]]:
-    return {r.doc_id: (r.n_shingles, r.component_id) for r in df.collect()}
+def found(df) -> dict[int, tuple[int, int, int]]:
+    return {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in df.collect()}
 
 
 def test_components_of_the_sample_tables(spark, data_root):
@@ -55,10 +57,16 @@ def test_large_family_of_copies_with_outsiders(spark):
     rows += [(2000, None), (2001, ""), (2002, "One two"), (2003, "one TWO"), (2004, "two one"), (2005, rows[0][1])]
     docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
     expected = brute_force(rows)
-    assert len({c for _, c in expected.values()}) > 8
+    assert len({c for _, c, _ in expected.values()}) > 8
     assert found(jaccard_join.link_documents(docs)) == expected
 
 
+def test_every_two_blocks_of_a_cell_meet_once(spark):
+    blocks = spark.createDataFrame([(n, b) for n in range(1, 8) for b in range(n)], "cell long, block long")
+    met = sorted((r.cell, *sorted((r.block, r.other))) for r in jaccard_join._block_pairs(blocks).collect())
+    assert met == [(n, a, b) for n in range(1, 8) for a in range(n) for b in range(a + 1, n)]
+
+
 def test_empty_table_and_keep_first(spark):
     empty = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_join.link_documents(empty).count() == 0

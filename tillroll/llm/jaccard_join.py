@@ -10,9 +10,8 @@ texts. The join uses that three times, each time on what the last step left:
 2. Fixed parts of the shingle space are the next pivots. How many shingles two
    texts have in each part bounds how far they are apart; texts out of reach are parted.
 3. What still hangs together is a cell: a family of copies. Cells are compared
-   in blocks: each block with itself and with the cell's first block, whose
-   texts serve as pivots. Texts that have found each other need no more
-   comparisons; only those left outside meet the other blocks.
+   in blocks, each with itself and with every other block of its cell, so all
+   links are seen. They are counted where they are found; pairs are never written.
 
 Equal sets are one node throughout, however many texts have them.
 """
@@ -261,41 +260,60 @@ def linked_pairs(sets: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray
 
 
 def _compare(pairs: DataFrame) -> DataFrame:
-    """Edges between linked texts of two blocks, `texts` and `others` (null: the block itself)."""
+    """The linked texts of two blocks, `texts` and `others` (null: the block itself).
 
-    def unpack(texts: list[dict]) -> tuple[np.ndarray, list[np.ndarray]]:
-        return np.array([t["node"] for t in texts], np.int64), [np.frombuffer(t["shingles"], np.uint64) for t in texts]
+    Column a is a node with links here, b one that it hangs together with and
+    links the number of documents that it is linked to, without those of its own set.
+    """
+
+    def unpack(texts: list[dict]) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+        once = {t["node"]: t for t in texts}  # rows that repeat a document repeat its node
+        copies = np.array([t["copies"] for t in once.values()], np.int64)
+        return np.array(list(once), np.int64), copies, [np.frombuffer(t["shingles"], np.uint64) for t in once.values()]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, b = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+            found = [np.empty((3, 0), np.int64)]
             for texts, others in zip(batch.column(0), batch.column(1)):
-                nodes, sets = unpack(texts.as_py())
+                nodes, copies, sets = unpack(texts.as_py())
                 if others.is_valid:
-                    more, rest = unpack(others.as_py())
+                    more, their_copies, rest = unpack(others.as_py())
                     near = np.zeros((len(nodes) + len(more),) * 2, bool)
                     near[: len(nodes), len(nodes) :] = linked_pairs(sets, rest)
                     near |= near.T
-                    nodes = np.concatenate([nodes, more])
+                    nodes, copies = np.concatenate([nodes, more]), np.concatenate([copies, their_copies])
                 else:
                     near = linked_pairs(sets, sets)
-                first = _hang_together(near)
-                moved = first != np.arange(len(first))
-                a.append(nodes[moved])
-                b.append(nodes[first[moved]])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
+                    np.fill_diagonal(near, False)
+                links = near @ copies
+                found.append(np.stack([nodes, nodes[_hang_together(near)], links])[:, links > 0])
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in np.concatenate(found, axis=1)], ["a", "b", "links"])
+
+    return pairs.select("texts", "others").mapInArrow(run, "a long, b long, links long")
+
 
-    return pairs.select("texts", "others").mapInArrow(run, "a long, b long")
+def _block_pairs(blocks: DataFrame) -> DataFrame:
+    """Every two different blocks of a cell once, as cell, block and other.
+
+    The blocks of a cell stand in a circle and each meets the half that follows it, so all have as many to meet.
+    """
+    cells = blocks.groupBy("cell").agg(F.count("block").alias("n")).where("n > 1")
+    ahead = F.expr("explode(sequence(1L, CASE WHEN n % 2 = 0 AND 2 * block >= n THEN n DIV 2 - 1 ELSE n DIV 2 END, 1L))")
+    meets = blocks.select("cell", "block").join(cells, "cell").where("n > 2 OR block = 0")
+    return meets.select("cell", "block", "n", ahead.alias("ahead")).select("cell", "block", ((F.col("block") + F.col("ahead")) % F.col("n")).alias("other"))
 
 
 def _links(docs: DataFrame, described: DataFrame, sets: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Edges a, b that join up the nodes that are linked, directly or over others."""
+    """Edges a, b that join up the nodes that are linked, directly or over others.
+
+    The sum of `links` over the rows of a node a is the number of documents with another set that it is linked to.
+    """
     regions = materialise(_regions(docs, text, common_shingles(described)), "regions")
     cells = connected_components(_edges_within_reach(regions, sets)).withColumnRenamed("component", "cell")
     placed = materialise(number_within(materialise_in_order(cells, "cells"), ["cell"], "_n").withColumn("block", F.floor(F.col("_n") / BLOCK)).drop("_n"), "placed")
 
     # The shingles of a node are read again from one of its documents.
-    wanted = placed.join(sets.select("node", F.col("first_id").alias("_id")), "node")
+    wanted = placed.join(sets.select("node", "copies", F.col("first_id").alias("_id")), "node")
     found = docs.select(F.col(doc_id).alias("_id"), F.col(text).alias("_text")).join(wanted, "_id")
 
     def compute():
@@ -308,50 +326,47 @@ def _links(docs: DataFrame, described: DataFrame, sets: DataFrame, doc_id: str,
         return block
 
     kind = StructType().add("key", LongType()).add("shingles", BinaryType())
-    read = map_texts(found, ["cell", "block", "node"], "_text", kind, compute).where("row.node = result.key").select("row.*", "result.shingles")
-    packed = F.collect_list(F.struct("node", "shingles"))
+    read = map_texts(found, ["cell", "block", "node", "copies"], "_text", kind, compute).where("row.node = result.key").select("row.*", "result.shingles")
+    packed = F.collect_list(F.struct("node", "copies", "shingles"))
     blocks = materialise(read.groupBy("cell", "block").agg(packed.alias("texts")), "blocks")
-    more = blocks.where("block > 0")
-    pivots = blocks.where("block = 0").select("cell", F.col("texts").alias("others"))
     alone = blocks.select("texts", F.lit(None).cast(blocks.schema["texts"].dataType).alias("others"))
-    links = materialise(_compare(alone.union(more.join(pivots, "cell").select("texts", "others"))), "links")
-
-    large = placed.where("block > 0")
-    if large.isEmpty():
-        return links
-    # In cells of several blocks, texts outside the largest group so far meet the blocks they have not met.
-    grouped = large.join(connected_components(links), "node", "left").withColumn("component", F.coalesce("component", "node"))
-    largest = grouped.groupBy("cell", "component").count().groupBy("cell").agg(F.max_by("component", F.struct("count", "component")).alias("largest"))
-    outside = materialise_in_order(grouped.join(largest, "cell").where("component <> largest").select("cell", "node"), "outside")
-    seats = number_within(outside, ["cell"], "_n").select("node", F.floor(F.col("_n") / BLOCK).alias("_b"))
-    strangers = more.select("cell", F.inline("texts")).join(seats, "node").groupBy("cell", "_b").agg(packed.alias("others"))
-    return links.union(_compare(more.join(strangers, "cell").select("texts", "others")))
+    others = blocks.select("cell", F.col("block").alias("other"), F.col("texts").alias("others"))
+    pairs = _block_pairs(blocks).join(blocks, ["cell", "block"]).join(others, ["cell", "other"])
+    return materialise(_compare(alone.union(pairs.select("texts", "others"))), "links")
 
 
 def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Components of documents whose five-word shingle sets have a Jaccard similarity of 0.8 or more.
 
-    Returns doc_id, n_shingles and component_id, the smallest doc_id that can
-    be reached over links. Words are runs without ASCII white space, A to Z
+    Returns doc_id, n_shingles, component_id, the smallest doc_id that can be
+    reached over links, and n_links, the number of other documents that the
+    document itself is linked to. Words are runs without ASCII white space, A to Z
     count as lower case, and fewer than five words are one shingle. Texts
     that are null or have no words link with nothing, and neither do documents without an
-    id, whose component is null. Repeated rows are all returned. The result is exact.
+    id, whose component is null. Repeated rows are all returned, each counting as
+    a document. The result is exact.
     """
     everything = materialise(_describe(docs, doc_id, text), "sets")
     described = everything.where("profile IS NOT NULL")
     sets = materialise(
-        described.where("size > 0 AND doc_id IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("size").alias("size"), F.first("profile").alias("profile")),
+        described.where("size > 0 AND doc_id IS NOT NULL").groupBy("node").agg(F.min("doc_id").alias("first_id"), F.first("size").alias("size"), F.first("profile").alias("profile"), F.count("node").alias("copies")),
         "nodes",
     )
     named = docs.where(F.col(doc_id).isNotNull())
-    groups = connected_components(_links(named, everything, sets, doc_id, text))
-    joined = groups.join(sets, "node").select("node", "component", "first_id")
+    links = _links(named, everything, sets, doc_id, text)
+    counts = links.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("links"))
+    joined = connected_components(links).join(counts, "node").join(sets, "node").select("node", "component", "first_id", "links")
     smallest = joined.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    component = sets.select("node", "first_id").join(joined.join(smallest, "component").select("node", "component_id"), "node", "left")
-    ids = component.select("node", F.coalesce("component_id", "first_id").alias("component_id"))
-    found = described.join(ids, "node", "left")
-    own = F.when(F.col("size") > 0, F.col("component_id")).otherwise(F.col("doc_id"))
-    return found.select("doc_id", F.col("size").cast("long").alias("n_shingles"), F.when(F.col("doc_id").isNotNull(), own).alias("component_id"))
+    component = sets.select("node", "first_id", "copies").join(joined.join(smallest, "component").select("node", "component_id", "links"), "node", "left")
+    of_node = component.select("node", F.coalesce("component_id", "first_id").alias("component_id"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    found = described.join(of_node, "node", "left")
+    linkable = F.col("doc_id").isNotNull() & (F.col("size") > 0)
+    return found.select(
+        "doc_id",
+        F.col("size").cast("long").alias("n_shingles"),
+        F.when(linkable, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
+        F.when(linkable, F.col("n_links")).otherwise(0).alias("n_links"),
+    )
 
 
 def keep_first(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
