@@ -15,6 +15,16 @@ from tillroll.llm.storage import materialise_in_order, number_within
 TURNS_PER_PART = 256
 
 
+def _system_turns_before(numbered: DataFrame, narrator: str) -> DataFrame:
+    """Turns of `narrator` once more for every later part, until a part has said the same again."""
+    last = numbered.groupBy("_conv").agg(F.max("part").alias("_last")).where("_last > 0")
+    said = numbered.where(F.col("_speaker") == narrator).join(last, "_conv")
+    latest = said.groupBy("_conv", "_speaker", "_text", "part", "_last").agg(*(F.max_by(c, "_place").alias(c) for c in ("conv_id", "_turn")), F.max("_place").alias("_place"))
+    again = F.lead("part").over(Window.partitionBy("_conv", "_text").orderBy("part"))
+    until = latest.withColumn("_until", F.coalesce(again, "_last")).where("part < _until")
+    return until.withColumn("part", F.explode(F.sequence(F.col("part") + 1, F.col("_until"))))
+
+
 def render_perspectives(
     turns: DataFrame,
     conversation: str = "conv_id",
@@ -27,12 +37,15 @@ def render_perspectives(
     """One chat text per conversation, speaker and part, with the spans to learn from.
 
     Returns conv_id, perspective (the speaker who is the assistant), part,
-    n_turns, text and loss_spans: the code points [start, end) of `text` that
-    the assistant wrote, end marker included. Turns of `narrator` stay system
+    n_turns, n_repeated, text and loss_spans: the code points [start, end) of
+    `text` that the assistant wrote, end marker included. Turns of `narrator` stay system
     turns and give no perspective of their own.
 
     A dialogue of more than `turns_per_part` turns continues in further parts,
-    so no task gathers an unbounded conversation; nothing is left out. Turns
+    so no task gathers an unbounded conversation; nothing is left out. Every
+    later part opens with the system turns said before it, in their order; of
+    those with equal text, only the latest. They are the part's `n_repeated`
+    turns and come on top of its own `n_turns`. Turns
     are ordered by `turn`, then speaker and text; repeated turns are all kept. A null speaker is
     named "unknown", a null text is an empty turn, turns with a null
     conversation form one dialogue, and a dialogue of only the narrator or an
@@ -49,16 +62,17 @@ def render_perspectives(
     order = ["_conv", "_turn", "_speaker", "_text"]
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
     numbered = number_within(materialise_in_order(ordered, "turns"), ["_conv"], "_place")
+    numbered = numbered.withColumn("part", F.floor(F.col("_place") / turns_per_part).cast("int"))
 
     seats = numbered.where(F.col("_speaker") != narrator).select("_conv", F.col("_speaker").alias("perspective")).distinct()
+    told = numbered.unionByName(_system_turns_before(numbered, narrator).select(numbered.columns))
     own = F.col("_speaker") == F.col("perspective")
     name = F.translate("_speaker", "<|>\r\n", "     ")
     head = F.when(F.col("_speaker") == narrator, "system").when(own, "assistant").otherwise(F.concat(F.lit("user name="), name))
     opening = F.concat(F.lit("<|im_start|>"), head, F.lit("\n"))
     said = F.concat("_text", F.lit("<|im_end|>"))
-    segments = numbered.join(seats, "_conv").select(
-        "conv_id", "_conv", "perspective", "_place",
-        F.floor(F.col("_place") / turns_per_part).cast("int").alias("part"),
+    segments = told.join(seats, "_conv").select(
+        "_conv", "perspective", "_place", "part",
         F.concat(opening, said, F.lit("\n")).alias("_segment"),
         F.length(opening).alias("_opening"),
         F.length(said).alias("_said"),
@@ -68,6 +82,7 @@ def render_perspectives(
     before = Window.partitionBy(*group).orderBy("_place").rowsBetween(Window.unboundedPreceding, -1)
     start = F.coalesce(F.sum(F.length("_segment")).over(before), F.lit(0)) + F.col("_opening")
     span = F.when(F.col("_own"), F.struct(start.alias("start"), (start + F.col("_said")).alias("end")))
+    repeated = F.size(F.filter("_turns", lambda t: t["_place"] < F.col("part").cast("long") * turns_per_part))
     return (
         segments.withColumn("_span", span)
         .groupBy(*group)
@@ -77,7 +92,8 @@ def render_perspectives(
         )
         .select(
             F.col("_conv.c").alias("conv_id"), "perspective", "part",
-            F.size("_turns").alias("n_turns"),
+            (F.size("_turns") - repeated).alias("n_turns"),
+            repeated.alias("n_repeated"),
             F.array_join(F.transform("_turns", lambda t: t["_segment"]), "").alias("text"),
             "loss_spans",
         )
