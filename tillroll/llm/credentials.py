@@ -3,8 +3,8 @@
 Some secrets are plain from their form: a named assignment, a cloud access id,
 a long hexadecimal run. Others are only suspicious together: a random-looking
 string means little alone, but next to a login name or a service address it is
-most likely the key to it. Such weak parts are joined by position, within a
-paragraph and a reach of characters, and reported only with a counterpart.
+most likely the key to it. Such weak parts are joined within a paragraph,
+however long it is, and reported only with a counterpart.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ from tillroll.llm.texts import map_texts
 
 KINDS = ("assign", "access", "hex", "key", "identity", "endpoint")
 BASE_KINDS = KINDS[:3]
-REACH = 200
 
 _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -41,21 +40,19 @@ def _intervals(pattern: re.Pattern, text: str) -> list[tuple[int, int]]:
     return [m.span() for m in pattern.finditer(text)]
 
 
-def _near(parts: np.ndarray, others: np.ndarray, breaks: np.ndarray, reach: int) -> np.ndarray:
-    """Which intervals have one of `others` within reach and in the same paragraph."""
+def _joined(parts: np.ndarray, others: np.ndarray, breaks: np.ndarray) -> np.ndarray:
+    """Which intervals have one of `others` in the same paragraph."""
     if not len(parts) or not len(others):
         return np.zeros(len(parts), bool)
     others = others[np.argsort(others[:, 0], kind="stable")]
     furthest = np.maximum.accumulate(others[:, 1])
     scope = np.searchsorted(breaks, parts[:, 0], side="right")
     edges = np.concatenate(([-1], breaks, [np.iinfo(np.int64).max]))
-    low = np.maximum(parts[:, 0] - reach, edges[scope])
-    high = np.minimum(parts[:, 1] + reach, edges[scope + 1])
-    before = np.searchsorted(others[:, 0], high, side="left")
-    return (before > 0) & (furthest[before - 1] > low)
+    before = np.searchsorted(others[:, 0], edges[scope + 1], side="left")
+    return (before > 0) & (furthest[before - 1] > edges[scope])
 
 
-def find_credentials(text: str, reach: int = REACH) -> list[tuple[int, int, int]]:
+def find_credentials(text: str) -> list[tuple[int, int, int]]:
     """All spans of a text as (start, kind number, end), ordered; positions are code points."""
     assign = [m.span() for m in _ASSIGN.finditer(text) if len(m[2]) >= 12]
     access = [s for s in _intervals(_ACCESS, text) if s[1] - s[0] >= 18]
@@ -71,9 +68,9 @@ def find_credentials(text: str, reach: int = REACH) -> list[tuple[int, int, int]
         places = np.array(_intervals(_ENDPOINT, text), np.int64).reshape(-1, 2)
         breaks = np.array([m.start() for m in re.finditer(r"\n[ \t\r]*\n", text)], np.int64)
         ids = np.array(access, np.int64).reshape(-1, 2)
-        keys = keys[_near(keys, np.concatenate([names, places, ids]), breaks, reach)]
+        keys = keys[_joined(keys, np.concatenate([names, places, ids]), breaks)]
         secrets = np.concatenate([strong, keys])
-        for weak in (keys, names[_near(names, secrets, breaks, reach)], places[_near(places, secrets, breaks, reach)]):
+        for weak in (keys, names[_joined(names, secrets, breaks)], places[_joined(places, secrets, breaks)]):
             found.append([tuple(s) for s in weak.tolist()])
     return sorted((start, kind, end) for kind, spans in enumerate(found) for start, end in spans)
 
@@ -81,18 +78,18 @@ def find_credentials(text: str, reach: int = REACH) -> list[tuple[int, int, int]
 SPANS = StructType().add("spans", ArrayType(StructType().add("kind", StringType()).add("start", IntegerType()).add("end", IntegerType())))
 
 
-def scan_credentials(docs: DataFrame, keep: list[str], text: str = "text", reach: int = REACH) -> DataFrame:
+def scan_credentials(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
     """The kept columns as struct `row` and `result.spans`, the credentials of each whole text.
 
     Spans are (kind, start, end) in order of start, then kind as in KINDS;
     positions are code points, the end exclusive. Null and empty texts have none.
     """
-    return map_texts(docs, keep, text, SPANS, lambda: lambda texts: [_span_array(_spans_of(texts, reach))])
+    return map_texts(docs, keep, text, SPANS, lambda: lambda texts: [_span_array(_spans_of(texts))])
 
 
-def _spans_of(texts: list[bytes], reach: int) -> list[list[tuple[int, int, int]]]:
+def _spans_of(texts: list[bytes]) -> list[list[tuple[int, int, int]]]:
     worth = pc.match_substring_regex(pa.array(texts, pa.large_binary()).cast(pa.large_string()), _WORTH)
-    return [find_credentials(t.decode(), reach) if w else [] for t, w in zip(texts, worth.to_pylist())]
+    return [find_credentials(t.decode()) if w else [] for t, w in zip(texts, worth.to_pylist())]
 
 
 def _span_array(found: list[list[tuple[int, int, int]]]) -> pa.Array:
@@ -108,7 +105,7 @@ def _span_array(found: list[list[tuple[int, int, int]]]) -> pa.Array:
 REDACTED = StructType().add("text", StringType()).add("n_secrets", IntegerType())
 
 
-def redact_credentials(docs: DataFrame, keep: list[str], text: str = "text", reach: int = REACH) -> DataFrame:
+def redact_credentials(docs: DataFrame, keep: list[str], text: str = "text") -> DataFrame:
     """The kept columns as struct `row` and each text with its credentials replaced by their kind.
 
     `result.text` has "[kind]" in place of every span, overlapping spans taken
@@ -117,7 +114,7 @@ def redact_credentials(docs: DataFrame, keep: list[str], text: str = "text", rea
 
     def block(texts: list[bytes]) -> list[pa.Array]:
         clean, counts = [], []
-        for data, spans in zip(texts, _spans_of(texts, reach)):
+        for data, spans in zip(texts, _spans_of(texts)):
             whole, done, pieces, places = data.decode(), 0, [], 0
             for start, kind, end in spans:
                 if start >= done:
