@@ -73,3 +73,11 @@ def test_empty_table_and_keep_first(spark):
     text = " ".join(f"word{i}" for i in range(40))
     docs = spark.createDataFrame([(3, text, "a"), (1, text, "b"), (None, text, "c"), (7, "", "d")], "doc_id long, text string, node string")
     assert sorted(r.node for r in jaccard_join.keep_first(docs).collect()) == ["b", "c", "d"]
+
+
+def test_keep_first_judges_texts_of_one_id_apart(spark):
+    text = " ".join(f"word{i}" for i in range(40))
+    docs = spark.createDataFrame([(1, text, "a"), (5, text, "b"), (5, "a text of its own", "c"), (None, text, "d")], "doc_id long, text string, node string")
+    kept = jaccard_join.keep_first(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.node for r in kept.collect()) == ["a", "c", "d"]

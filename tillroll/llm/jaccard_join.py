@@ -335,17 +335,8 @@ def _links(docs: DataFrame, described: DataFrame, sets: DataFrame, doc_id: str,
     return materialise(_compare(alone.union(pairs.select("texts", "others"))), "links")
 
 
-def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Components of documents whose five-word shingle sets have a Jaccard similarity of 0.8 or more.
-
-    Returns doc_id, n_shingles, component_id, the smallest doc_id that can be
-    reached over links, and n_links, the number of other documents that the
-    document itself is linked to. Words are runs without ASCII white space, A to Z
-    count as lower case, and fewer than five words are one shingle. Texts
-    that are null or have no words link with nothing, and neither do documents without an
-    id, whose component is null. Repeated rows are all returned, each counting as
-    a document. The result is exact.
-    """
+def _linked(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
+    """The result of link_documents with each row's node."""
     everything = materialise(_describe(docs, doc_id, text), "sets")
     described = everything.where("profile IS NOT NULL")
     sets = materialise(
@@ -363,17 +354,43 @@ def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text")
     linkable = F.col("doc_id").isNotNull() & (F.col("size") > 0)
     return found.select(
         "doc_id",
+        "node",
         F.col("size").cast("long").alias("n_shingles"),
         F.when(linkable, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"),
         F.when(linkable, F.col("n_links")).otherwise(0).alias("n_links"),
     )
 
 
+def link_documents(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """Components of documents whose five-word shingle sets have a Jaccard similarity of 0.8 or more.
+
+    Returns doc_id, n_shingles, component_id, the smallest doc_id that can be
+    reached over links, and n_links, the number of other documents that the
+    document itself is linked to. Words are runs without ASCII white space, A to Z
+    count as lower case, and fewer than five words are one shingle. Texts
+    that are null or have no words link with nothing, and neither do documents without an
+    id, whose component is null. Repeated rows are all returned, each counting as
+    a document. The result is exact.
+    """
+    return _linked(docs, doc_id, text).drop("node")
+
+
 def keep_first(docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """The rows of `docs` whose id is the smallest of their component, with all their columns.
 
-    Rows that repeat an id stay together, and rows without an id all stay.
+    Rows that repeat an id with the same words stay together; with other words
+    each is judged by its own text. Rows without an id all stay.
     """
-    linked = link_documents(docs, doc_id, text)
-    dropped = linked.where(F.col("component_id") != F.col("doc_id")).select(F.col("doc_id").alias(doc_id)).distinct()
-    return docs.join(dropped, doc_id, "left_anti")
+    linked = _linked(docs, doc_id, text)
+    copy = F.col("component_id") != F.col("doc_id")
+    dropped = linked.where(copy).select(F.col("doc_id").alias("_id"), "node").distinct()
+    both = dropped.join(linked.where(~copy).select(F.col("doc_id").alias("_id")), "_id", "left_semi")
+    if both.isEmpty():  # the id alone tells which rows go
+        return docs.join(dropped.select(F.col("_id").alias(doc_id)).distinct(), doc_id, "left_anti")
+
+    def compute():
+        hashes = WordHashes()
+        return lambda texts: [pa.array([set_key(shingle_set(t, hashes)) for t in texts])]
+
+    keyed = map_texts(docs, docs.columns, text, StructType().add("key", LongType()), compute)
+    return keyed.join(dropped, (F.col(f"row.{doc_id}") == F.col("_id")) & (F.col("result.key") == F.col("node")), "left_anti").select("row.*")
