@@ -22,7 +22,7 @@ from tillroll.llm.texts import WordHashes, map_texts
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 SAMPLE_TEXTS = 4000
-SAMPLE_LINES = 60
+SEQUENCE_LINES = 60
 KEEP_SHARE = 0.5
 
 
@@ -138,8 +138,8 @@ def train_line_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     """Fit the labeller on at most `sample` labelled texts, chosen by a hash of their id.
 
     `labels` has the document id and `quality` (1 good, 0 bad); the lines of a
-    text share its label. Texts of over SAMPLE_LINES lines lend their first
-    lines to the fit only; labelling always covers whole texts.
+    text share its label. All lines count; a text of over SEQUENCE_LINES lines
+    is learnt as several sequences, so one long text doesn't widen the fit for all.
     """
     chosen = (
         labels.where(F.col("quality").isin(0, 1) & F.col(doc_id).isNotNull())
@@ -156,7 +156,7 @@ def train_line_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
             stats = line_stats(texts, hashes)
             rows = line_features(stats)
             cut = np.searchsorted(stats.text_of, np.arange(len(texts) + 1))
-            return [pa.array([rows[a : min(b, a + SAMPLE_LINES)].tolist() for a, b in zip(cut, cut[1:])], pa.list_(pa.list_(pa.float64())))]
+            return [pa.array([rows[a:b].tolist() for a, b in zip(cut, cut[1:])], pa.list_(pa.list_(pa.float64())))]
 
         return block
 
@@ -165,7 +165,8 @@ def train_line_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
     rows = rows.sort_values("id", kind="stable").drop_duplicates("id")
     lengths = np.array([len(f) for f in rows["features"]], np.int64)
     stacked = np.array([line for f in rows["features"] for line in f], float).reshape(-1, N_FEATURES)
-    return fit_line_model(stacked, lengths, np.repeat(rows["_quality"].to_numpy(np.int64), lengths))
+    sequences = np.array([min(SEQUENCE_LINES, n - start) for n in lengths for start in range(0, n, SEQUENCE_LINES)], np.int64)
+    return fit_line_model(stacked, sequences, np.repeat(rows["_quality"].to_numpy(np.int64), lengths))
 
 
 RULES = (
