@@ -2,7 +2,7 @@
 
 A tables folder holds one Parquet dataset per table: `documents` (doc_id,
 text), `labels` (doc_id, quality), `pages` (page_id, url, html), `embeddings`
-(vec_id, embedding) and `conversations` (conv_id, turn, role, text). Vocabulary
+(vec_id, embedding, label) and `conversations` (conv_id, turn, role, text). Vocabulary
 files come from the folder that the environment variable TOKENIZER_DIR names.
 """
 
@@ -13,7 +13,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import additive_model, byte_bpe, credentials, hash_tree, jaccard_join, line_labels, packing, permutation_index, perspectives, warc
+from tillroll.llm import (
+    additive_model, angular_negatives, byte_bpe, credentials, hash_tree, jaccard_join, license_scan, line_labels, packing, permutation_index,
+    perspectives, warc, whitening,
+)
 from tillroll.llm.storage import new_folder
 
 
@@ -111,3 +114,39 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def conversation_perspectives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every conversation as chat text, once for each of its speakers."""
     return perspectives.render_perspectives(table(spark, tables_dir, "conversations"))
+
+
+def hard_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every vector whose id is divisible by 100.
+
+    One vector in seven gets the next label first, so that some near rows count as negatives.
+    """
+    moved = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return angular_negatives.mine_negatives(table(spark, tables_dir, "embeddings"), F.col("vec_id") % 100 == 0, moved)
+
+
+def license_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licenses that every document names or quotes, and the share of its words that do so."""
+    places = F.col("result.places")
+    phrases = F.filter(places, lambda p: p["is_phrase"])
+    listed = lambda found: F.array_join(F.array_sort(F.array_distinct(found["label"])), ",")
+    return license_scan.scan_licenses(table(spark, tables_dir, "documents"), ["doc_id"]).select(
+        "row.doc_id",
+        "result.n_words",
+        F.size(phrases).cast("long").alias("n_base"),
+        F.array_min(phrases["start"]).alias("first_word"),
+        F.array_max(phrases["start"]).alias("last_word"),
+        listed(phrases).alias("base_labels"),
+        listed(places).alias("labels"),
+        F.col("result.share").alias("score"),
+    )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector on the eight largest principal components, scaled to unit variance.
+
+    A deviation that 64 bits cannot hold (from some millions of vectors on) is
+    null here; the operator itself returns it as a decimal.
+    """
+    white = whitening.whiten(table(spark, tables_dir, "embeddings"))
+    return white.withColumn("deviation", F.col("deviation").try_cast("long"))
