@@ -151,3 +151,20 @@ def test_field_of_any_length_and_values_ending_in_a_line_break(spark):
     for ending in ("\n", "\r", "\r\n"):
         row = values.selectExpr(*(f"concat({c}, '{ending}') AS {c}" for c in "qpt")).select(parse_quantity("q"), parse_price("p"), parse_invoice_ts("t")).first()
         assert tuple(row) == (None, None, None)
+
+
+def test_one_stored_parse_names_rows_and_rejects(spark, tables_dir, scratch, capsys):
+    from tillroll.sources.landed import read_export_files, read_retail_archives
+
+    files, zipped = read_export_files(spark, tables_dir), read_retail_archives(spark, tables_dir)
+    stored = export_csv.store_export_files(spark, files, f"{scratch}/exports")
+    expanded = archives.store_archives(spark, zipped, f"{scratch}/archives")
+    parts = [
+        (export_csv.export_lines(stored), export_csv.export_rejects(stored), "file_path", files.count()),
+        (archives.workbook_rows(expanded), archives.archive_rejects(expanded), "archive_path", zipped.count()),
+    ]
+    for lines, rejects, name, expected in parts:
+        for part in (lines, rejects):
+            part.explain()
+            assert "MapInPandas" not in capsys.readouterr().out
+        assert lines.select(name).distinct().count() + rejects.count() == expected

@@ -108,6 +108,41 @@ def test_merge_that_failed_while_replacing_is_finished_by_the_next(spark, small_
     assert normalise(merged.collect(), False) == normalise(deliveries.latest_deliveries(raw).collect(), False)
 
 
+def test_half_removed_log_of_a_finished_merge_loses_nothing(spark, small_tables_dir, scratch, monkeypatch):
+    raw = read_invoice_lines(spark, small_tables_dir)
+    target = f"{scratch}/table"
+
+    def stop_halfway(_, path):
+        # A made-up stop: part of the data is gone, the commit marker is still there.
+        for part in sorted(Path(path.removeprefix("file:")).glob("part-*"))[::2]:
+            part.rename(part.with_name(f"_{part.name}"))
+        raise OSError("made-up failure")
+
+    with monkeypatch.context() as patched:
+        patched.setattr(deliveries.fs, "remove_own", stop_halfway)
+        with pytest.raises(OSError):
+            deliveries.merge_deliveries(spark, raw.repartition(4), target)
+    merged = deliveries.merge_deliveries(spark, raw.where("false"), target)
+    assert normalise(merged.collect(), False) == normalise(deliveries.latest_deliveries(raw).collect(), False)
+
+
+def test_new_files_rewrite_no_old_one_and_a_redelivery_only_its_day(spark, small_tables_dir, scratch):
+    latest = deliveries.latest_deliveries(read_invoice_lines(spark, small_tables_dir))
+    is_new = "pmod(xxhash64(source_file), 3) = 0"
+    target = f"{scratch}/table"
+    deliveries.merge_deliveries(spark, latest.where(f"NOT {is_new}"), target)
+    before = _stored(target)
+    deliveries.merge_deliveries(spark, latest.where(is_new), target)
+    after = _stored(target)
+    assert before.items() < after.items()
+
+    again = latest.where(latest.source_file == latest.agg({"source_file": "min"}).first()[0])
+    later = again.selectExpr(*(c for c in again.columns if c != "received_at"), "received_at + INTERVAL 3 DAYS AS received_at").limit(1)
+    merged = deliveries.merge_deliveries(spark, later, target)
+    assert merged.count() == latest.count() - again.count() + 1
+    assert len({Path(p).parent for p in after.keys() ^ _stored(target).keys()}) == 1
+
+
 def test_file_delivery_audit_counts(spark, tables_dir):
     audit = jobs.file_delivery_audit(spark, tables_dir)
     raw = read_invoice_lines(spark, tables_dir)
@@ -135,8 +170,8 @@ def test_retail_etl_run_resumes_without_redoing_committed_stages(spark, tables_d
     first = sorted(tuple(r) for r in etl.retail_etl_run(spark, table, work).collect())
     staged = spark.read.parquet(f"{work}/staged")
     expected_rows = archives.workbook_rows(archives.expand_archives(spark, table)).count()
-    assert staged.count() == expected_rows
-    assert spark.read.parquet(f"{work}/rejects").count() >= 1
+    assert archives.workbook_rows(staged).count() == expected_rows
+    assert archives.archive_rejects(staged).count() >= 1
     audit = spark.read.parquet(f"{work}/audit").first()
     assert audit["raw_rows"] == expected_rows
     assert audit["raw_rows"] == audit["kept_rows"] + audit["dropped_rows"]

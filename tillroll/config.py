@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 WORK_SUBDIR = "tillroll"
 # Bumped whenever the layout of a job's stored outputs or stream state changes,
 # so a job never resumes from state written in an older layout.
-STATE_LAYOUT = "5"
+STATE_LAYOUT = "6"
 
 
 def checkpoint_root(spark: SparkSession) -> str:

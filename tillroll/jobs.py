@@ -428,9 +428,13 @@ def approx_frequent_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_export_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Invoice lines parsed from the CSV export files; files missing a column are quarantined."""
-    quarantine = work_dir(spark, "export_quarantine", table_path(tables_dir, "export_files"))
-    return _export_csv.read_export_csv(spark, read_export_files(spark, tables_dir), quarantine)
+    """Invoice lines parsed from the CSV export files.
+
+    Files are parsed once, into a stored table under the checkpoint folder that
+    also names the files missing a column (``export_csv.export_rejects``).
+    """
+    target = work_dir(spark, "export_files", table_path(tables_dir, "export_files"))
+    return _export_csv.export_lines(_export_csv.store_export_files(spark, read_export_files(spark, tables_dir), target))
 
 
 def archive_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -441,13 +445,11 @@ def archive_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
 def archive_workbook_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Invoice lines as text from the first workbook of every archive.
 
-    Archives without a workbook are listed by path in a rejects table.
+    Archives are read once, into a stored table under the checkpoint folder that
+    also names those without a workbook (``archives.archive_rejects``).
     """
-    archives_table = table_path(tables_dir, "retail_archives")
-    expanded = _archives.expand_archives(spark, read_retail_archives(spark, tables_dir))
-    rejects = work_dir(spark, "archive_rejects", archives_table)
-    _archives.archive_rejects(expanded).write.mode("overwrite").parquet(rejects)
-    return _archives.workbook_rows(expanded)
+    target = work_dir(spark, "archives", table_path(tables_dir, "retail_archives"))
+    return _archives.workbook_rows(_archives.store_archives(spark, read_retail_archives(spark, tables_dir), target))
 
 
 def stage_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

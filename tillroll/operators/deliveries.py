@@ -2,21 +2,23 @@
 
 A delivery is the set of lines that landed with one (source_file,
 received_at). A file delivered again replaces all lines of its earlier
-deliveries. The merged table is a Parquet table partitioned by a hash group of
-the file name, so a re-delivered file rewrites its own group and no other.
-
-A merge first reduces what came in and what the table holds to the latest
-delivery of each file, and writes the changed groups aside. That copy is the
-merge's log: it is complete before the table is touched, and it is only removed
-once the table has taken it over. When a merge stops halfway, the next one
-starts by taking over the copy that was left, so no line is lost.
+deliveries. The merged table is a Parquet table partitioned by the day on which
+a file first arrived and the merge that brought it. New files therefore only
+add partitions, and a re-delivered file rewrites the one it stands in.
+
+A merge first reduces what came in to the latest delivery of each file and
+writes the changed partitions aside. That copy is the merge's log: it is
+complete before the table is touched, and a note beside it says when the table
+has taken it over. When a merge stops halfway, the next one starts by taking
+over the copies without a note, so no line is lost; a copy that was only partly
+removed has its note and is left alone.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,10 +26,8 @@ from tillroll import fs
 from tillroll.schema import RAW_COLUMNS, RAW_SCHEMA
 
 DELIVERY_KEY = ("source_file", "received_at")
-# Part of the stored layout: a table must keep the number of groups it was begun with.
-FILE_GROUPS = 256
-_TABLE_SCHEMA = T.StructType([*RAW_SCHEMA.fields, T.StructField("file_group", T.IntegerType())])
-_TAKEN_OVER = "_TAKEN_OVER"
+_TABLE_SCHEMA = T.StructType([*RAW_SCHEMA.fields, T.StructField("arrival", T.StringType())])
+_TAKEN_OVER = ".taken-over"
 
 
 def file_delivery_audit(raw: DataFrame) -> DataFrame:
@@ -43,6 +43,11 @@ def file_delivery_audit(raw: DataFrame) -> DataFrame:
     )
 
 
+def latest_arrivals(lines: DataFrame) -> DataFrame:
+    """(source_file, received_at) of each file's latest delivery."""
+    return lines.groupBy("source_file").agg(F.max("received_at").alias("received_at"))
+
+
 def latest_deliveries(lines: DataFrame) -> DataFrame:
     """Only the lines of each source_file's latest delivery, repeats kept.
 
@@ -50,12 +55,7 @@ def latest_deliveries(lines: DataFrame) -> DataFrame:
     semi join on (source_file, received_at), which adaptive execution splits
     when one file is very large.
     """
-    latest = lines.groupBy("source_file").agg(F.max("received_at").alias("received_at"))
-    return lines.join(latest, list(DELIVERY_KEY), "left_semi").select(*lines.columns)
-
-
-def _file_group() -> Column:
-    return F.pmod(F.xxhash64("source_file"), F.lit(FILE_GROUPS)).cast("int").alias("file_group")
+    return lines.join(latest_arrivals(lines), list(DELIVERY_KEY), "left_semi").select(*lines.columns)
 
 
 def merge_deliveries(spark: SparkSession, incoming: DataFrame, table_path: str) -> DataFrame:
@@ -66,38 +66,46 @@ def merge_deliveries(spark: SparkSession, incoming: DataFrame, table_path: str)
     time.
     """
     log = f"{table_path.rstrip('/')}-merges"
-    for left in fs.children(spark, log):
-        if fs.is_committed(spark, left) and not fs.exists(spark, f"{left}/{_TAKEN_OVER}"):
+    logged = fs.children(spark, log)
+    for left in logged:
+        if f"{left}{_TAKEN_OVER}" not in logged and fs.is_committed(spark, left):
             _take_over(spark, left, table_path)
-            fs.write_text(spark, f"{left}/{_TAKEN_OVER}", "")
+            fs.write_text(spark, f"{left}{_TAKEN_OVER}", "")
 
+    merge = uuid.uuid4().hex
+    own_place = F.concat_ws("-", F.col("received_at").cast("date"), F.lit(merge[:12]))
     fresh = latest_deliveries(incoming.select(*RAW_COLUMNS))
     if fs.exists(spark, table_path):
         table = spark.read.schema(_TABLE_SCHEMA).parquet(table_path)
-        held = table.groupBy("source_file").agg(F.max("received_at").alias("held_at"))
-        files = fresh.select(*DELIVERY_KEY).distinct().join(held, "source_file", "left")
-        newer = files.where(F.col("held_at").isNull() | (F.col("received_at") > F.col("held_at"))).select("source_file")
-        groups = newer.select(_file_group()).distinct()
-        kept = table.join(groups, "file_group", "left_semi").join(newer, "source_file", "left_anti")
-        fresh = fresh.join(newer, "source_file", "left_semi").select(*RAW_COLUMNS).unionByName(kept.select(*RAW_COLUMNS))
-
-    changed = f"{log}/{uuid.uuid4().hex}"
+        held = table.groupBy("source_file").agg(F.max("received_at").alias("held_at"), F.max("arrival").alias("held_in"))
+        files = latest_arrivals(incoming).join(held, "source_file", "left")
+        newer = files.where(F.col("held_at").isNull() | (F.col("received_at") > F.col("held_at"))).select("source_file", "held_in")
+        replaced = newer.where(F.col("held_in").isNotNull())
+        places = replaced.select(F.col("held_in").alias("arrival")).distinct()
+        kept = table.join(places, "arrival", "left_semi").join(replaced, "source_file", "left_anti")
+        fresh = fresh.join(newer, "source_file").select(*RAW_COLUMNS, F.coalesce("held_in", own_place).alias("arrival"))
+        fresh = fresh.unionByName(kept.select(*fresh.columns))
+    else:
+        fresh = fresh.withColumn("arrival", own_place)
+
+    changed = f"{log}/{merge}"
     fresh.write.parquet(changed)
     _take_over(spark, changed, table_path)
+    fs.write_text(spark, f"{changed}{_TAKEN_OVER}", "")
     fs.remove_own(spark, changed)
+    fs.remove_own(spark, f"{changed}{_TAKEN_OVER}")
     return read_merged(spark, table_path)
 
 
 def _take_over(spark: SparkSession, changed: str, table_path: str) -> None:
-    """Replace the file groups that `changed` holds; doing it twice gives the same table."""
+    """Replace the partitions that `changed` holds; doing it twice gives the same table."""
     # Sorting by file and invoice spreads a very large file over several tasks.
     (
-        spark.read.schema(RAW_SCHEMA).parquet(changed)
-        .select("*", _file_group())
-        .repartitionByRange("file_group", "source_file", "invoice_no")
+        spark.read.schema(_TABLE_SCHEMA).parquet(changed)
+        .repartitionByRange("arrival", "source_file", "invoice_no")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("file_group")
+        .partitionBy("arrival")
         .parquet(table_path)
     )
 

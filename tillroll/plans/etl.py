@@ -119,27 +119,13 @@ def _write_due(spark: SparkSession, raw: DataFrame, root: str, due: set[str]) ->
 def retail_etl_run(spark: SparkSession, archive_table: DataFrame, work: str) -> DataFrame:
     """Zipped workbooks to the thirteen reports, resumable stage by stage.
 
-    Stages under `work`: ``rejects`` (archives without a workbook),
-    ``staged`` (extracted rows), ``audit`` (raw, kept and dropped counts) and
-    ``reports``. A stage whose output is committed is not run again.
+    Stages under `work`: ``staged`` (extracted rows, and the archives without a
+    workbook as rejected ones), ``audit`` (raw, kept and dropped counts) and
+    ``reports``. A stage whose output is committed is not run again, so every
+    archive is opened once.
     """
-    expanded = None
-
-    def extracted() -> DataFrame:
-        nonlocal expanded
-        if expanded is None:
-            expanded = archives.expand_archives(spark, archive_table)
-        return expanded
-
-    rejects_path = f"{work}/rejects"
-    if not fs.is_committed(spark, rejects_path):
-        archives.archive_rejects(extracted()).write.mode("overwrite").parquet(rejects_path)
-    staged_path = f"{work}/staged"
-    if fs.is_committed(spark, staged_path):
-        staged = spark.read.parquet(staged_path)
-    else:
-        staged = stage_table(spark, archives.workbook_rows(extracted()), staged_path)
-    raw = staged.select(
+    staged = stage_table(spark, archives.expand_archives(spark, archive_table), f"{work}/staged")
+    raw = archives.workbook_rows(staged).select(
         "invoice_no",
         "stock_code",
         "description",

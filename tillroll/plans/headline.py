@@ -24,6 +24,7 @@ from tillroll.operators.ranking import top_k, top_n_per_group
 from tillroll.operators.conform import TYPED_AND_SALES_SQL as _S
 from tillroll.operators.conform import conform_lines
 from tillroll.operators.rollups import sales_rollup
+from tillroll.operators.skewed_join import join_to_one
 
 
 def invoice_count(sales: DataFrame) -> DataFrame:
@@ -171,9 +172,8 @@ def invoices_with_customer_profile(sales: DataFrame) -> DataFrame:
 
     customer_revenue and customer_invoices span all the customer's invoices and
     countries. The profile is aggregated from the invoice-grain rollup, so the
-    join sees one row per invoice rather than per line; adaptive execution
-    broadcasts the profile when it turns out small and splits a hot customer's
-    partition otherwise.
+    join sees one row per invoice rather than per line, and it counts them, so
+    the join can spread an account with very many invoices over several tasks.
     """
     invoices = sales.groupBy("customer_id", "invoice_no", "country").agg(
         money_sum("line_amount").alias("invoice_total")
@@ -181,8 +181,9 @@ def invoices_with_customer_profile(sales: DataFrame) -> DataFrame:
     profile = invoices.groupBy("customer_id").agg(
         money_sum("invoice_total").alias("customer_revenue"),
         F.count_distinct("invoice_no").alias("customer_invoices"),
+        F.count(F.lit(1)).alias("rows"),
     )
-    return invoices.join(profile, "customer_id").orderBy(
+    return join_to_one(invoices, profile, "customer_id", "rows").orderBy(
         F.desc("customer_revenue"),
         F.asc_nulls_last("customer_id"),
         F.asc_nulls_last("invoice_no"),

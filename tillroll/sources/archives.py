@@ -5,7 +5,8 @@ Every archive is opened inside a ``mapInPandas`` task with the standard
 archive or more. The workbook is the first member (in stored order) whose
 name ends in ``.xlsx``; its first sheet in workbook order is streamed with
 ``iterparse`` and turned into text cells the way a spreadsheet-to-CSV
-conversion writes them. Archives without a workbook yield one reject row.
+conversion writes them. Archives without a workbook yield one reject row, so
+one stored parse answers both what was read and what was refused.
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schema import BUSINESS_COLUMNS, EXPORT_HEADERS
-from tillroll.sources.landed import spread_files
+from tillroll.sources.landed import spread_files, store_parsed
 
 WORKBOOK_SUFFIX = ".xlsx"
 
@@ -235,6 +236,11 @@ def expand_archives(spark: SparkSession, archives: DataFrame) -> DataFrame:
     return listing.mapInPandas(_workbook_batches, ROWS_SCHEMA)
 
 
+def store_archives(spark: SparkSession, archives: DataFrame, path: str) -> DataFrame:
+    """Expand the archives once and store rows and rejects together at `path`."""
+    return store_parsed(expand_archives(spark, archives), path)
+
+
 def workbook_rows(expanded: DataFrame) -> DataFrame:
     """The invoice-line rows of archives that hold a workbook."""
     return expanded.where(~F.col("rejected")).drop("rejected")

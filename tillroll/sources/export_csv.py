@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schema import BUSINESS_COLUMNS, EXPORT_HEADERS
-from tillroll.sources.landed import spread_files
+from tillroll.sources.landed import spread_files, store_parsed
 
 PARSED_SCHEMA = (
     "file_path string, record_no int, "
@@ -96,9 +96,6 @@ def export_rejects(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("missing_columns").isNotNull()).select("file_path", "missing_columns")
 
 
-def read_export_csv(spark: SparkSession, files: DataFrame, quarantine_path: str | None = None) -> DataFrame:
-    """Invoice lines of the export files; rejected files are written to `quarantine_path`."""
-    parsed = parse_export_files(spread_files(spark, files))
-    if quarantine_path is not None:
-        export_rejects(parsed).write.mode("overwrite").parquet(quarantine_path)
-    return export_lines(parsed)
+def store_export_files(spark: SparkSession, files: DataFrame, path: str) -> DataFrame:
+    """Parse the export files once and store lines and rejects together at `path`."""
+    return store_parsed(parse_export_files(spread_files(spark, files)), path)
