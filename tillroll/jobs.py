@@ -23,6 +23,8 @@ from tillroll.plans import modelling as _modelling
 from tillroll.plans import products as _products
 from tillroll.plans import quality as _quality
 from tillroll.plans import etl as _etl
+from tillroll.plans import returns as _returns
+from tillroll.plans import revisions as _revisions
 from tillroll.sinks import reports as _reports
 from tillroll.sources import archives as _archives
 from tillroll.sources import export_csv as _export_csv
@@ -31,6 +33,7 @@ from tillroll.sources.landed import (
     read_export_files,
     read_invoice_lines,
     read_retail_archives,
+    store_table,
     table_path,
 )
 
@@ -216,6 +219,16 @@ def upsert_file_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _deliveries.merge_deliveries(spark, _raw(spark, tables_dir), target)
 
 
+def revenue_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Revenue per sales month as known at the end of every month, with the change since."""
+    return _revisions.revenue_revisions(_raw(spark, tables_dir))
+
+
+def redelivery_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lines that a repeated delivery of a file added or withdrew."""
+    return _revisions.redelivery_changes(_raw(spark, tables_dir))
+
+
 # Returns
 
 
@@ -234,6 +247,16 @@ def returns_without_sale(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _products.returns_without_sale(conform_lines(spark, tables_dir))
 
 
+def returns_matched_to_purchases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Purchases per customer and product with the units returned from them, latest purchases first.
+
+    The matching is stored under the checkpoint folder, where it also lists the
+    returned units that no purchase covers (``returns.uncovered_returns``).
+    """
+    target = work_dir(spark, "matched_returns", table_path(tables_dir, "invoice_lines"))
+    return _returns.purchases(store_table(_returns.match_returns(conform_lines(spark, tables_dir)), target))
+
+
 # Calendar
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schema import BUSINESS_COLUMNS, EXPORT_HEADERS
-from tillroll.sources.landed import spread_files, store_parsed
+from tillroll.sources.landed import spread_files, store_table
 
 WORKBOOK_SUFFIX = ".xlsx"
 
@@ -238,7 +238,7 @@ def expand_archives(spark: SparkSession, archives: DataFrame) -> DataFrame:
 
 def store_archives(spark: SparkSession, archives: DataFrame, path: str) -> DataFrame:
     """Expand the archives once and store rows and rejects together at `path`."""
-    return store_parsed(expand_archives(spark, archives), path)
+    return store_table(expand_archives(spark, archives), path)
 
 
 def workbook_rows(expanded: DataFrame) -> DataFrame:

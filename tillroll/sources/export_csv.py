@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.schema import BUSINESS_COLUMNS, EXPORT_HEADERS
-from tillroll.sources.landed import spread_files, store_parsed
+from tillroll.sources.landed import spread_files, store_table
 
 PARSED_SCHEMA = (
     "file_path string, record_no int, "
@@ -98,4 +98,4 @@ def export_rejects(parsed: DataFrame) -> DataFrame:
 
 def store_export_files(spark: SparkSession, files: DataFrame, path: str) -> DataFrame:
     """Parse the export files once and store lines and rejects together at `path`."""
-    return store_parsed(parse_export_files(spread_files(spark, files)), path)
+    return store_table(parse_export_files(spread_files(spark, files)), path)

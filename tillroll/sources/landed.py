@@ -30,14 +30,14 @@ def spread_files(spark: SparkSession, df: DataFrame) -> DataFrame:
     return df.repartition(max(spark.sparkContext.defaultParallelism, df.rdd.getNumPartitions()))
 
 
-def store_parsed(parsed: DataFrame, path: str) -> DataFrame:
-    """Store what a per-file parse found at `path`, replacing it, and read it back.
+def store_table(made: DataFrame, path: str) -> DataFrame:
+    """Store a result at `path`, replacing it, and read it back.
 
     Rows and rejects come from the same parse: whoever needs either, or both,
     filters the stored table instead of parsing the files again.
     """
-    parsed.write.mode("overwrite").parquet(path)
-    return parsed.sparkSession.read.schema(parsed.schema).parquet(path)
+    made.write.mode("overwrite").parquet(path)
+    return made.sparkSession.read.schema(made.schema).parquet(path)
 
 
 def read_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
