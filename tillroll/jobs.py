@@ -23,8 +23,10 @@ from tillroll.plans import modelling as _modelling
 from tillroll.plans import products as _products
 from tillroll.plans import quality as _quality
 from tillroll.plans import etl as _etl
+from tillroll.plans import history as _history
 from tillroll.plans import returns as _returns
 from tillroll.plans import revisions as _revisions
+from tillroll.plans import similarity as _similarity
 from tillroll.sinks import reports as _reports
 from tillroll.sources import archives as _archives
 from tillroll.sources import export_csv as _export_csv
@@ -401,6 +403,11 @@ def product_association_rules(spark: SparkSession, tables_dir: str) -> DataFrame
     return _products.product_association_rules(_sales(spark, tables_dir))
 
 
+def similar_products_jaccard(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each product, the five bought by the most similar set of customers."""
+    return _similarity.similar_products(_sales(spark, tables_dir))
+
+
 # Models
 
 
@@ -475,6 +482,19 @@ def archive_workbook_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _archives.workbook_rows(_archives.store_archives(spark, read_retail_archives(spark, tables_dir), target))
 
 
+def consolidated_sales_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales from landed and club lines, CSV exports and workbooks, each account under one number.
+
+    Stored under the checkpoint folder, next to the counts of lines read, kept
+    and dropped per source and the files that were refused.
+    """
+    root = work_dir(spark, "sales_history", tables_dir)
+    return _history.consolidate(
+        spark, _raw(spark, tables_dir), read_invoice_lines(spark, tables_dir, "club_lines"), read_export_files(spark, tables_dir),
+        read_retail_archives(spark, tables_dir), root,
+    ).lines
+
+
 def stage_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The landed lines staged once as Parquet and read back; reused when committed."""
     target = work_dir(spark, "staged_lines", table_path(tables_dir, "invoice_lines"))

@@ -40,9 +40,12 @@ def store_table(made: DataFrame, path: str) -> DataFrame:
     return made.sparkSession.read.schema(made.schema).parquet(path)
 
 
-def read_invoice_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Landed invoice lines: eight text columns, source_file and received_at."""
-    df = spark.read.parquet(table_path(tables_dir, "invoice_lines"))
+def read_invoice_lines(spark: SparkSession, tables_dir: str, table: str = "invoice_lines") -> DataFrame:
+    """Landed invoice lines: eight text columns, source_file and received_at.
+
+    `club_lines`, the lines of the members' shop, have the same columns.
+    """
+    df = spark.read.parquet(table_path(tables_dir, table))
     return df.select(
         *[c for c in RAW_COLUMNS if c != "received_at"],
         F.col("received_at").cast("timestamp_ntz").alias("received_at"),
