@@ -24,6 +24,7 @@ from tillroll.plans import products as _products
 from tillroll.plans import quality as _quality
 from tillroll.plans import etl as _etl
 from tillroll.plans import history as _history
+from tillroll.plans import recommendations as _recommendations
 from tillroll.plans import returns as _returns
 from tillroll.plans import revisions as _revisions
 from tillroll.plans import similarity as _similarity
@@ -431,6 +432,16 @@ def customer_segments_kmeans(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _modelling.customer_segments_kmeans(_sales(spark, tables_dir))
 
 
+def product_recommendations_als(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten products for each member of the club shop, learnt from what members bought.
+
+    Members return and keep to the kinds of products they like, which is what
+    the factors learn; one-off invoices of the main shop would only add noise.
+    """
+    sales = _conform.sales_from_raw(read_invoice_lines(spark, tables_dir, "club_lines"))
+    return _recommendations.recommend_products(_recommendations.purchase_counts(sales))
+
+
 # Approximate
 
 
