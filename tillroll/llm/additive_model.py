@@ -26,6 +26,7 @@ SAMPLE_ROWS = 20_000
 ROUNDS, PAIR_ROUNDS, RATE = 150, 80, 0.15
 BINS, PAIR_BINS, PAIRS = 64, 8, 8
 RIDGE = 1.0
+N_FEATURES = 11
 
 
 def text_features(s: LineStats) -> np.ndarray:
@@ -195,7 +196,7 @@ def train_on(featured: DataFrame, labels: DataFrame, doc_id: str = "doc_id", sam
     chosen = labelled_sample(labels, doc_id, sample).withColumnRenamed(doc_id, "doc_id")
     rows = featured.join(F.broadcast(chosen), "doc_id").select("doc_id", "quality", "features").toPandas()
     rows = rows.assign(key=[tuple(f) for f in rows["features"]]).sort_values(["doc_id", "key"]).drop_duplicates("doc_id")
-    x = np.array(rows["key"].tolist(), float).reshape(len(rows), -1)
+    x = np.array(rows["key"].tolist(), float).reshape(len(rows), N_FEATURES)
     return fit_additive_model(x, rows["quality"].to_numpy(float))
 
 
@@ -224,7 +225,8 @@ def score_quality(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", te
 
     Returns doc_id, held_out, score (0 to 1, higher: more likely good) and
     predicted (1 from `threshold` on). Null and empty texts get a score from
-    their zero counts like any other; repeated rows are each scored.
+    their zero counts like any other; repeated rows are each scored, and an
+    empty table gives an empty result.
     """
     featured = materialise(_featured(docs, doc_id, text), "features")
     scored = score_features(featured, ["doc_id"], train_on(featured, labels, doc_id))

@@ -8,9 +8,7 @@ cell (one label, one reference) stand in order of their angle, so the rows
 whose interval meets a wanted range of scores are one window, and only windows
 are scored, in whole numbers. The bounds allow for rounding and never lose a row.
 
-Rows are dealt over shelves of bounded size by a hash of their id, so neither a
-common label nor a crowd of equal vectors makes a shelf long; anchors visit
-all shelves and bring along what they need.
+Rows stand on shelves of bounded size, and anchors visit all shelves.
 """
 
 from __future__ import annotations
@@ -23,14 +21,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.storage import materialise
-from tillroll.llm.vectors import all_below, matrices
+from tillroll.llm.vectors import all_below, matrices, packed_rows, search_shelves
 
 REFERENCES, SAMPLE_ROWS = 16, 1024
 LARGEST_ENTRY = 2.0**12  # at a scale of 256 and up to 8,192 entries, doubles then hold every score exactly
-SHELF_BYTES = 64 << 20
-ANCHORS_AT_ONCE, ROWS_AT_ONCE = 512, 4096
+ROWS_AT_ONCE = 4096
 SLACK = 1e-6  # radians; far above the error of a computed angle
 TINY = 1e-200
+ORDER = ["label", "cell", "angle", "id", "numbers"]
 
 
 def choose_references(rows: DataFrame, references: int = REFERENCES) -> np.ndarray:
@@ -73,10 +71,6 @@ def build_index(rows: DataFrame, references: np.ndarray, scale: int) -> DataFram
     return kept.mapInArrow(run, f"id long, label {label}, asks boolean, cell int, angle double, numbers binary")
 
 
-def _matrix(numbers: pa.Array) -> np.ndarray:
-    return np.array([np.frombuffer(v, "<i4") for v in numbers.to_pylist()], float)
-
-
 class Shelf:
     """The rows of one shelf, in cells by label and reference and in order of their angle."""
 
@@ -85,7 +79,7 @@ class Shelf:
         once = np.sort(np.unique(ids, return_index=True)[1])  # rows that repeat an id count once
         self.ids = ids[once]
         rows = rows.take(pa.array(once))
-        self.numbers = _matrix(rows["numbers"].combine_chunks())
+        self.numbers = packed_rows(rows["numbers"].combine_chunks()).astype(float)
         self.norms = np.sqrt((self.numbers**2).sum(1))
         self.angles = rows["angle"].to_numpy()
         cells = rows["cell"].to_numpy()
@@ -193,34 +187,6 @@ def nearest_in_ranges(shelf: Shelf, labels: list, numbers: np.ndarray, angles: n
     return best
 
 
-def _over_shelves(index: DataFrame, anchors: DataFrame, entries: int, search, result: str) -> DataFrame:
-    """Bring all anchors to every shelf of rows and yield what search(shelf, anchor batch) finds.
-
-    One shelf is one partition: its rows come first and stay, in the order of
-    their cells; anchors follow in batches.
-    """
-    spark = index.sparkSession
-    shelves = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-index.count() * 8 * entries // SHELF_BYTES))
-    dealt = index.select(F.pmod(F.xxhash64("id"), F.lit(shelves)).cast("int").alias("shelf"), F.lit(False).alias("asks"), *index.drop("asks").columns)
-    visits = anchors.select(F.explode(F.sequence(F.lit(0), F.lit(shelves - 1))).alias("shelf"), F.lit(True).alias("asks"), "*")
-    together = dealt.unionByName(visits, allowMissingColumns=True)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: list[pa.RecordBatch] = []
-        shelf = None
-        for batch in batches:
-            first = int(np.searchsorted(batch.column("asks").to_numpy(zero_copy_only=False), True))
-            if first:
-                held.append(batch.slice(0, first))
-            if first < batch.num_rows and held:
-                shelf, held = Shelf(pa.Table.from_batches(held)), []
-            for at in range(first, batch.num_rows if shelf else first, ANCHORS_AT_ONCE):
-                yield from search(shelf, batch.slice(at, ANCHORS_AT_ONCE))
-
-    order = ["asks", "label", "cell", "angle", "id", "numbers"]
-    return together.repartitionById(shelves, "shelf").sortWithinPartitions(*order).mapInArrow(run, result)
-
-
 def mine_negatives(
     vectors: DataFrame,
     is_anchor: Column,
@@ -260,18 +226,18 @@ def mine_negatives(
         return angles_to(numbers, references) if len(references) else np.zeros((len(numbers), 1))
 
     def find_positives(shelf: Shelf, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        ids, numbers = batch.column("id").to_numpy(), _matrix(batch.column("numbers"))
+        ids, numbers = batch.column("id").to_numpy(), packed_rows(batch.column("numbers")).astype(float)
         best = nearest_of_label(shelf, batch.column("label").to_pylist(), ids, numbers, angles_of(numbers), positives)
         yield pa.RecordBatch.from_arrays(list(map(pa.array, (ids[best.search], best.ids, best.scores))), ["id", "positive_id", "positive_score"])
 
-    near = _over_shelves(index, anchors, references.shape[1], find_positives, "id long, positive_id long, positive_score long")
+    near = search_shelves(index, anchors, references.shape[1], ORDER, Shelf, find_positives, "id long, positive_id long, positive_score long")
     place = F.row_number().over(Window.partitionBy("id").orderBy(F.desc("positive_score"), "positive_id"))
     chosen = near.withColumn("place", place).where((F.col("place") <= positives) & (F.col("positive_score") >= 0))
     listed = chosen.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("positive_id", "positive_score"))).alias("positives"))
     asking = materialise(anchors.join(listed, "id"), "anchors")
 
     def find_negatives(shelf: Shelf, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        ids, numbers, given = batch.column("id").to_numpy(), _matrix(batch.column("numbers")), batch.column("positives").to_pylist()
+        ids, numbers, given = batch.column("id").to_numpy(), packed_rows(batch.column("numbers")).astype(float), batch.column("positives").to_pylist()
         known = [[(p["positive_id"], p["positive_score"]) for p in own] + [(0, -1)] * (positives - len(own)) for own in given]
         wanted = np.array(known, np.int64).reshape(len(ids), positives, 2)
         score = wanted[:, :, 1]
@@ -283,7 +249,7 @@ def mine_negatives(
         yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["anchor_id", "positive_id", "negative_id", "positive_score", "negative_score"])
 
     result = "anchor_id long, positive_id long, negative_id long, positive_score long, negative_score long"
-    found = _over_shelves(index, asking, references.shape[1], find_negatives, result)
+    found = search_shelves(index, asking, references.shape[1], ORDER, Shelf, find_negatives, result)
     rank = F.row_number().over(Window.partitionBy("anchor_id", "positive_id").orderBy(F.desc("negative_score"), "negative_id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= negatives).select(
         "anchor_id", "positive_id", "rank", "negative_id", "positive_score", "negative_score"

@@ -26,9 +26,14 @@ _ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x
 _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 # Weak parts: a long string that mixes letters of both cases with digits, a login name, a service address.
-_KEY = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*[0-9])(?=[^a-z\s]*[a-z])(?=[^A-Z\s]*[A-Z])[A-Za-z0-9+/_=-]{20,}")
+_KEY = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+_MIXED = [re.compile(r"[0-9]"), re.compile(r"[a-z]"), re.compile(r"[A-Z]")]
 _IDENTITY = re.compile(r"""(?:user(?:name)?|login|client_?id|account_?id)["']?\x20*[:=]\x20*["']?[^\s"',;]{3,}""", re.I | re.A)
-_ENDPOINT = re.compile(r"(?:[a-z][a-z0-9+.-]*://[^\s\"'<>]+|(?<![\w.])[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+:[0-9]{2,5}(?![0-9]))")
+_ADDRESS = re.compile(r"://[^\s\"'<>]+")
+_PORT = re.compile(r":[0-9]{2,5}(?![0-9])")
+_SCHEME_LETTERS = "abcdefghijklmnopqrstuvwxyz0123456789+.-"
+_HOST_LETTERS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789.-"
+_HOST = re.compile(r"(?<![\w.])[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 # True for every text that can hold a base secret or a weak key; all others have no spans.
 _WORTH = (
     r"[0-9a-f]{16}|AKIA[A-Z0-9]{14}|(?i:passw|secret|token|api_?key)"
@@ -40,6 +45,48 @@ def _intervals(pattern: re.Pattern, text: str) -> list[tuple[int, int]]:
     return [m.span() for m in pattern.finditer(text)]
 
 
+def _keys(text: str) -> list[tuple[int, int]]:
+    """Long strings that mix digits with letters of both cases."""
+    return [m.span() for m in _KEY.finditer(text) if all(kind.search(m[0]) for kind in _MIXED)]
+
+
+def _endpoints(text: str) -> list[tuple[int, int]]:
+    """Addresses with a scheme, and host names with a port.
+
+    Their telling parts, "://" and the port, come last. So these are found
+    first, and what belongs to them is read backwards from there; a long run
+    without them is passed once.
+    """
+    found, done, at = [], 0, text.find("://")
+    while at >= 0:
+        before = text[done:at]
+        scheme = before[len(before.rstrip(_SCHEME_LETTERS)) :]
+        letter, rest = _MIXED[1].search(scheme), _ADDRESS.match(text, at)
+        done = at + 3
+        if letter and rest:
+            found.append((at - len(scheme) + letter.start(), rest.end()))
+            done = rest.end()
+        at = text.find("://", done)
+    done = 0
+    for m in _PORT.finditer(text):
+        before = text[done : m.start()]
+        host = m.start() - len(before) + len(before.rstrip(_HOST_LETTERS))
+        # Host names hold no two dots in a row, and one character more is read to see what stands before.
+        host = max(host, text.rfind("..", host, m.start()) + 1)
+        done = m.start() + 1
+        for start in (host, text.find("-", host, m.start()) + 1 or m.start()):
+            if _HOST.fullmatch(text, start, m.start()):
+                found.append((start, m.end()))
+                done = m.end()
+                break
+    found.sort(key=lambda s: (s[0], -s[1]))
+    kept: list[tuple[int, int]] = []
+    for span in found:
+        if not kept or span[0] >= kept[-1][1]:
+            kept.append(span)
+    return kept
+
+
 def _joined(parts: np.ndarray, others: np.ndarray, breaks: np.ndarray) -> np.ndarray:
     """Which intervals have one of `others` in the same paragraph."""
     if not len(parts) or not len(others):
@@ -58,14 +105,14 @@ def find_credentials(text: str) -> list[tuple[int, int, int]]:
     access = [s for s in _intervals(_ACCESS, text) if s[1] - s[0] >= 18]
     found = [assign, access, _intervals(_HEX, text)]
     strong = np.array([s for spans in found for s in spans], np.int64).reshape(-1, 2)
-    keys = np.array(_intervals(_KEY, text), np.int64).reshape(-1, 2)
+    keys = np.array(_keys(text), np.int64).reshape(-1, 2)
     if len(keys) and len(strong):  # a key inside a span that is reported anyway is no new find
         order = strong[np.argsort(strong[:, 0], kind="stable")]
         at = np.searchsorted(order[:, 0], keys[:, 1], side="left")
         keys = keys[(at == 0) | (np.maximum.accumulate(order[:, 1])[at - 1] <= keys[:, 0])]
     if len(strong) or len(keys):
         names = np.array(_intervals(_IDENTITY, text), np.int64).reshape(-1, 2)
-        places = np.array(_intervals(_ENDPOINT, text), np.int64).reshape(-1, 2)
+        places = np.array(_endpoints(text), np.int64).reshape(-1, 2)
         breaks = np.array([m.start() for m in re.finditer(r"\n[ \t\r]*\n", text)], np.int64)
         ids = np.array(access, np.int64).reshape(-1, 2)
         keys = keys[_joined(keys, np.concatenate([names, places, ids]), breaks)]
@@ -82,7 +129,9 @@ def scan_credentials(docs: DataFrame, keep: list[str], text: str = "text") -> Da
     """The kept columns as struct `row` and `result.spans`, the credentials of each whole text.
 
     Spans are (kind, start, end) in order of start, then kind as in KINDS;
-    positions are code points, the end exclusive. Null and empty texts have none.
+    positions are code points, the end exclusive. Null and empty texts have none;
+    repeated rows are each scanned, and an empty table gives an empty result.
+    The time for a text grows with its length.
     """
     return map_texts(docs, keep, text, SPANS, lambda: lambda texts: [_span_array(_spans_of(texts))])
 

@@ -14,15 +14,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, BooleanType, DoubleType, LongType, StructType
 
 from tillroll.llm.line_stats import LineStats, line_stats
 from tillroll.llm.texts import WordHashes, map_texts
 
 MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
-SAMPLE_TEXTS = 4000
-SEQUENCE_LINES = 60
+SAMPLE_TEXTS, SAMPLE_SEQUENCES = 4000, 6000
+SEQUENCE_LINES = 20
 KEEP_SHARE = 0.5
 
 
@@ -93,40 +93,36 @@ def content_lines(model: LineModel, features: np.ndarray, text_of: np.ndarray) -
     return labels
 
 
-def fit_line_model(features: np.ndarray, lengths: np.ndarray, labels: np.ndarray, steps: int = 250) -> LineModel:
+def fit_line_model(features: np.ndarray, lengths: np.ndarray, labels: np.ndarray, steps: int = 150) -> LineModel:
     """Maximise the likelihood of line labels (1: content) with a small ridge penalty.
 
-    `features` holds the lines of all texts in order and `lengths` the lines of each text.
+    `features` holds the lines of all sequences in order and `lengths` the lines of each.
     """
     if len(labels) == 0 or labels.min() == labels.max():
         return LineModel.blank()
-    n, longest = len(lengths), int(lengths.max())
-    row = np.repeat(np.arange(n), lengths)
-    col = np.arange(len(row)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    x = np.zeros((longest, n, features.shape[1]))
-    x[col, row] = features
-    y = np.zeros((longest, n), np.int64)
-    y[col, row] = labels
-    live = np.arange(longest)[:, None] < lengths[None]
-    pair = live[1:, :, None, None] & ((y[:-1, :, None, None] == np.arange(2)[:, None]) & (y[1:, :, None, None] == np.arange(2)))
-    seen_w = (x * (y * live)[..., None]).sum((0, 1))
-    seen_m = pair.sum((0, 1)).astype(float)
+    n, first = len(lengths), np.cumsum(lengths) - lengths
+    sequence = np.repeat(np.arange(n), lengths)
+    follows = np.flatnonzero(np.arange(len(sequence)) > first[sequence])  # lines with one before them
+    longest_first = np.argsort(-lengths, kind="stable")
+    alive = [first[longest_first[: int((lengths > t).sum())]] + t for t in range(int(lengths.max()))]  # the t-th line of each sequence that has one
+    seen_w = features.T @ labels
+    seen_m = np.bincount(2 * labels[follows - 1] + labels[follows], minlength=4).reshape(2, 2).astype(float)
     w, m = np.zeros(features.shape[1]), np.zeros((2, 2))
     speed = [np.zeros_like(w), np.zeros_like(m)]
     scale = [np.full_like(w, 1e-8), np.full_like(m, 1e-8)]
     for step in range(1, steps + 1):
-        local = np.stack([np.zeros((longest, n)), x @ w], -1)
-        ahead, back = np.zeros((longest, n, 2)), np.zeros((longest, n, 2))
-        ahead[0] = local[0]
-        for t in range(1, longest):
-            ahead[t] = np.where(live[t][:, None], local[t] + np.logaddexp.reduce(ahead[t - 1][:, :, None] + m[None], axis=1), ahead[t - 1])
-        for t in range(longest - 2, -1, -1):
-            on = np.logaddexp.reduce(m[None] + (local[t + 1] + back[t + 1])[:, None, :], axis=2)
-            back[t] = np.where(live[t + 1][:, None], on, 0)
-        total = np.logaddexp.reduce(ahead[-1], axis=1)
-        mean = np.exp(ahead[..., 1] + back[..., 1] - total) * live
-        joint = np.exp(ahead[:-1, :, :, None] + m + (local[1:] + back[1:])[:, :, None, :] - total[None, :, None, None]) * live[1:, :, None, None]
-        slope = [(seen_w - (x * mean[..., None]).sum((0, 1))) / n - 1e-3 * w, (seen_m - joint.sum((0, 1))) / n - 1e-2 * m]
+        local = np.column_stack([np.zeros(len(features)), features @ w])
+        ahead, back = local.copy(), np.zeros_like(local)
+        for at in alive[1:]:
+            before = ahead[at - 1]
+            ahead[at] += np.logaddexp(before[:, :1] + m[0], before[:, 1:] + m[1])
+        for at in alive[:0:-1]:
+            after = local[at] + back[at]
+            back[at - 1] = np.logaddexp(after[:, :1] + m[:, 0], after[:, 1:] + m[:, 1])
+        total = np.logaddexp.reduce(ahead[first + lengths - 1], axis=1)[sequence]
+        mean = np.exp(ahead[:, 1] + back[:, 1] - total)
+        joint = np.exp(ahead[follows - 1][:, :, None] + m + (local + back)[follows][:, None, :] - total[follows][:, None, None])
+        slope = [(seen_w - features.T @ mean) / n - 1e-3 * w, (seen_m - joint.sum(0)) / n - 1e-2 * m]
         for k, value in enumerate((w, m)):
             speed[k] = 0.9 * speed[k] + 0.1 * slope[k]
             scale[k] = 0.99 * scale[k] + 0.01 * slope[k] ** 2
@@ -134,12 +130,31 @@ def fit_line_model(features: np.ndarray, lengths: np.ndarray, labels: np.ndarray
     return LineModel(w, m)
 
 
-def train_line_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", sample: int = SAMPLE_TEXTS) -> LineModel:
+def join_sequences(good: list[np.ndarray], bad: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lines, lengths and labels of sequences that switch from good to bad lines or back, as fit_line_model takes them.
+
+    Labels are known per text only, but pages mix both; so each good sequence is
+    joined with a bad one, in turns before and after it. What is left of the
+    commoner kind stays alone.
+    """
+    rows, lengths, labels = [], [], []
+    for k in range(max(len(good), len(bad))):
+        parts = [(own[k], label) for own, label in ((good, 1), (bad, 0)) if k < len(own)][:: 1 if k % 2 else -1]
+        rows += [part for part, _ in parts]
+        labels += [np.full(len(part), label, np.int64) for part, label in parts]
+        lengths.append(sum(len(part) for part, _ in parts))
+    return np.concatenate([np.empty((0, N_FEATURES)), *rows]), np.array(lengths, np.int64), np.concatenate([np.empty(0, np.int64), *labels])
+
+
+def train_line_model(
+    docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", sample: int = SAMPLE_TEXTS, sequences: int = SAMPLE_SEQUENCES
+) -> LineModel:
     """Fit the labeller on at most `sample` labelled texts, chosen by a hash of their id.
 
     `labels` has the document id and `quality` (1 good, 0 bad); the lines of a
-    text share its label. All lines count; a text of over SEQUENCE_LINES lines
-    is learnt as several sequences, so one long text doesn't widen the fit for all.
+    text share its label. Whole texts are cut into runs of SEQUENCE_LINES lines, of
+    which at most `sequences` are learnt, again by a hash. Without texts of both
+    kinds, or with empty tables, every line counts as content.
     """
     chosen = (
         labels.where(F.col("quality").isin(0, 1) & F.col(doc_id).isNotNull())
@@ -147,7 +162,7 @@ def train_line_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
         .orderBy(F.xxhash64(doc_id), doc_id).limit(sample)
     )
     found = docs.select(F.col(doc_id), F.col(text)).join(F.broadcast(chosen), doc_id)
-    result = StructType().add("features", ArrayType(ArrayType(DoubleType())))
+    result = StructType().add("runs", ArrayType(BinaryType()))
 
     def compute():
         hashes = WordHashes()
@@ -156,17 +171,16 @@ def train_line_model(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id",
             stats = line_stats(texts, hashes)
             rows = line_features(stats)
             cut = np.searchsorted(stats.text_of, np.arange(len(texts) + 1))
-            return [pa.array([rows[a:b].tolist() for a, b in zip(cut, cut[1:])], pa.list_(pa.list_(pa.float64())))]
+            runs = [[rows[i : min(i + SEQUENCE_LINES, b)].tobytes() for i in range(a, b, SEQUENCE_LINES)] for a, b in zip(cut, cut[1:])]
+            return [pa.array(runs, pa.list_(pa.binary()))]
 
         return block
 
     made = map_texts(found, [doc_id, "_quality"], text, result, compute)
-    rows = made.select(F.col(f"row.{doc_id}").alias("id"), "row._quality", "result.features").where(F.size("features") > 0).toPandas()
-    rows = rows.sort_values("id", kind="stable").drop_duplicates("id")
-    lengths = np.array([len(f) for f in rows["features"]], np.int64)
-    stacked = np.array([line for f in rows["features"] for line in f], float).reshape(-1, N_FEATURES)
-    sequences = np.array([min(SEQUENCE_LINES, n - start) for n in lengths for start in range(0, n, SEQUENCE_LINES)], np.int64)
-    return fit_line_model(stacked, sequences, np.repeat(rows["_quality"].to_numpy(np.int64), lengths))
+    runs = made.select(F.col(f"row.{doc_id}").alias("id"), F.col("row._quality").alias("quality"), F.posexplode("result.runs").alias("at", "run"))
+    drawn = runs.orderBy(F.xxhash64("id", "at"), "id", "at", "run").limit(sequences).select("quality", "run").collect()
+    of = lambda label: [np.frombuffer(r.run).reshape(-1, N_FEATURES) for r in drawn if r.quality == label]
+    return fit_line_model(*join_sequences(of(1), of(0)))
 
 
 RULES = (
@@ -183,7 +197,8 @@ def apply_quality_rules(docs: DataFrame, model: LineModel, keep: list[str], text
     A text fails the fixed rules with fewer than MIN_WORDS words or with over
     MAX_REPEATED_PERCENT percent of its words in repeated five-word windows.
     Others are kept when at least KEEP_SHARE of their words stand in content
-    lines. A null or empty text has no words and fails.
+    lines. A null or empty text has no words and fails; repeated rows are each
+    judged, and an empty table gives an empty result.
     """
 
     def compute():

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -12,10 +14,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 1 << 20
 KNOWN_WORDS = 400_000
 
 
+def release_memory() -> None:
+    """Give what a finished task held back to the system.
+
+    Spark keeps Python workers for later tasks; without this, each would keep
+    the most that any of its tasks ever needed.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim is not None:
+        trim(0)
+
+
+def releasing(run: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """The same function on batches, followed by `release_memory`."""
+
+    def run_and_release(*args) -> Iterator:
+        yield from run(*args)
+        release_memory()
+
+    return run_and_release
+
+
 class WordHashes(dict):
     """64-bit hashes of words, remembered for the words seen lately."""
 
@@ -91,4 +116,4 @@ def map_texts(
                 at += len(block)
 
     schema = StructType().add("row", rows.schema["row"].dataType, False).add("result", result, False)
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(releasing(run), schema)

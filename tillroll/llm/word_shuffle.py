@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructType
 
+from tillroll.llm.texts import releasing
+
 Split = Callable[[bytes], list[bytes]]
 Encoder = Callable[[list[bytes]], list[list[int]]]
 
@@ -167,9 +169,9 @@ def encode_by_distinct_word(docs: DataFrame, doc_id: str, text: str, split: Spli
             yield pa.RecordBatch.from_arrays([block["texts"][i].values, pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))], ["doc_id", "ids"])
 
     return (
-        source.mapInArrow(number_words, schema)
+        source.mapInArrow(releasing(number_words), schema)
         .repartition("route")
-        .mapInArrow(encode_words, schema)
+        .mapInArrow(releasing(encode_words), schema)
         .groupBy("block")
         .applyInArrow(put_together, StructType().add("doc_id", id_type).add("ids", ArrayType(IntegerType())))
     )
