@@ -29,11 +29,12 @@ from pyspark.sql.types import BinaryType, IntegerType, LongType, StructType
 
 from tillroll.llm.components import connected_components
 from tillroll.llm.storage import materialise, materialise_in_order, number_within
-from tillroll.llm.texts import WordHashes, blocks_of, map_texts, window_hashes
+from tillroll.llm.texts import WordHashes, blocks_of, map_texts, releasing, window_hashes
 
 WORDS = 5
 PARTS = 64  # at least; longer texts get more, about one for eight shingles
 COUNTED = 4_000_000  # shingles that a task counts together
+SLICES = 16  # of the shingles counted together, one at a time
 COMMON_HERE = 3  # texts of one count that must share a shingle for it to be reported
 COMMON_SHINGLES = 200_000
 WIDE_REGION = 4096
@@ -88,10 +89,14 @@ def _describe(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
     def made(*columns: pa.Array) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([c.cast(t) for c, t in zip(columns, (columns[0].type, pa.int32(), pa.int64(), pa.binary()))], schema.names)
 
-    def shared(sets: dict[int, np.ndarray], ids: pa.DataType) -> pa.RecordBatch:
-        values, counts = np.unique(np.concatenate([np.empty(0, np.uint64), *sets.values()]), return_counts=True)
-        common = counts >= COMMON_HERE
-        return made(pa.nulls(common.sum(), ids), pa.array(counts[common]), pa.array(values[common].view(np.int64)), pa.nulls(common.sum()))
+    def shared(sets: list[np.ndarray], ids: pa.DataType) -> Iterator[pa.RecordBatch]:
+        # The sets are sorted, so one slice of the hash space after the other can be counted in little memory.
+        edges = np.arange(1, SLICES, dtype=np.uint64) * np.uint64(2**64 // SLICES)
+        cuts = [[0, *np.searchsorted(s, edges), len(s)] for s in sets]
+        for k in range(SLICES):
+            values, counts = np.unique(np.concatenate([s[c[k] : c[k + 1]] for s, c in zip(sets, cuts)]), return_counts=True)
+            common = counts >= COMMON_HERE
+            yield made(pa.nulls(common.sum(), ids), pa.array(counts[common]), pa.array(values[common].view(np.int64)), pa.nulls(common.sum()))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes, seen, total, ids = WordHashes(), {}, 0, pa.null()
@@ -105,12 +110,12 @@ def _describe(docs: DataFrame, doc_id: str, text: str) -> DataFrame:
                 total += sum(len(s) for s in sets)
                 seen.update(zip(nodes, sets))
                 if total >= COUNTED:
-                    yield shared(seen, ids)
+                    yield from shared(list(seen.values()), ids)
                     seen, total = {}, 0
         if seen:
-            yield shared(seen, ids)
+            yield from shared(list(seen.values()), ids)
 
-    return rows.mapInArrow(run, schema)
+    return rows.mapInArrow(releasing(run), schema)
 
 
 def common_shingles(described: DataFrame, most: int = COMMON_SHINGLES) -> tuple[np.ndarray, np.ndarray]:
@@ -181,8 +186,8 @@ def _regions(docs: DataFrame, text: str, commonest: tuple[np.ndarray, np.ndarray
         for at in range(0, len(columns[0]), 100_000):
             yield pa.RecordBatch.from_arrays([pa.array(c[at : at + 100_000]) for c in columns], ["region", "node", "members"])
 
-    sent = docs.select(text).mapInArrow(send, "route int, shingles binary, nodes binary")
-    return sent.repartition("route").mapInArrow(meet, "region long, node long, members long")
+    sent = docs.select(text).mapInArrow(releasing(send), "route int, shingles binary, nodes binary")
+    return sent.repartition("route").mapInArrow(releasing(meet), "region long, node long, members long")
 
 
 def _hang_together(near: np.ndarray) -> np.ndarray:

@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 BLOCK_BYTES = 1 << 20
-KNOWN_WORDS = 400_000
+KNOWN_WORDS = 200_000
 
 
 def release_memory() -> None:
