@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, StructType
 
-from tillroll.llm.texts import releasing
+from tillroll.llm.texts import release_memory, releasing
 
 Split = Callable[[bytes], list[bytes]]
 Encoder = Callable[[list[bytes]], list[list[int]]]
@@ -78,12 +78,15 @@ def _block_rows(ids: list[pa.Array], slots: list[np.ndarray], known: dict[bytes,
         yield block, (block + k) % routes, len(words), ids_in_order.slice(a, b - a).to_pylist(), _squeeze(lengths[a:b], place[sequence[ends[a] : ends[b]]])
 
 
-def encode_by_distinct_word(docs: DataFrame, doc_id: str, text: str, split: Split, encoder: Callable[[], Encoder]) -> DataFrame:
+def encode_by_distinct_word(
+    docs: DataFrame, doc_id: str, text: str, split: Split, encoder: Callable[[], Encoder], block_words: int = BLOCK_WORDS
+) -> DataFrame:
     """Token ids of every whole text: columns doc_id and ids (an array; empty for a null or empty text).
 
     `split` cuts UTF-8 text into words that the tokenizer treats on their own;
     `encoder()` is called once per task and returns a function from words to
-    their ids. `docs` should come from files: a block that is recomputed after
+    their ids. A block of `block_words` words is put together in one piece, so
+    smaller blocks need less memory and larger ones less shuffling. `docs` should come from files: a block that is recomputed after
     the loss of an executor must hold the same texts again, and the job fails
     rather than mix up two versions.
     """
@@ -115,7 +118,7 @@ def encode_by_distinct_word(docs: DataFrame, doc_id: str, text: str, split: Spli
                 words = split(value.as_py() or b"")
                 slots.append(np.fromiter(map(known.__getitem__, words), np.int32, len(words)))
                 total += len(words)
-                if total >= BLOCK_WORDS:
+                if total >= block_words:
                     yield from as_batches(_block_rows([*ids, batch.column(0).slice(start, i + 1 - start)], slots, known, routes), kind)
                     ids, slots, total, start = [], [], 0, i + 1
                     known = defaultdict(count().__next__)
@@ -167,6 +170,8 @@ def encode_by_distinct_word(docs: DataFrame, doc_id: str, text: str, split: Spli
             values = every[np.repeat(start[slots] - ends[:-1], n) + np.arange(ends[-1])]
             offsets = ends[np.concatenate(([0], np.cumsum(words, dtype=np.int64)))].astype(np.int32)
             yield pa.RecordBatch.from_arrays([block["texts"][i].values, pa.ListArray.from_arrays(pa.array(offsets), pa.array(values))], ["doc_id", "ids"])
+        del block, every, found, length, start
+        release_memory()
 
     return (
         source.mapInArrow(releasing(number_words), schema)
