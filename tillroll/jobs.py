@@ -17,16 +17,20 @@ from tillroll.operators import deliveries as _deliveries
 from tillroll.operators import rollups as _rollups
 from tillroll.plans import approx as _approx
 from tillroll.plans import calendar as _calendar
+from tillroll.plans import customer_history as _customer_history
 from tillroll.plans import customers as _customers
 from tillroll.plans import headline as _headline
 from tillroll.plans import modelling as _modelling
+from tillroll.plans import price_volume as _price_volume
 from tillroll.plans import products as _products
 from tillroll.plans import quality as _quality
 from tillroll.plans import etl as _etl
 from tillroll.plans import history as _history
 from tillroll.plans import recommendations as _recommendations
+from tillroll.plans import reconciliation as _reconciliation
 from tillroll.plans import returns as _returns
 from tillroll.plans import revisions as _revisions
+from tillroll.plans import shareable as _shareable
 from tillroll.plans import similarity as _similarity
 from tillroll.sinks import reports as _reports
 from tillroll.sources import archives as _archives
@@ -409,9 +413,24 @@ def similar_products_jaccard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _similarity.similar_products(_sales(spark, tables_dir))
 
 
+def revenue_bridge_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each product's revenue change between the last two calendar years, by units and by price."""
+    return _price_volume.revenue_bridge_by_product(_sales(spark, tables_dir))
+
+
+def shareable_sales_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales figures for outside analysts, each covering at least five customers."""
+    return _shareable.shareable_sales(_sales(spark, tables_dir))
+
+
 # Models
 
 
+def customer_feature_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What was known of each customer at every month's end, and their spend in the 90 days after."""
+    return _customer_history.customer_feature_history(_raw(spark, tables_dir))
+
+
 def monthly_revenue_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Revenue per country for the next three months from a fitted trend."""
     return _modelling.monthly_revenue_forecast(_sales(spark, tables_dir))
@@ -526,6 +545,13 @@ def write_all_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _etl.write_all_reports(spark, _raw(spark, tables_dir), root)
 
 
+def report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The thirteen reports written, then checked against each other as read back."""
+    root = work_dir(spark, "reconciled_reports", table_path(tables_dir, "invoice_lines"))
+    _etl.write_all_reports(spark, _raw(spark, tables_dir), root)
+    return _reconciliation.reconcile_reports(spark, root)
+
+
 def retail_etl_run(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zipped workbooks to the thirteen reports, resuming committed stages."""
     archives_table = table_path(tables_dir, "retail_archives")

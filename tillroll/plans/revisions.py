@@ -11,7 +11,7 @@ from tillroll.operators.conform import sales_from_raw
 from tillroll.schema import BUSINESS_COLUMNS
 
 
-def _deliveries(raw: DataFrame) -> DataFrame:
+def delivery_times(raw: DataFrame) -> DataFrame:
     """Every (source_file, received_at), with the time of the file's next delivery and whether it is the first."""
     in_order = Window.partitionBy("source_file").orderBy("received_at")
     return raw.select("source_file", "received_at").distinct().select(
@@ -22,7 +22,8 @@ def _deliveries(raw: DataFrame) -> DataFrame:
     )
 
 
-def _month(ts) -> F.Column:
+def month_start(ts) -> F.Column:
+    """The first day of a time's calendar month."""
     return F.trunc(F.to_date(ts), "month")
 
 
@@ -38,11 +39,11 @@ def revenue_revisions(raw: DataFrame) -> DataFrame:
     """
     per_delivery = (
         sales_from_raw(raw).where(F.col("invoice_ts").isNotNull())
-        .groupBy("source_file", "received_at", _month("invoice_ts").alias("sales_month"))
+        .groupBy("source_file", "received_at", month_start("invoice_ts").alias("sales_month"))
         .agg(money_sum("line_amount").alias("revenue"), F.count(F.lit(1)).alias("lines"))
     )
-    deliveries = _deliveries(raw)
-    spans = deliveries.select("source_file", "received_at", _month("received_at").alias("since"), _month("replaced_at").alias("until"))
+    deliveries = delivery_times(raw)
+    spans = deliveries.select("source_file", "received_at", month_start("received_at").alias("since"), month_start("replaced_at").alias("until"))
     step = lambda month, sign: F.struct(month.alias("known_month"), (F.col("revenue") * sign).alias("revenue"), (F.col("lines") * sign).alias("lines"))
     changes = (
         per_delivery.join(spans.where("until IS NULL OR until > since"), ["source_file", "received_at"])
@@ -51,7 +52,7 @@ def revenue_revisions(raw: DataFrame) -> DataFrame:
         .groupBy("sales_month", "known_month").agg(F.sum("revenue").alias("revenue"), F.sum("lines").alias("lines"))
     )
     # A month without changes still has books; months of arrival are few, whatever the number of lines.
-    months = deliveries.agg(F.collect_set(_month("received_at"))).scalar()
+    months = deliveries.agg(F.collect_set(month_start("received_at"))).scalar()
     unchanged = changes.select("sales_month").distinct().select("sales_month", F.explode(months).alias("known_month"))
     so_far = Window.partitionBy("sales_month").orderBy("known_month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     books = (
@@ -72,7 +73,7 @@ def redelivery_changes(raw: DataFrame) -> DataFrame:
     so the difference of two deliveries is a sum by line and no delivery is
     joined with another. Nulls are equal to nulls.
     """
-    repeated = _deliveries(raw).where("replaced_at IS NOT NULL OR NOT is_first")
+    repeated = delivery_times(raw).where("replaced_at IS NOT NULL OR NOT is_first")
     lines = raw.join(repeated, ["source_file", "received_at"])
     step = lambda at, copies, wanted: F.when(wanted, F.struct(at.alias("received_at"), F.lit(copies).alias("copies")))
     steps = F.array(
