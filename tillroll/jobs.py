@@ -35,6 +35,7 @@ from tillroll.plans import similarity as _similarity
 from tillroll.sinks import reports as _reports
 from tillroll.sources import archives as _archives
 from tillroll.sources import export_csv as _export_csv
+from tillroll.streaming import corrected_figures as _corrected_figures
 from tillroll.streaming import sales_streams as _streams
 from tillroll.sources.landed import (
     read_export_files,
@@ -616,6 +617,13 @@ def stream_late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _streams.stream_late_lines(spark, source, sink, checkpoint)
 
 
+def stream_corrected_sales_figures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Figures per month, country, customer and product, less what corrected deliveries replaced."""
+    source = table_path(tables_dir, "invoice_lines")
+    root, checkpoint = _stream_dirs(spark, "stream_corrected_sales_figures", source)
+    return _corrected_figures.stream_corrected_figures(spark, source, root, checkpoint)
+
+
 def stream_ingest_export_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export files parsed once each as they arrive and appended to the staged table."""
     source = table_path(tables_dir, "export_files")
