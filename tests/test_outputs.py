@@ -6,6 +6,7 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import normalise
 from tillroll import jobs
@@ -218,3 +219,9 @@ def test_finished_run_writes_nothing_and_a_missing_report_only_itself(spark, sma
     assert {p.parent.name for p in before.keys() ^ after.keys()} == {etl.REPORT_FOLDERS[3]}
     broken = spark.createDataFrame([], "unusable string")
     assert etl.write_all_reports(spark, broken, scratch, skip_committed=True).count() == 13
+
+
+def test_report_rows_are_computed_by_many_tasks_and_stay_in_order(spark, scratch):
+    df = spark.range(0, 4000, numPartitions=5).select("id", F.spark_partition_id().alias("task"))
+    (file,) = Path(reports.write_report(df, scratch, "r")).glob("part-*.csv")
+    assert file.read_text().splitlines() == ["id,task", *(f"{i},{i // 800}" for i in range(4000))]
