@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tillroll.config import checkpoint_root
 from tillroll.operators.conform import TYPED_AND_SALES_SQL as _S
 from tillroll.operators.conform import sales_from_raw
+from tillroll.operators.dealing import deal_out
 from tillroll.plans.revisions import delivery_times, month_start
 
 TARGET_DAYS = 90  # how far after a month's end the spend to predict reaches
@@ -33,11 +34,11 @@ def _changes(rows: DataFrame, month: F.Column | str, **values: F.Column) -> Data
     )
 
 
-def _presence(sales: DataFrame, column: str) -> DataFrame:
+def _presence(sales: DataFrame, column: str, rows: int) -> DataFrame:
     """+1 in the month where a customer's books first hold a value of `column`, -1 where they lose it."""
     step = lambda month, sign: F.struct(F.col(month).alias("month"), F.lit(sign).alias("lines"))
     steps = (
-        sales.where(F.col(column).isNotNull())
+        deal_out(sales.where(F.col(column).isNotNull()).select("customer_id", column, "since", "until"), "customer_id", column, rows=rows)
         .select("customer_id", column, F.inline(F.array(step("since", 1), step("until", -1)))).where("month IS NOT NULL")
         .groupBy("customer_id", column, "month").agg(F.sum("lines").alias("lines"))
     )
@@ -75,6 +76,7 @@ def customer_feature_history(raw: DataFrame) -> DataFrame:
         F.collect_set(month_start("received_at")).alias("months"), F.max("received_at").cast("timestamp_ntz").alias("latest")
     ).checkpoint()
 
+    rows = sales.count()
     spans = sales.groupBy("customer_id", "since", "until").agg(
         F.sum("line_amount").alias("revenue"), F.count(F.lit(1)).alias("lines"), F.max("day").alias("day")
     )
@@ -86,13 +88,14 @@ def customer_feature_history(raw: DataFrame) -> DataFrame:
     targets = days.select("customer_id", "day", "revenue", F.explode(starts).alias("start")).where(
         F.date_add("start", TARGET_DAYS) > F.col("day")
     )
-    customers = sales.select("customer_id").distinct().select("customer_id", F.explode(arrivals.select("months").scalar()).alias("month"))
+    # Every customer becomes a row a month, so the few customers are dealt over as many tasks as the sales.
+    customers = deal_out(sales.select("customer_id").distinct(), "customer_id", rows=rows).select("customer_id", F.explode(arrivals.select("months").scalar()).alias("month"))
     parts = [
         _changes(spans, "since", revenue=F.col("revenue"), lines=F.col("lines"), latest_day=F.when(F.col("until").isNull(), F.col("day"))),
         _changes(replaced, "until", revenue=-F.col("revenue"), lines=-F.col("lines")),
         _changes(replaced.select("customer_id", "day", while_held.alias("month")), "month", latest_day_while=F.col("day")),
-        _changes(_presence(sales, "invoice_no"), "month", invoices=F.col("change")),
-        _changes(_presence(sales, "stock_code"), "month", products=F.col("change")),
+        _changes(_presence(sales, "invoice_no", rows), "month", invoices=F.col("change")),
+        _changes(_presence(sales, "stock_code", rows), "month", products=F.col("change")),
         _changes(targets, F.add_months("start", -1), next_revenue=F.col("revenue")),
         _changes(customers, "month", wanted=F.lit(True)),
     ]
