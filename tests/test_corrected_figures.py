@@ -8,6 +8,7 @@ from pathlib import Path
 import duckdb
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches, normalise
 from tillroll import jobs
@@ -65,3 +66,9 @@ def test_a_correction_without_sales_takes_everything_back(spark, tmp_path):
         assert {(r.dimension, r.member, r.units, r.invoices) for r in found} == (
             {("month", "2023-01", units, 1), ("country", None, units, 1), ("customer", "c1", units, 1), ("product", "p1", units, 1)} if units else set()
         )
+
+
+def test_sales_are_dealt_out_once_before_they_become_a_row_per_dimension(spark):
+    sales = spark.range(3).select(*[F.col("id").cast("string").cast(f.dataType).alias(f.name) for f in corrected_figures._SALES])
+    plan = corrected_figures._by_member(sales)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and plan.index("Generate") < plan.index("Exchange")

@@ -19,7 +19,7 @@ same rows again and reads only what came before it:
 from __future__ import annotations
 
 from functools import reduce
-from operator import or_
+from operator import and_, or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -74,9 +74,13 @@ def _taken_back(files: DataFrame, known: DataFrame, sales: DataFrame) -> DataFra
 
 
 def _by_member(changes: DataFrame) -> DataFrame:
-    """Changes per dimension, member and invoice."""
+    """Changes per dimension, member and invoice, in order of invoices.
+
+    They are dealt out by invoice before every sale becomes a row per dimension.
+    """
     members = F.array(*[F.struct(F.lit(d).alias("dimension"), F.col(c).alias("member")) for d, c in DIMENSIONS.items()])
-    return changes.select("*", F.inline(members)).groupBy("dimension", "member", "invoice_no").agg(*_summed())
+    members_changed = changes.repartitionByRange("invoice_no").select("invoice_no", *_MEASURES, F.inline(members))
+    return members_changed.groupBy("dimension", "member", "invoice_no").agg(*_summed()).sortWithinPartitions("invoice_no")
 
 
 def _same_invoices(changes: DataFrame, earlier: DataFrame, ranges: list) -> DataFrame:
@@ -91,13 +95,15 @@ def _same_invoices(changes: DataFrame, earlier: DataFrame, ranges: list) -> Data
 
 def _figure_changes(changes: DataFrame, earlier: DataFrame) -> DataFrame:
     """Changes per member, an invoice counting from its first line until its last one is taken back."""
-    held = earlier.select("dimension", "member", "invoice_no", F.col("lines").alias("held"))
-    per_invoice = changes.unionByName(held, allowMissingColumns=True).groupBy("dimension", "member", "invoice_no").agg(
-        *_summed(F.coalesce(F.sum("held"), F.lit(0)).alias("held"))
-    )
-    now = F.col("held") + F.coalesce("lines", F.lit(0))
-    step = F.when(F.col("invoice_no").isNotNull(), (now > 0).cast("bigint") - (F.col("held") > 0).cast("bigint"))
-    return per_invoice.where("lines IS NOT NULL").groupBy("dimension", "member").agg(*_summed(F.coalesce(F.sum(step), F.lit(0)).alias("invoices")))
+    key = ("dimension", "member", "invoice_no")
+    held = earlier.groupBy(*[F.col(c).alias(f"_{c}") for c in key]).agg(F.sum("lines").alias("held"))
+    if earlier.isEmpty():  # mostly, as a delivery brings new invoices
+        per_invoice = changes.withColumn("held", F.lit(0))
+    else:
+        per_invoice = changes.join(held, reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in key]), "left")
+    before = F.coalesce("held", F.lit(0))
+    step = F.when(F.col("invoice_no").isNotNull(), (before + F.col("lines") > 0).cast("bigint") - (before > 0).cast("bigint"))
+    return per_invoice.groupBy("dimension", "member").agg(*_summed(F.coalesce(F.sum(step), F.lit(0)).alias("invoices")))
 
 
 def stream_corrected_figures(
@@ -124,11 +130,11 @@ def stream_corrected_figures(
         counted = current.select(
             "*", F.date_format("invoice_ts", "yyyy-MM").alias("sales_month"), F.col("line_amount").alias("revenue"),
             F.col("quantity").alias("units"), F.lit(1).alias("lines"),
-        ).groupBy(*_DELIVERED).agg(*_summed())
+        ).repartition("source_file", "received_at", "invoice_no").groupBy(*_DELIVERED).agg(*_summed())
         batch_log_writer(sales_log)(counted, batch_id)
 
         changed = written(sales_log, _SALES).unionByName(_taken_back(files, known, earlier(sales_log, _SALES)))
-        batch_log_writer(invoices_log)(_by_member(changed).repartitionByRange("invoice_no", "dimension", "member").sortWithinPartitions("invoice_no"), batch_id)
+        batch_log_writer(invoices_log)(_by_member(changed), batch_id)
         changes = written(invoices_log, _INVOICES)
         months = changes.where("dimension = 'month' AND invoice_no IS NOT NULL").groupBy("member")
         ranges = months.agg(F.min("invoice_no").alias("first"), F.max("invoice_no").alias("last")).collect()
