@@ -16,6 +16,7 @@ from tillroll.functions import money_sum
 from tillroll.functions.clock import micros_between
 from tillroll.functions.parsing import parse_invoice_ts
 from tillroll.operators.conform import clean_sales, conform_lines
+from tillroll.operators.dealing import deal_out
 from tillroll.operators.sessions import session_starts
 from tillroll.schema import BUSINESS_COLUMNS, SALES_COLUMNS
 from tillroll.sources.export_csv import parse_export_files
@@ -190,7 +191,9 @@ def stream_dedup_lines(spark: SparkSession, source: str, log: str, checkpoint: s
     schema = StructType([*raw.schema.fields, StructField("line_digest", BinaryType())])
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        first = batch.groupBy(*_LINE_KEY).agg(F.min("received_at").alias("received_at")).select("*", digest)
+        # Nearly all lines differ, so they are dealt out before they are compared: a task holds its share and not all it read.
+        dealt = deal_out(batch, "source_file", "invoice_no")
+        first = dealt.groupBy(*_LINE_KEY).agg(F.min("received_at").alias("received_at")).select("*", digest)
         written = read_log(batch.sparkSession, log, schema).where(F.col("batch_id") < batch_id)
         batch_log_writer(log)(first.join(written.select("line_digest"), "line_digest", "left_anti"), batch_id)
 
