@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import has_customer, line_amount, money_sum, ratio_rounded
 from tillroll.functions.parsing import parse_invoice_ts, parse_price, parse_quantity
 from tillroll.operators.conform import TYPED_AND_SALES_SQL as _S
+from tillroll.operators.dealing import deal_out
 from tillroll.schema import BUSINESS_COLUMNS, RAW_COLUMNS
 
 
@@ -37,9 +38,14 @@ def invalid_value_report(raw: DataFrame) -> DataFrame:
 
 
 def duplicate_lines_report(raw: DataFrame) -> DataFrame:
-    """Landed lines occurring more than once, identical in all ten columns."""
+    """Landed lines occurring more than once, identical in all ten columns.
+
+    Lines are dealt out by delivery and invoice, so that those of an invoice stay
+    side by side: they have much text in common and compress well on the way.
+    """
     return (
-        raw.groupBy(*RAW_COLUMNS)
+        deal_out(raw, "source_file", "received_at", "invoice_no")
+        .groupBy(*RAW_COLUMNS)
         .agg(F.count(F.lit(1)).alias("copies"))
         .where(F.col("copies") > 1)
     )
