@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -47,3 +48,15 @@ def test_best_of_a_block_equals_a_full_sort():
     for k in range(20):
         scores = {int(n): float(customers[k] @ products[i]) for i, n in enumerate(numbers) if n not in bought[k]}
         assert [r["product"] for r in made if r["customer"] == k] == sorted(scores, key=lambda n: -scores[n])[:4]
+
+
+def test_scoring_a_block_holds_few_scores_at_once():
+    draw = np.random.default_rng(2)
+    factors = lambda n: draw.normal(size=(n, 4)).tolist()
+    customers = pa.table({"customer": pa.array(range(5000), pa.int32()), "factors": factors(5000), "bought": pa.array([[1]] * 5000, pa.list_(pa.int32()))})
+    products = pa.table({"product": pa.array(range(4000), pa.int32()), "factors": factors(4000)})
+    tracemalloc.start()
+    found = _best_in_block(customers, products, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found.num_rows == 15000 and peak < 100_000_000

@@ -16,6 +16,7 @@ from tillroll.operators.ranking_global import with_global_position
 
 RANK, PASSES, REGULARISATION, CONFIDENCE = 12, 10, 0.1, 5.0
 BLOCK_PRODUCTS, BLOCK_CUSTOMERS = 4096, 20_000
+SCORED_CUSTOMERS = 500  # of a block, scored at once
 FOUND = pa.schema({"customer": pa.int32(), "product": pa.int32(), "score": pa.float64()})
 
 
@@ -33,7 +34,13 @@ def _best_in_block(customers: pa.Table, products: pa.Table, k: int) -> pa.Table:
     numbers = products["product"].to_numpy()
     order = np.argsort(numbers)
     numbers, theirs = numbers[order], factors(products)[order]
-    scores = factors(customers) @ theirs.T
+    parts = (customers.slice(at, SCORED_CUSTOMERS) for at in range(0, customers.num_rows, SCORED_CUSTOMERS))
+    return pa.concat_tables([_best_of(part, factors(part), numbers, theirs, k) for part in parts])
+
+
+def _best_of(customers: pa.Table, own_factors: np.ndarray, numbers: np.ndarray, theirs: np.ndarray, k: int) -> pa.Table:
+    """The k best of the products `numbers`, which are in order, for each customer."""
+    scores = own_factors @ theirs.T
     for line, bought in zip(scores, customers["bought"]):
         known = np.searchsorted(numbers, own := bought.values.to_numpy())
         known = np.minimum(known, len(numbers) - 1)
