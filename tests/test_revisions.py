@@ -9,6 +9,9 @@ import pytest
 from tests.oracle import assert_matches
 from tillroll import jobs
 from tillroll.plans import returns, revisions
+from tillroll.operators.conform import conform_lines
+from tillroll.plans.returns import match_returns
+from tillroll.sources.landed import read_invoice_lines
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
@@ -66,3 +69,16 @@ def check_matching(matched, lines: list[tuple]) -> None:
     left = returns.uncovered_returns(matched).collect()
     assert {tuple(r)[:3]: r.uncovered_units for r in left} == uncovered
     matched.unpersist()
+
+
+def test_returns_read_the_lines_once(spark, small_tables_dir):
+    # As for tables too large to broadcast, and with a plan that shows which steps share a shuffle.
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        matched = match_returns(conform_lines(read_invoice_lines(spark, small_tables_dir)))
+        assert matched._jdf.queryExecution().executedPlan().toString().count("FileScan") == 1
+    finally:
+        for name in settings:
+            spark.conf.unset(name)

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import has_customer
+from tillroll.operators.dealing import deal_out
 
 PAIR = ("customer_id", "stock_code")
 MATCHED_SCHEMA = (
@@ -85,18 +86,22 @@ def match_returns(typed: DataFrame) -> DataFrame:
     uncovered_units. Pairs without any return never leave Spark's own operators.
     """
     units = lambda condition: F.coalesce(F.sum(F.when(condition, F.abs("quantity"))), F.lit(0))
-    moments = (
+    # All that follows stays within a pair, so the lines are read and dealt out once.
+    happened = deal_out(
         typed.where((F.col("unit_price") > 0) & has_customer("customer_id") & (F.col("quantity") != 0))
-        .where(F.col("stock_code").isNotNull() & F.col("invoice_ts").isNotNull())
-        .groupBy(*PAIR, "invoice_ts")
-        .agg(units(F.col("quantity") > 0).alias("sold"), units(F.col("quantity") < 0).alias("returned"))
+        .where(F.col("customer_id").isNotNull() & F.col("stock_code").isNotNull() & F.col("invoice_ts").isNotNull())
+        .select(*PAIR, "invoice_ts", "quantity"),
+        *PAIR, rows=typed.count(),
+    )
+    moments = happened.groupBy(*PAIR, "invoice_ts").agg(
+        units(F.col("quantity") > 0).alias("sold"), units(F.col("quantity") < 0).alias("returned")
     )
     returned = moments.where("returned > 0").select(*PAIR).distinct()
     kept = moments.join(returned, list(PAIR), "left_anti").select(
         *PAIR, F.col("invoice_ts").alias("happened_at"), F.col("sold").alias("sold_units"), F.lit(0).cast("long").alias("returned_units"),
         F.lit(None).cast("timestamp_ntz").alias("last_returned_at"), F.lit(0).cast("long").alias("uncovered_units"),
     )
-    in_order = moments.join(returned, list(PAIR), "left_semi").repartition(*PAIR).sortWithinPartitions(*PAIR, "invoice_ts")
+    in_order = moments.join(returned, list(PAIR), "left_semi").sortWithinPartitions(*PAIR, "invoice_ts")
     return kept.unionByName(in_order.mapInArrow(_match_batches, MATCHED_SCHEMA))
 
 
