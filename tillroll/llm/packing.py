@@ -25,7 +25,7 @@ from tillroll.llm.storage import materialise_in_order, number_within
 from tillroll.llm.word_shuffle import Encoder, encode_by_distinct_word
 
 SEQUENCE_TOKENS = 2048
-BLOCK_WORDS = 1_500_000  # put together at once; pieces are cut in the same tasks, which leaves less memory for them
+BLOCK_WORDS = 600_000  # put together at once; pieces are cut in the same tasks, which leaves less memory for them
 _SEPARATOR = "\x01"
 
 Group = tuple[list[tuple[int, int]], int]  # (length, copies) in order, and how many sequences are filled like this

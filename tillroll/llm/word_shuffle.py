@@ -33,7 +33,7 @@ Encoder = Callable[[list[bytes]], list[list[int]]]
 
 BLOCK_WORDS = 4_000_000
 ROW_WORDS = 100_000
-KNOWN_WORDS = 250_000
+KNOWN_WORDS = 100_000
 
 
 def _squeeze(*parts: np.ndarray | bytes) -> bytes:
