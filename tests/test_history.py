@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
 from tests.oracle import assert_matches
@@ -57,3 +58,14 @@ def test_similar_products_match_sql(spark, data_root, monkeypatch, folder, cells
 def test_similar_products_of_no_sales(spark, small_tables_dir):
     sales = jobs.clean_sales(spark, small_tables_dir)
     assert similarity.similar_products(sales.where("false")).count() == 0
+
+
+@pytest.mark.parametrize("first,lines", [(0, 9), (3, 4)])
+def test_shared_customers_are_counted_line_by_line(monkeypatch, first, lines):
+    # Counting must stay within a line of the matrix: reaching all over it is what made large catalogues slow.
+    monkeypatch.setattr(np, "ix_", None)
+    baskets = [np.array(b) for b in ([4, 0, 8], [8], [3, 4, 5, 6, 8], [4, 0])]
+    shared = np.ones((lines, 9), np.int32)
+    similarity.add_baskets(shared, first, baskets)
+    expected = [[1 + sum(a in b and c in b for b in baskets) for c in range(9)] for a in range(first, first + lines)]
+    assert shared.tolist() == expected

@@ -22,7 +22,22 @@ from tillroll.operators.conform import TYPED_AND_SALES_SQL as _S
 from tillroll.operators.ranking_global import with_global_position
 
 BLOCK_CELLS = 32_000_000  # of the matrix, held by a task at once; four bytes each
-PAIRS_PER_TASK = 20_000_000
+PAIRS_PER_TASK = 10_000_000
+PAIRS_AT_ONCE = 1_000_000
+
+
+def add_baskets(shared: np.ndarray, first: int, baskets: list[np.ndarray]) -> None:
+    """Count customers with these baskets in `shared`, the lines from `first` on of the matrix.
+
+    Line by line: the baskets that hold its product follow each other, so counting
+    stays within one line of the matrix instead of reaching all over it.
+    """
+    products, owners = np.concatenate(baskets), np.repeat(np.arange(len(baskets)), list(map(len, baskets)))
+    inside = np.flatnonzero((products >= first) & (products < first + len(shared)))
+    inside = inside[np.argsort(products[inside], kind="stable")]
+    lines, starts = np.unique(products[inside], return_index=True)
+    for line, buyers in zip(lines, np.split(owners[inside], starts[1:])):
+        shared[line - first] += np.bincount(np.concatenate([baskets[i] for i in buyers.tolist()]), minlength=shared.shape[1])
 
 
 def similar_products(sales: DataFrame, n: int = 5) -> DataFrame:
@@ -39,17 +54,23 @@ def similar_products(sales: DataFrame, n: int = 5) -> DataFrame:
     codes = codes.select("stock_code", "customers", (F.col("number") - 1).cast("int").alias("number"))
     sizes = np.array([r.customers for r in codes.orderBy("number").select("customers").collect()], np.int64)
     lines = max(1, BLOCK_CELLS // max(1, len(sizes)))
-    shards = -(-int(sizes.sum()) // PAIRS_PER_TASK)
+    shards = max(1, -(-int(sizes.sum()) // PAIRS_PER_TASK))
+    blocks = max(1, -(-len(sizes) // lines))
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         baskets = ((block, products) for batch in batches for block, products in zip(batch.column(0).to_pylist(), batch.column(1)))
         for block, own in groupby(baskets, key=lambda b: b[0]):
             first = block * lines
             shared = np.zeros((min(lines, len(sizes) - first), len(sizes)), np.int32)
+            held, pairs = [], 0
             for _, products in own:
-                numbers = products.values.to_numpy()
-                inside = numbers[(numbers >= first) & (numbers < first + len(shared))]
-                shared[np.ix_(inside - first, numbers)] += 1
+                held.append(products.values.to_numpy().astype(np.int64))
+                pairs += len(held[-1])
+                if pairs >= PAIRS_AT_ONCE:
+                    add_baskets(shared, first, held)
+                    held, pairs = [], 0
+            if held:
+                add_baskets(shared, first, held)
             for line in np.flatnonzero(shared.any(1)):
                 yield pa.RecordBatch.from_arrays([pa.array([first + line], pa.int32()), pa.array([shared[line].tobytes()])], ["number", "shared"])
 
@@ -66,11 +87,11 @@ def similar_products(sales: DataFrame, n: int = 5) -> DataFrame:
             columns = [np.full(len(best), number, np.int32), np.arange(1, len(best) + 1, dtype=np.int32), others[best].astype(np.int32), shared[others[best]], similarity[best]]
             yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), ["number", "rank", "other", "shared_customers", "similarity"])
 
-    baskets = bought.join(codes, "stock_code").groupBy("customer_id").agg(F.collect_list("number").alias("products"))
-    blocks = F.array_distinct(F.transform("products", lambda p: F.floor(p / lines).cast("int")))
+    baskets = bought.join(F.broadcast(codes), "stock_code").groupBy("customer_id").agg(F.collect_list("number").alias("products"))
+    touched = F.array_distinct(F.transform("products", lambda p: F.floor(p / lines).cast("int")))
     counted = (
-        baskets.select(F.explode(blocks).alias("block"), "products", F.pmod(F.xxhash64("customer_id"), F.lit(max(1, shards))).alias("shard"))
-        .repartition("block", "shard").sortWithinPartitions("block").select("block", "products")
+        baskets.select(F.explode(touched).alias("block"), "products", F.pmod(F.xxhash64("customer_id"), F.lit(shards)).alias("shard"))
+        .repartitionById(blocks * shards, (F.col("block") * shards + F.col("shard")).cast("int")).select("block", "products")
         .mapInArrow(count_pairs, "number int, shared binary")
     )
     ranked = counted.repartition("number").sortWithinPartitions("number").mapInArrow(
