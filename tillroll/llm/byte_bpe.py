@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructType
 
-from tillroll.llm.word_shuffle import Encoder, encode_by_distinct_word
+from tillroll.llm.word_shuffle import Encoder, encode_by_distinct_word, packed
 
 # How the rank files' texts are cut before merging: contractions, letters, digits, other signs, white space.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -52,7 +52,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], doc_id: str = "doc_id
 
     def encoder() -> Encoder:
         encoding = tiktoken.Encoding("ranks", pat_str=PATTERN, mergeable_ranks=shared.value, special_tokens={})
-        return lambda words: [encoding.encode_ordinary(w.decode()) for w in words]
+        return lambda words: [packed(encoding.encode_ordinary(w.decode())) for w in words]
 
     return encode_by_distinct_word(docs, doc_id, text, split_before_spaces, encoder)
 

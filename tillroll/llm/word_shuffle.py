@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from array import array
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import count
 
 import numpy as np
@@ -29,13 +29,18 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, LongType, Stru
 from tillroll.llm.texts import release_memory, releasing
 
 Split = Callable[[bytes], list[bytes]]
-Encoder = Callable[[list[bytes]], list[list[int]]]
+Encoder = Callable[[list[bytes]], list[bytes]]
 
 BLOCK_WORDS = 4_000_000
 ROW_WORDS = 100_000
 KNOWN_WORDS = 100_000
 
 
+def packed(ids: Iterable[int]) -> bytes:
+    """Ids as 32-bit numbers in a row; unlike lists, many of them cost the garbage collector nothing."""
+    return array("I", ids).tobytes()
+
+
 def _squeeze(*parts: np.ndarray | bytes) -> bytes:
     """Number arrays (as planes of their bytes, which compress better) and bytes in one compressed value."""
     blobs = [p if isinstance(p, bytes) else np.ascontiguousarray(p.astype("<u4").view(np.uint8).reshape(-1, 4).T).tobytes() for p in parts]
@@ -85,7 +90,7 @@ def encode_by_distinct_word(
 
     `split` cuts UTF-8 text into words that the tokenizer treats on their own;
     `encoder()` is called once per task and returns a function from words to
-    their ids. A block of `block_words` words is put together in one piece, so
+    their `packed` ids. A block of `block_words` words is put together in one piece, so
     smaller blocks need less memory and larger ones less shuffling. `docs` should come from files: a block that is recomputed after
     the loss of an executor must hold the same texts again, and the job fails
     rather than mix up two versions.
@@ -141,7 +146,7 @@ def encode_by_distinct_word(
                 if len(known) > KNOWN_WORDS:
                     known.clear()
                 new = [w for w in words if w not in known]
-                known.update(zip(new, (array("I", ids).tobytes() for ids in encode(new))))
+                known.update(zip(new, encode(new)))
                 found = [known[w] for w in words]
                 data.append(_squeeze(np.fromiter(map(len, found), np.int64, len(found)) // 4, np.frombuffer(b"".join(found), "<u4")))
             yield pa.RecordBatch.from_arrays([*batch.columns[:4], pa.array(data, pa.binary())], schema.names)
